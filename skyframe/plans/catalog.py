@@ -149,3 +149,75 @@ def images_without_detections(spark: SparkSession, tables_dir: str) -> DataFrame
     runs = unique_runs(read_table(spark, tables_dir, "detector_runs").drop("stdout", "stderr"))
     succeeded = chosen_runs(runs)
     return catalog.images_without_detections(_pointings(spark, tables_dir), _detections(spark, tables_dir), succeeded)
+
+
+# --- DuckDB SQL stating what the catalog jobs return, over the same tables -----
+
+_DETECTION_HASH = (
+    "md5('42:' || path || ':' || CAST(CAST(ext_number AS BIGINT) AS VARCHAR) || ':' "
+    "|| CAST(CAST(number AS BIGINT) AS VARCHAR))"
+)
+
+_DETECTION_COLUMNS = (
+    "path, number, ext_number, flux_iso, mag_iso, flux_isocor, mag_isocor, "
+    "xpeak_world, ypeak_world, alpha_sky, delta_sky, fluxerr_iso, magerr_iso"
+)
+
+SELECTED_MEASUREMENTS_SQL = "SELECT path, mag_iso, magerr_iso, alpha_sky, delta_sky FROM detections"
+
+SKY_POSITIONS_SQL = "SELECT alpha_sky, delta_sky FROM detections"
+
+WELL_MEASURED_DETECTIONS_SQL = """
+SELECT fluxerr_iso, magerr_iso, mag_iso FROM detections
+WHERE magerr_iso < 0.1 AND fluxerr_iso < 2000
+"""
+
+SAMPLED_SOURCES_SQL = f"""
+SELECT path, ext_number, number, alpha_sky, delta_sky FROM detections
+WHERE ('0x' || substr({_DETECTION_HASH}, 1, 8))::BIGINT < CAST(round(0.1 * 4294967296) AS BIGINT)
+"""
+
+FIRST_SOURCES_BY_HASH_SQL = f"""
+SELECT {_DETECTION_COLUMNS} FROM detections
+ORDER BY {_DETECTION_HASH}, path, ext_number, number LIMIT 10
+"""
+
+POSITION_COUNTS_SQL = """
+SELECT alpha_sky, delta_sky, count(*) AS count FROM detections GROUP BY alpha_sky, delta_sky
+"""
+
+TOP_POSITION_COUNTS_SQL = """
+SELECT alpha_sky, delta_sky, count(*) AS count FROM detections GROUP BY alpha_sky, delta_sky
+ORDER BY count DESC, alpha_sky ASC NULLS LAST, delta_sky ASC NULLS LAST LIMIT 100
+"""
+
+SOURCE_DENSITY_SQL = """
+SELECT CAST(floor(alpha_sky / 0.05) AS BIGINT) AS ra_cell, CAST(floor(delta_sky / 0.05) AS BIGINT) AS dec_cell,
+       count(*) AS sources
+FROM detections WHERE alpha_sky IS NOT NULL AND delta_sky IS NOT NULL
+GROUP BY 1, 2
+"""
+
+ERROR_DIAGRAM_SQL = """
+SELECT CAST(floor(fluxerr_iso / 100.0) AS BIGINT) AS flux_cell, CAST(floor(magerr_iso / 0.005) AS BIGINT) AS mag_cell,
+       count(*) AS sources, avg(abs(mag_iso)) AS mean_abs_mag
+FROM detections WHERE magerr_iso < 0.1 AND fluxerr_iso < 2000
+GROUP BY 1, 2
+"""
+
+DETECTIONS_PER_IMAGE_SQL = """
+SELECT path, ext_number, count(*) AS rows, count(DISTINCT number) AS objects
+FROM detections GROUP BY path, ext_number
+"""
+
+DISTINCT_DETECTIONS_SQL = f"SELECT DISTINCT {_DETECTION_COLUMNS} FROM detections"
+
+DUPLICATE_DETECTIONS_SQL = """
+SELECT path, ext_number, number, count(*) AS copies FROM detections
+GROUP BY path, ext_number, number HAVING count(*) > 1
+"""
+
+ORPHAN_DETECTIONS_SQL = """
+SELECT path, count(*) AS rows FROM detections
+WHERE path NOT IN (SELECT path FROM fits_files) GROUP BY path
+"""
