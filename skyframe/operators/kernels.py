@@ -255,13 +255,40 @@ def deblend_object(x, y, residual, filtered, threshold, width, levels: int = 32,
     return labels
 
 
+def local_maxima(x, y, filtered, labels) -> np.ndarray:
+    """Whether each pixel is at least as high as its 8 neighbours of the same object."""
+    x0, y0 = x - x.min() + 1, y - y.min() + 1
+    grid = np.full((y0.max() + 2, x0.max() + 2), -np.inf)
+    owner = np.full(grid.shape, -1, dtype=np.int64)
+    grid[y0, x0] = filtered
+    owner[y0, x0] = labels
+    peak = np.ones(x.size, dtype=bool)
+    for dy in (-1, 0, 1):
+        for dx in (-1, 0, 1):
+            if dx or dy:
+                same = owner[y0 + dy, x0 + dx] == labels
+                peak &= ~same | (grid[y0 + dy, x0 + dx] <= filtered)
+    return peak
+
+
 def deblend(x, y, residual, filtered, labels, threshold, width, levels: int = 32, contrast: float = 0.005):
-    """Deblend every object of a frame; returns the new label of each pixel."""
+    """Deblend every object of a frame; returns the new label of each pixel.
+
+    Every branch above a level holds a local maximum of the object, so
+    objects with a single maximum cannot split and are left as they are.
+    """
     out = labels.copy()
+    if x.size == 0:
+        return out
+    peaks = local_maxima(x, y, filtered, labels)
+    peak_labels, peak_counts = np.unique(labels[peaks], return_counts=True)
+    candidates = set(peak_labels[peak_counts >= 2].tolist())
+    if not candidates:
+        return out
     order = np.argsort(labels, kind="stable")
     bounds = np.flatnonzero(np.diff(labels[order])) + 1
     for group in np.split(order, bounds):
-        if group.size:
+        if group.size and int(labels[group[0]]) in candidates:
             out[group] = deblend_object(
                 x[group], y[group], residual[group], filtered[group], threshold, width, levels, contrast
             )
