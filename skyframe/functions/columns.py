@@ -101,7 +101,25 @@ def lenient_double(text) -> Column:
 def float_text(value) -> Column:
     """Decimal text of a double that reads back to the same value.
 
-    Spark writes the shortest such digits; a whole number keeps one digit after
-    the point and large or small magnitudes use an exponent, as Python does.
+    Spark writes the shortest such digits; a whole number keeps one digit
+    after the point (``240.0``).  Magnitudes below 1e-3 or from 1e7 up use
+    Java's exponent form (``1.0E-4``).
     """
     return _col(value).cast("string")
+
+
+def fields_to_double(fields, context=None) -> Column:
+    """Every field of an array as a double; a field that is not a number fails the job.
+
+    ``context`` is an optional Column (for example a run id and line number)
+    added to the error message.
+    """
+    fields = _col(fields)
+    label = F.lit("") if context is None else F.concat(F.lit(" at "), context.cast("string"))
+
+    def convert(text):
+        value = strict_double(text)
+        message = F.concat(F.lit("not a number: '"), text, F.lit("'"), label)
+        return F.when(value.isNull(), F.raise_error(message).cast("double")).otherwise(value)
+
+    return F.transform(fields, convert)

@@ -69,3 +69,45 @@ def restrict_to(files: DataFrame, chosen: DataFrame, bound: int) -> DataFrame:
     if bound <= BROADCAST_SAMPLE_ROWS:
         keys = F.broadcast(keys)
     return files.join(keys, "path", "left_semi")
+
+
+def map_images(files: DataFrame, fn, schema: str) -> DataFrame:
+    """One output row per file: ``fn(path, data) -> dict`` run on the executors.
+
+    ``data`` is a read-only buffer of the file's bytes; the dict's keys are the
+    columns of ``schema`` (a DDL string).
+    """
+    return flat_map_images(files, lambda path, data: [fn(path, data)], schema)
+
+
+def flat_map_images(files: DataFrame, fn, schema: str) -> DataFrame:
+    """Zero or more output rows per file: ``fn(path, data) -> iterable of dicts``.
+
+    A table function over image files, as an Arrow stage that holds one file's
+    bytes at a time.
+    """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    from skyframe.operators.frames import spread
+    from skyframe.session import ship_package
+
+    ship_package(files.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches):
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            rows = {name: [] for name in arrow_schema.names}
+            for i, path in enumerate(paths):
+                cell = contents[i]
+                data = memoryview(cell.as_buffer()) if cell.is_valid else memoryview(b"")
+                for row in fn(path, data):
+                    for name in arrow_schema.names:
+                        rows[name].append(row.get(name))
+            arrays = [pa.array(rows[f.name], f.type) for f in arrow_schema]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return spread(files.select("path", "content")).mapInArrow(run, schema)

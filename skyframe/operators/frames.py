@@ -41,7 +41,8 @@ SCHEMAS = {
     "pixels": KEY_DDL + ", x int, y int, residual double, filtered double, rms double, threshold double",
     "objects": KEY_DDL
     + ", label bigint, x int, y int, residual double, filtered double, rms double, threshold double, "
-    + f"gain double, wcs {WCS_STRUCT}",
+    + "gain double, is_peak boolean, tan boolean, "
+    + ", ".join(f"{name} double" for name in WCS_FIELDS[2:]),
 }
 
 
@@ -311,7 +312,9 @@ def object_pixels(
 
     Thresholding, 8-connected segmentation (objects of at least ``min_area``
     pixels) and, when asked, deblending all run on the frame while it is in
-    memory, so only object pixels leave the task.
+    memory, so only object pixels leave the task.  Each object's peak pixel is
+    flagged here and the WCS travels as plain numbers, so that measuring the
+    objects needs only fixed-width (hash) aggregates.
     """
 
     def emit(frame: _Frame):
@@ -326,11 +329,16 @@ def object_pixels(
         if deblend:
             labels = kernels.deblend(x, y, residual, filtered, labels, threshold, frame.width, levels, contrast)
         n = x.size
-        return {
+        wcs = frame.wcs
+        columns = {
             "path": _repeat(frame.path, n), "ext_number": _repeat(frame.ext, n), "label": labels,
             "x": x.astype(np.int32), "y": y.astype(np.int32), "residual": residual, "filtered": filtered,
             "rms": np.full(n, rms), "threshold": np.full(n, threshold), "gain": _repeat(frame.gain, n),
-            "wcs": _repeat(frame.wcs, n),
+            "is_peak": kernels.peak_flags(labels, residual, x, y),
+            "tan": _repeat(wcs["ctype1"] == "RA---TAN" and wcs["ctype2"] == "DEC--TAN", n),
         }
+        for name in WCS_FIELDS[2:]:
+            columns[name] = _repeat(wcs[name], n)
+        return columns
 
     return _run_stage(df, emit, SCHEMAS["objects"])

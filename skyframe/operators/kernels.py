@@ -176,6 +176,18 @@ def segment(x: np.ndarray, y: np.ndarray, width: int, min_area: int = 5):
     return labels, counts[inverse] >= min_area
 
 
+def peak_flags(labels: np.ndarray, residual: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether each pixel is its object's peak: largest residual, ties to the lowest (y, x)."""
+    flags = np.zeros(labels.size, dtype=bool)
+    if labels.size == 0:
+        return flags
+    order = np.lexsort((x, y, -residual, labels))
+    first = np.ones(order.size, dtype=bool)
+    first[1:] = labels[order][1:] != labels[order][:-1]
+    flags[order[first]] = True
+    return flags
+
+
 def _gaussian_at(px, py, cx, cy, cov, amplitude):
     det = cov[0, 0] * cov[1, 1] - cov[0, 1] ** 2
     if not det > 0:

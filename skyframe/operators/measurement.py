@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyframe.functions.wcs import pixel_to_sky
+from skyframe.functions.wcs import WCS_FIELDS, pixel_to_sky
 
 OBJECT_KEY = ("path", "ext_number", "label")
 
@@ -23,17 +23,20 @@ NO_MAGNITUDE = 99.0
 def measure_objects(object_pixels: DataFrame) -> DataFrame:
     """Per-object sums: area, flux, peak, barycentre, moments, frame noise, gain and WCS.
 
-    The peak is the pixel with the largest residual, ties to the lowest
-    ``(y, x)``; the barycentre is weighted by ``max(residual, 0)`` and falls
-    back to the peak when the weights sum to zero.
+    The peak is the pixel flagged ``is_peak`` (largest residual, ties to the
+    lowest ``(y, x)``); the barycentre is weighted by ``max(residual, 0)`` and
+    falls back to the peak when the weights sum to zero.  All aggregates have
+    fixed-width buffers, so they run as hash aggregates, partial per task.
     """
     w = F.greatest(F.col("residual"), F.lit(0.0))
     x = F.col("x").cast("double")
     y = F.col("y").cast("double")
+    peak = F.col("is_peak")
     agg = object_pixels.groupBy(*OBJECT_KEY).agg(
         F.count(F.lit(1)).alias("area"),
         F.sum("residual").alias("flux_iso"),
-        F.max_by(F.struct("x", "y"), F.struct("residual", -F.col("y"), -F.col("x"))).alias("peak"),
+        F.max(F.when(peak, F.col("x"))).alias("peak_x"),
+        F.max(F.when(peak, F.col("y"))).alias("peak_y"),
         F.sum(w).alias("w"),
         F.sum(w * x).alias("wx"),
         F.sum(w * y).alias("wy"),
@@ -45,12 +48,37 @@ def measure_objects(object_pixels: DataFrame) -> DataFrame:
         F.max("rms").alias("rms"),
         F.max("threshold").alias("threshold"),
         F.max("gain").alias("gain"),
-        F.max("wcs").alias("wcs"),
+        F.max("tan").alias("tan"),
+        *[F.max(name).alias(name) for name in WCS_FIELDS[2:]],
     )
     has_weight = F.col("w") > 0
     cx = F.when(has_weight, F.col("wx") / F.col("w")).otherwise(F.col("peak.x").cast("double"))
     cy = F.when(has_weight, F.col("wy") / F.col("w")).otherwise(F.col("peak.y").cast("double"))
-    return agg.withColumn("bary_x", cx).withColumn("bary_y", cy)
+    tan = F.col("tan")
+    wcs = F.struct(
+        F.when(tan, F.lit("RA---TAN")).alias("ctype1"),
+        F.when(tan, F.lit("DEC--TAN")).alias("ctype2"),
+        *[F.col(name) for name in WCS_FIELDS[2:]],
+    )
+    measured = agg.select(
+        *OBJECT_KEY,
+        "area",
+        "flux_iso",
+        F.struct(F.col("peak_x").alias("x"), F.col("peak_y").alias("y")).alias("peak"),
+        "w",
+        "wx",
+        "wy",
+        "wxx",
+        "wyy",
+        "wxy",
+        "peak_filtered",
+        "mean_filtered",
+        "rms",
+        "threshold",
+        "gain",
+        wcs.alias("wcs"),
+    )
+    return measured.withColumn("bary_x", cx).withColumn("bary_y", cy)
 
 
 def isophotal_flux(objects: DataFrame) -> DataFrame:

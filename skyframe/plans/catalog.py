@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.operators import archive, catalog, headers
+from skyframe.operators import catalog
 from skyframe.operators.runs import chosen_runs, unique_runs
+from skyframe.plans.archive import build_pointings
 from skyframe.session import work_dir
 from skyframe.sources.store import write_and_read
 from skyframe.sources.tables import read_table
@@ -19,8 +20,8 @@ def _detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pointings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    files = archive.candidate_files(read_table(spark, tables_dir, "fits_files"))
-    return headers.build_pointings(files)
+    """The written pointing table: its file size, not an estimate, decides join strategies."""
+    return build_pointings(spark, tables_dir)
 
 
 def select_measurements(

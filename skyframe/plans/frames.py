@@ -104,7 +104,7 @@ def _objects(spark: SparkSession, tables_dir: str, deblend: bool = False) -> Dat
 
 def clean_sources(spark: SparkSession, tables_dir: str, radius: float = 32.0) -> DataFrame:
     """Deblended objects that survive the removal of neighbours' wing artefacts."""
-    objects = measurement.clean_sources(_objects(spark, tables_dir, deblend=True), radius)
+    objects = measurement.clean_sources(cut_lineage(_objects(spark, tables_dir, deblend=True)), radius)
     return objects.select(
         *measurement.OBJECT_KEY,
         F.col("area").cast("bigint"),
@@ -176,16 +176,26 @@ CATALOG_OUTPUT = (
 )
 
 
-def detect_catalog(files: DataFrame, deblend: bool, clean: bool, zeropoint: float = 0.0) -> DataFrame:
-    """The 16-column catalog of ``files`` (plus ``path``): detection, measurement, header values."""
+def detect_catalog(
+    files: DataFrame, pointings: DataFrame, deblend: bool, clean: bool, zeropoint: float = 0.0
+) -> DataFrame:
+    """The 16-column catalog of ``files``: detection, measurement, then the files' header values."""
     pixels = frames.object_pixels(files, deblend=deblend)
     objects = measurement.measure_objects(pixels)
     if clean:
-        objects = measurement.clean_sources(objects)
+        # Cleaning reads the objects three times; write them once so that
+        # frames are decoded once and a lost executor does not redo detection.
+        objects = measurement.clean_sources(cut_lineage(objects))
     numbered = measurement.number_sources(objects)
     measured = measurement.catalog_columns(numbered, zeropoint)
-    pointings = headers.build_pointings(files)
-    return measured.join(pointings, "path", "inner").select(*CATALOG_OUTPUT)
+    return measured.join(pointings.select(*headers.POINTING_COLUMNS), "path", "inner").select(*CATALOG_OUTPUT)
+
+
+def _written_pointings(spark: SparkSession, files: DataFrame, job: str) -> DataFrame:
+    """Pointings of ``files`` written once, so joins see their true size."""
+    rows = headers.pointing_rows(headers.primary_headers(files))
+    accepted, _ = write_with_quarantine(rows, work_dir(spark, job + "_pointings"))
+    return accepted
 
 
 def _write_catalog(spark: SparkSession, job: str, table: DataFrame) -> DataFrame:
@@ -197,13 +207,16 @@ def catalog_without_deblending(spark: SparkSession, tables_dir: str) -> DataFram
 
     Written as a table partitioned by band and returned read back.
     """
-    table = detect_catalog(_files(spark, tables_dir), deblend=False, clean=False)
+    files = _files(spark, tables_dir)
+    pointings = _written_pointings(spark, files, "catalog_without_deblending")
+    table = detect_catalog(files, pointings, deblend=False, clean=False)
     return _write_catalog(spark, "catalog_without_deblending", table)
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detect, deblend, clean and measure every image extension; the 16-column catalog by band."""
-    table = detect_catalog(_files(spark, tables_dir), deblend=True, clean=True)
+    files = _files(spark, tables_dir)
+    table = detect_catalog(files, _written_pointings(spark, files, "build_catalog"), deblend=True, clean=True)
     return _write_catalog(spark, "build_catalog", table)
 
 
@@ -216,6 +229,6 @@ def sampled_catalog(
         cut_lineage(archive.sample_images(files.select("path", "length"), n, seed)), n, "image files"
     )
     chosen = archive.restrict_to(files, sample, n)
-    table = detect_catalog(chosen, deblend=True, clean=True)
+    table = detect_catalog(chosen, _written_pointings(spark, chosen, "sampled_catalog"), deblend=True, clean=True)
     sampled = catalog.sample_sources(table, fraction, seed)
     return catalog.position_counts(sampled)

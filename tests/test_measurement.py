@@ -35,9 +35,12 @@ def object_frame(spark, gain, crval=(210.0, -20.0), crpix=(32.5, 32.5)):
         "ctype1": "RA---TAN", "ctype2": "DEC--TAN", "crval1": crval[0], "crval2": crval[1],
         "crpix1": crpix[0], "crpix2": crpix[1], "cd11": -0.001, "cd12": 0.0, "cd21": 0.0, "cd22": 0.001,
     }
+    residual = image[ys, xs]
+    peaks = kernels.peak_flags(labels, residual, xs + 1, ys + 1)
+    numbers = [wcs[k] for k in ("crval1", "crval2", "crpix1", "crpix2", "cd11", "cd12", "cd21", "cd22")]
     rows = [
-        ("img", 1, int(labels[i]), int(xs[i] + 1), int(ys[i] + 1), float(image[ys[i], xs[i]]),
-         float(filtered[ys[i], xs[i]]), 3.0, 4.5, gain, wcs)
+        ("img", 1, int(labels[i]), int(xs[i] + 1), int(ys[i] + 1), float(residual[i]),
+         float(filtered[ys[i], xs[i]]), 3.0, 4.5, gain, bool(peaks[i]), True, *numbers)
         for i in range(xs.size) if keep[i]
     ]
     from skyframe.operators.frames import SCHEMAS
