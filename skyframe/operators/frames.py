@@ -307,18 +307,24 @@ def object_pixels(
     deblend: bool = False,
     levels: int = 32,
     contrast: float = 0.005,
+    mesh: int | None = None,
 ) -> DataFrame:
     """Pixels of the detected objects of every frame, labelled, with the frame's noise, gain and WCS.
 
     Thresholding, 8-connected segmentation (objects of at least ``min_area``
     pixels) and, when asked, deblending all run on the frame while it is in
-    memory, so only object pixels leave the task.  Each object's peak pixel is
-    flagged here and the WCS travels as plain numbers, so that measuring the
-    objects needs only fixed-width (hash) aggregates.
+    memory, so only object pixels leave the task.  With ``mesh`` the
+    background is the smoothed mesh map instead of one level per frame.  Each
+    object's peak pixel is
+    flagged here and the WCS travels as plain numbers, so that measuring
+    the objects needs only fixed-width (hash) aggregates.
     """
 
     def emit(frame: _Frame):
-        found = kernels.threshold_frame(frame.image, nsigma)
+        if mesh is None:
+            found = kernels.threshold_frame(frame.image, nsigma)
+        else:
+            found = kernels.threshold_frame_local(frame.image, nsigma, mesh)
         if found is None or found[0].size == 0:
             return None
         x, y, residual, filtered, rms, threshold = found
@@ -327,7 +333,9 @@ def object_pixels(
             return None
         x, y, residual, filtered, labels = x[keep], y[keep], residual[keep], filtered[keep], labels[keep]
         if deblend:
-            labels = kernels.deblend(x, y, residual, filtered, labels, threshold, frame.width, levels, contrast)
+            labels = kernels.deblend(
+                x, y, residual, filtered, labels, threshold, frame.width, levels, contrast, min_area
+            )
         n = x.size
         wcs = frame.wcs
         columns = {

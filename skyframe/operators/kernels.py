@@ -121,6 +121,22 @@ def threshold_frame(image: np.ndarray, nsigma: float = 1.5):
     return xs + 1, ys + 1, residual[ys, xs], filtered[ys, xs], rms, threshold
 
 
+def threshold_frame_local(image: np.ndarray, nsigma: float = 1.5, mesh: int = 64, smooth: int = 3):
+    """Like :func:`threshold_frame`, against the smoothed, interpolated mesh background.
+
+    Sky gradients then do not hide sources on the faint side of a frame; the
+    noise is the median cell rms.
+    """
+    if np.isnan(image).all():
+        return None
+    background, rms = background_map(image, mesh, smooth)
+    residual = np.nan_to_num(image - background, nan=0.0)
+    filtered = filter_image(residual)
+    threshold = nsigma * rms
+    ys, xs = np.nonzero(filtered > threshold)
+    return xs + 1, ys + 1, residual[ys, xs], filtered[ys, xs], rms, threshold
+
+
 # Offsets to the neighbours that follow a pixel in row-major order.
 _FORWARD_NEIGHBOURS = ((1, 0), (-1, 1), (0, 1), (1, 1))
 
@@ -215,13 +231,16 @@ def _moments(px, py, weight):
     return cx, cy, cov
 
 
-def deblend_object(x, y, residual, filtered, threshold, width, levels: int = 32, contrast: float = 0.005):
+def deblend_object(
+    x, y, residual, filtered, threshold, width, levels: int = 32, contrast: float = 0.005, min_area: int = 5
+):
     """New labels for the pixels of one object, splitting it into its components.
 
     The filtered values are re-thresholded at ``levels`` levels spaced
     exponentially from the threshold to the peak.  A component splits where at
     least two of its branches above a level each hold more than ``contrast`` of
-    the object's flux.  Pixels outside the surviving branches go to the branch
+    the object's flux and cover at least ``min_area`` pixels, so that noise
+    bumps inside a large object do not split it.  Pixels outside the surviving branches go to the branch
     whose fitted Gaussian is highest there (ties to the smaller label), so the
     total flux is conserved.  Each component's label is its smallest
     ``(y - 1) * width + x``.
@@ -242,7 +261,7 @@ def deblend_object(x, y, residual, filtered, threshold, width, levels: int = 32,
                 continue
             sub = label_pixels(x[above], y[above], width)
             branches = [above[sub == s] for s in np.unique(sub)]
-            strong = [b for b in branches if residual[b].sum() > contrast * total]
+            strong = [b for b in branches if b.size >= min_area and residual[b].sum() > contrast * total]
             if len(strong) >= 2:
                 next_leaves.extend(strong)
             else:
@@ -283,7 +302,9 @@ def local_maxima(x, y, filtered, labels) -> np.ndarray:
     return peak
 
 
-def deblend(x, y, residual, filtered, labels, threshold, width, levels: int = 32, contrast: float = 0.005):
+def deblend(
+    x, y, residual, filtered, labels, threshold, width, levels: int = 32, contrast: float = 0.005, min_area: int = 5
+):
     """Deblend every object of a frame; returns the new label of each pixel.
 
     Every branch above a level holds a local maximum of the object, so
@@ -302,6 +323,6 @@ def deblend(x, y, residual, filtered, labels, threshold, width, levels: int = 32
     for group in np.split(order, bounds):
         if group.size and int(labels[group[0]]) in candidates:
             out[group] = deblend_object(
-                x[group], y[group], residual[group], filtered[group], threshold, width, levels, contrast
+                x[group], y[group], residual[group], filtered[group], threshold, width, levels, contrast, min_area
             )
     return out

@@ -177,10 +177,19 @@ CATALOG_OUTPUT = (
 
 
 def detect_catalog(
-    files: DataFrame, pointings: DataFrame, deblend: bool, clean: bool, zeropoint: float = 0.0
+    files: DataFrame,
+    pointings: DataFrame,
+    deblend: bool,
+    clean: bool,
+    zeropoint: float = 0.0,
+    mesh: int | None = None,
 ) -> DataFrame:
-    """The 16-column catalog of ``files``: detection, measurement, then the files' header values."""
-    pixels = frames.object_pixels(files, deblend=deblend)
+    """The 16-column catalog of ``files``: detection, measurement, then the files' header values.
+
+    ``mesh`` selects the local (mesh) background; without it each frame has
+    one clipped background level.
+    """
+    pixels = frames.object_pixels(files, deblend=deblend, mesh=mesh)
     objects = measurement.measure_objects(pixels)
     if clean:
         # Cleaning reads the objects three times; write them once so that
@@ -213,10 +222,16 @@ def catalog_without_deblending(spark: SparkSession, tables_dir: str) -> DataFram
     return _write_catalog(spark, "catalog_without_deblending", table)
 
 
-def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detect, deblend, clean and measure every image extension; the 16-column catalog by band."""
+def build_catalog(spark: SparkSession, tables_dir: str, mesh: int = 64) -> DataFrame:
+    """Detect, deblend, clean and measure every image extension; the 16-column catalog by band.
+
+    The full pipeline: a smoothed mesh background (so sky gradients do not
+    hide faint sources), the detection filter and threshold, segmentation,
+    deblending, cleaning, photometry and astrometry, then header values.
+    """
     files = _files(spark, tables_dir)
-    table = detect_catalog(files, _written_pointings(spark, files, "build_catalog"), deblend=True, clean=True)
+    pointings = _written_pointings(spark, files, "build_catalog")
+    table = detect_catalog(files, pointings, deblend=True, clean=True, mesh=mesh)
     return _write_catalog(spark, "build_catalog", table)
 
 
@@ -229,6 +244,7 @@ def sampled_catalog(
         cut_lineage(archive.sample_images(files.select("path", "length"), n, seed)), n, "image files"
     )
     chosen = archive.restrict_to(files, sample, n)
-    table = detect_catalog(chosen, _written_pointings(spark, chosen, "sampled_catalog"), deblend=True, clean=True)
+    pointings = _written_pointings(spark, chosen, "sampled_catalog")
+    table = detect_catalog(chosen, pointings, deblend=True, clean=True, mesh=64)
     sampled = catalog.sample_sources(table, fraction, seed)
     return catalog.position_counts(sampled)
