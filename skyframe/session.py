@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,23 +42,38 @@ def get_session(master: str | None = None, app_name: str = "skyframe", **conf) -
 _SHIPPED: set[str] = set()
 
 
+def local_path(uri: str) -> str | None:
+    """The filesystem path of a ``file:`` URI or plain path; ``None`` for other schemes."""
+    parsed = urlparse(uri)
+    if parsed.scheme in ("", "file"):
+        return parsed.path or uri
+    return None
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of ``spark``.
+    """Make this package importable by the Python workers of a local session.
 
     Operators that run Python on the executors call this before building their
-    stage.  The package is zipped once per SparkContext and added with
-    ``addPyFile``; where executors already have it installed this is harmless.
+    stage.  In a local session the package is zipped once per SparkContext
+    into the checkpoint folder and added with ``addPyFile``.  A cluster
+    deployment installs the package on the executors or submits it with
+    ``--py-files``, so nothing is shipped there.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    root = local_path(checkpoint_root(spark))
+    if root is None:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="skyframe-package-"), "skyframe.zip")
+    folder = os.path.join(root, "skyframe", "package", uuid.uuid4().hex)
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "skyframe.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        for folder, _, names in os.walk(package_dir):
+        for folder_name, _, names in os.walk(package_dir):
             for name in names:
                 if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
+                    full = os.path.join(folder_name, name)
                     rel = os.path.relpath(full, os.path.dirname(package_dir))
                     archive.write(full, rel)
     sc.addPyFile(target)
