@@ -99,8 +99,9 @@ def attach_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_catalog(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Store the catalog with header values as a table partitioned by band; return it read back.
 
-    Detections whose path has no pointing are counted in the job's report
-    (``skyframe_report.json`` beside the table).
+    Detections whose path has no pointing are counted in the job's report, a
+    one-row JSON table written to ``<target>_report`` with the number of such
+    rows and paths.
     """
     target = target or work_dir(spark, "materialize_catalog")
     detections = _detections(spark, tables_dir)
