@@ -1,67 +1,32 @@
 """Primary-header operators: header maps, pointings and their quarantine.
 
-Only the bytes up to the primary header's ``END`` card are needed.  The JVM
-cuts each file to a fixed prefix before anything crosses to Python, and passes
-the whole file only when its header is longer than the prefix, so a header job
-moves kilobytes per file whatever the image size.  Parsing cards happens in one
-Arrow stage; every later step is a native Column expression.
+Only the bytes up to the primary header's ``END`` card are needed, and a
+header is plain text in fixed 80-column cards, so the whole parse is native:
+the JVM cuts each file to a fixed prefix (the whole file only when its header
+is longer), splits it into cards with a regex, and builds the keyword map
+with higher-order array functions.  No byte crosses to Python, and every
+later step is a Column expression too.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.functions.columns import filter_band, header_double, header_text
-from skyframe.session import ship_package
-from skyframe.sources.fits import header_values, read_header
 from skyframe.sources.tables import POINTING_KEYS
 
 # Ten blocks hold a primary header with a few hundred HISTORY cards.
 HEADER_PREFIX_BYTES = 10 * 2880
 
-HEADER_SCHEMA = "path string, status string, header map<string,string>"
-
-_ARROW_SCHEMA = pa.schema(
-    [
-        pa.field("path", pa.string()),
-        pa.field("status", pa.string()),
-        pa.field("header", pa.map_(pa.string(), pa.string())),
-    ]
-)
-
-
-def _parse_primary_headers(batches):
-    for batch in batches:
-        paths = batch.column("path")
-        lengths = batch.column("length").to_pylist()
-        heads = batch.column("head")
-        status: list[str] = []
-        headers: list[list[tuple[str, str]] | None] = []
-        for i in range(batch.num_rows):
-            head = heads[i]
-            if lengths[i] == 0 or not head.is_valid or len(head.as_buffer()) == 0:
-                status.append("empty")
-                headers.append(None)
-                continue
-            cards, data_start = read_header(memoryview(head.as_buffer()))
-            if data_start is None:
-                status.append("no_end")
-                headers.append(None)
-                continue
-            status.append("ok")
-            headers.append(list(header_values(cards).items()))
-        yield pa.RecordBatch.from_arrays(
-            [paths, pa.array(status, pa.string()), pa.array(headers, _ARROW_SCHEMA.field("header").type)],
-            schema=_ARROW_SCHEMA,
-        )
-
-
-def header_bytes(content="content", length="length", prefix: int = HEADER_PREFIX_BYTES):
+END_CARD_KEYWORD = "END     "
+
+
+def header_bytes(content="content", length="length", prefix: int = HEADER_PREFIX_BYTES) -> Column:
     """The leading bytes that hold the primary header.
 
-    A fixed prefix when an aligned ``END`` card lies inside it, else the whole file.
+    A fixed prefix when an ``END`` card starts at a multiple of 80 bytes inside
+    it, else the whole file.
     """
     content = F.col(content)
     head = F.substring(content, 1, prefix)
@@ -69,16 +34,65 @@ def header_bytes(content="content", length="length", prefix: int = HEADER_PREFIX
     return F.when(aligned_end | (F.col(length) <= prefix), head).otherwise(content)
 
 
+def card_value(card: Column) -> Column:
+    """Value text of a ``KEY = value / comment`` card.
+
+    Quoted strings lose their quotes and trailing blanks and read ``''`` as a
+    quote; other values end at the first ``/`` and are trimmed.
+    """
+    text = F.substring(card, 11, 70)
+    quoted = F.ltrim(text).startswith("'")
+    inside = F.regexp_extract(text, r"^ *'((?:[^']|'')*)", 1)
+    string_value = F.rtrim(F.replace(inside, F.lit("''"), F.lit("'")))
+    plain = F.trim(F.regexp_extract(text, r"^([^/]*)", 1))
+    return F.when(quoted, string_value).otherwise(plain)
+
+
 def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> DataFrame:
     """``path, status, header`` for every file: status is ok, empty or no_end.
 
-    ``header`` maps keyword to value text for cards with ``= `` in columns
-    9-10; string values lose their quotes and trailing blanks, others keep their
-    written form; the first of repeated keywords wins.
+    ``header`` maps keyword (columns 1-8, trimmed) to value text for cards
+    with ``= `` in columns 9-10 before the ``END`` card; the first of repeated
+    keywords wins.  Each step is its own projection, so the cards and entries
+    are computed once per file rather than once per reference.
     """
-    ship_package(files.sparkSession)
-    trimmed = files.select("path", "length", header_bytes(prefix=prefix).alias("head"))
-    return trimmed.mapInArrow(_parse_primary_headers, HEADER_SCHEMA)
+    text = F.decode(header_bytes(prefix=prefix), "ISO-8859-1")
+    cards = files.select("path", "length", F.regexp_extract_all(text, F.lit("(?s)(.{80})"), 1).alias("cards"))
+    ended = cards.select(
+        "path",
+        "length",
+        "cards",
+        F.array_position(
+            F.transform("cards", lambda c: F.substring(c, 1, 8) == END_CARD_KEYWORD), F.lit(True)
+        ).alias("end"),
+    )
+    valued = ended.select(
+        "path",
+        "length",
+        "end",
+        F.filter(
+            F.slice("cards", F.lit(1), F.greatest(F.col("end") - 1, F.lit(0)).cast("int")),
+            lambda c: F.substring(c, 9, 2) == "= ",
+        ).alias("valued"),
+    )
+    entries = valued.select(
+        "path",
+        "length",
+        "end",
+        F.transform(
+            "valued", lambda c: F.struct(F.trim(F.substring(c, 1, 8)).alias("key"), card_value(c).alias("value"))
+        ).alias("entries"),
+    )
+    keyed = entries.select("*", F.transform("entries", lambda e: e["key"]).alias("keys"))
+    first = F.filter("entries", lambda e, i: (e["key"] != "") & (F.array_position("keys", e["key"]) == i + 1))
+    status = F.when(F.col("length") == 0, F.lit("empty")).when(F.col("end") == 0, F.lit("no_end")).otherwise(
+        F.lit("ok")
+    )
+    parsed = F.struct(status.alias("status"), F.when(status == "ok", F.map_from_entries(first)).alias("header"))
+    # The parse leaves through a generator: filters on its output cannot be
+    # pushed below it, where they would inline the whole parse once per
+    # reference to the header map.
+    return keyed.select("path", F.inline(F.array(parsed)))
 
 
 def read_headers(files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -48,7 +48,7 @@ def card_value(card: str) -> tuple[str, bool]:
     cut = text.find("/")
     if cut >= 0:
         text = text[:cut]
-    return text.strip(), False
+    return text.strip(" "), False
 
 
 def read_header(buf, start: int = 0) -> tuple[list[str], int | None]:
@@ -75,7 +75,7 @@ def header_values(cards: list[str]) -> dict[str, str]:
     for card in cards:
         if card[8:10] != "= ":
             continue
-        key = card[:8].strip()
+        key = card[:8].strip(" ")
         if not key or key in values:
             continue
         values[key] = card_value(card)[0]
