@@ -54,7 +54,7 @@ def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> Data
     ``header`` maps keyword (columns 1-8, trimmed) to value text for cards
     with ``= `` in columns 9-10 before the ``END`` card; the first of repeated
     keywords wins.  Each step is its own projection, so the cards and entries
-    are computed once per file rather than once per reference.
+    are computed once per file rather than once per use.
     """
     text = F.decode(header_bytes(prefix=prefix), "ISO-8859-1")
     cards = files.select("path", "length", F.regexp_extract_all(text, F.lit("(?s)(.{80})"), 1).alias("cards"))
@@ -91,7 +91,7 @@ def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> Data
     parsed = F.struct(status.alias("status"), F.when(status == "ok", F.map_from_entries(first)).alias("header"))
     # The parse leaves through a generator: filters on its output cannot be
     # pushed below it, where they would inline the whole parse once per
-    # reference to the header map.
+    # use of the header map.
     return keyed.select("path", F.inline(F.array(parsed)))
 
 

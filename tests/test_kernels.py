@@ -11,7 +11,7 @@ from skyframe.operators import kernels
 
 
 def flood_fill_labels(mask: np.ndarray) -> np.ndarray:
-    """Reference labelling: breadth-first search, label = smallest (y-1)*width + x."""
+    """Brute-force labelling: breadth-first search, label = smallest (y-1)*width + x."""
     height, width = mask.shape
     labels = np.zeros(mask.shape, dtype=np.int64)
     seen = np.zeros(mask.shape, dtype=bool)
