@@ -1,4 +1,4 @@
-"""Readers for the archive tables and writers for the tables the jobs produce.
+"""Readers for the archive tables and the names of their columns.
 
 The archive is described by three Parquet tables in one folder:
 
@@ -14,9 +14,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-ARCHIVE_TABLES = ("fits_files", "detector_runs", "detections")
 
 # The twelve catalog variables the detector is asked for, in output order.
 CATALOG_VARIABLES = (
@@ -47,19 +44,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One archive table; columns are pruned by whatever the caller selects."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what is there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_written(spark: SparkSession, path: str, schema_df: DataFrame | None = None) -> DataFrame:
-    """Read back a table written by :func:`write_table`, in the given column order."""
-    df = spark.read.parquet(path)
-    if schema_df is not None:
-        df = df.select(*[F.col(c).cast(t) for c, t in schema_df.dtypes])
-    return df
