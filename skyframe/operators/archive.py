@@ -91,9 +91,10 @@ def flat_map_images(files: DataFrame, fn, schema: str) -> DataFrame:
     from pyspark.sql.types import StructType
 
     from skyframe.operators.frames import spread
-    from skyframe.session import ship_package
+    from skyframe.session import bound_arrow_batches, ship_package
 
     ship_package(files.sparkSession)
+    bound_arrow_batches(files.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from skyframe.functions.wcs import WCS_FIELDS, WCS_STRUCT
 from skyframe.operators import kernels
-from skyframe.session import ship_package
+from skyframe.session import bound_arrow_batches, ship_package
 from skyframe.sources.fits import decode_image, frame_wcs, to_number, walk_hdus
 
 KEY_DDL = "path string, ext_number int"
@@ -152,6 +152,7 @@ def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None
     """Apply ``emit(frame) -> dict of columns`` to every frame of ``df`` in an Arrow stage."""
     spark = df.sparkSession
     ship_package(spark)
+    bound_arrow_batches(spark)
     schema = _arrow_schema(ddl)
     from_files = "content" in df.columns
     if from_files:

@@ -16,6 +16,11 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Caps on the Arrow batches that carry raw files and frames to Python workers.
+MAX_BATCH_BYTES = 64 * 1024 * 1024
+MAX_BATCH_RECORDS = 64
+
+
 # Settings the pixel jobs rely on: Arrow batches bounded in bytes so that one
 # batch of raw files never holds more than a few files in Python memory.
 DEFAULT_CONF = {
@@ -23,8 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": str(MAX_BATCH_RECORDS),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(MAX_BATCH_BYTES),
     "spark.ui.enabled": "false",
 }
 
@@ -42,6 +47,21 @@ def get_session(master: str | None = None, app_name: str = "skyframe", **conf) -
 _SHIPPED: set[str] = set()
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch limits to the caps when they are larger.
+
+    A batch of raw files otherwise defaults to 10,000 rows of any size, which
+    for image files means gigabytes per batch on both sides of the worker.
+    """
+    for key, cap in (
+        ("spark.sql.execution.arrow.maxBytesPerBatch", MAX_BATCH_BYTES),
+        ("spark.sql.execution.arrow.maxRecordsPerBatch", MAX_BATCH_RECORDS),
+    ):
+        current = spark.conf.get(key, None)
+        if current is None or int(current) > cap:
+            spark.conf.set(key, str(cap))
+
+
 def local_path(uri: str) -> str | None:
     """The filesystem path of a ``file:`` URI or plain path; ``None`` for other schemes."""
     parsed = urlparse(uri)
