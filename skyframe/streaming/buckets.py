@@ -1,0 +1,51 @@
+"""Tables kept current by rewriting only the hash buckets a micro-batch touched.
+
+A stream sink records every micro-batch's rows, then recomputes the output
+for the buckets (``pmod(xxhash64(path), n)``) that the batch touched, from
+everything recorded so far, and overwrites just those bucket partitions.
+Each rewritten bucket also gets one marker row, so a bucket whose rows all
+went away is still overwritten; readers drop the markers.  Recomputing from
+the record makes a replayed batch write the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BUCKETS = 64
+MARKER = "_marker"
+
+
+def bucket_of(path_col="path", buckets: int = BUCKETS):
+    col = F.col(path_col) if isinstance(path_col, str) else path_col
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(df: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """Bucket numbers present in ``df``; at most ``buckets`` values reach the driver."""
+    return sorted(r[0] for r in df.select(bucket_of("path", buckets).alias("b")).distinct().collect())
+
+
+def overwrite_buckets(rows: DataFrame, path: str, touched: list[int], buckets: int = BUCKETS) -> None:
+    """Replace the ``touched`` bucket partitions of the table at ``path`` with ``rows``.
+
+    ``rows`` must hold the complete new content of those buckets.
+    """
+    spark = rows.sparkSession
+    data = rows.withColumn("bucket", bucket_of("path", buckets)).withColumn(MARKER, F.lit(False))
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").withColumn(MARKER, F.lit(True))
+    for name, dtype in rows.dtypes:
+        markers = markers.withColumn(name, F.lit(None).cast(dtype))
+    out = data.unionByName(markers.select(*data.columns))
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def read_buckets(spark, path: str, columns: list[str]) -> DataFrame:
+    """The table at ``path`` without marker rows, in the given column order."""
+    return spark.read.parquet(path).filter(~F.col(MARKER)).select(*columns)

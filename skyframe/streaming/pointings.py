@@ -1,25 +1,58 @@
 """Keep the pointing table up to date as new files appear in the archive listing.
 
 The listing arrives as Parquet files in a folder (one file per delivery).
-Each micro-batch parses the primary headers of its files and writes its
-pointings and quarantine into a folder named after the batch id, replacing
-what a replayed batch wrote before; with the stream's checkpoint this makes a
-stop and restart lose or repeat nothing.  The pointing table is the union of
-the batch folders, keeping per path its most recent file version.
+Each micro-batch parses the primary headers of its files (natively, reading
+only header bytes) and records the results in a folder named after the batch
+id, partitioned by path bucket; a replayed batch overwrites its own folder.
+It then recomputes, for the buckets it touched, each path's entry from its
+most recent file version seen so far, and overwrites those buckets of the
+``pointings`` and ``quarantine`` tables.  With the stream's checkpoint a stop
+and restart lose or repeat nothing, and each path appears at most once.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import archive, headers
-
-
-def _batches(target: str) -> str:
-    return os.path.join(target, "batches")
+from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets
+
+QUARANTINE_COLUMNS = ["path", "reason"]
+RECORD_COLUMNS = ("ra_deg", "dec_deg", "filter", "runid", "reason")
+
+
+def record_batch(batch: DataFrame, batch_id: int, target: str, root: str = archive.DEFAULT_ROOT) -> list[int]:
+    """Parse and record one micro-batch of listing rows; returns the path buckets it touched."""
+    spark = batch.sparkSession
+    files = archive.candidate_files(batch, root)
+    rows = headers.pointing_rows(headers.primary_headers(files))
+    rows = rows.join(files.select("path", "modification_time"), "path")
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
+    folder = os.path.join(target, "batches", f"batch={batch_id}")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+    return sorted(r.bucket for r in spark.read.parquet(folder).select("bucket").distinct().collect())
+
+
+def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
+    """Recompute the pointing and quarantine tables for the ``touched`` path buckets."""
+    if not touched:
+        return
+    recorded = spark.read.parquet(os.path.join(target, "batches")).filter(F.col("bucket").isin(touched))
+    newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("modification_time", "batch"))
+    latest = recorded.groupBy("path").agg(newest.alias("r")).select("path", "r.*")
+    overwrite_buckets(
+        latest.filter(F.col("reason").isNull()).select(*headers.POINTING_COLUMNS),
+        os.path.join(target, "pointings"),
+        touched,
+    )
+    overwrite_buckets(
+        latest.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
+        os.path.join(target, "quarantine"),
+        touched,
+    )
 
 
 def start(
@@ -42,29 +75,18 @@ def start(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        files = archive.candidate_files(batch, root)
-        rows = headers.pointing_rows(headers.primary_headers(files))
-        times = files.select("path", "modification_time")
-        rows = rows.join(times, "path").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").parquet(os.path.join(_batches(target), f"batch={batch_id}"))
+        refresh(batch.sparkSession, target, record_batch(batch, batch_id, target, root))
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def _latest(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.parquet(_batches(target))
-    newest = Window.partitionBy("path").orderBy(F.col("modification_time").desc(), F.col("batch_id").desc())
-    return rows.withColumn("_rank", F.row_number().over(newest)).filter(F.col("_rank") == 1).drop("_rank")
-
-
 def pointing_table(spark: SparkSession, target: str) -> DataFrame:
-    """The pointing table as of the batches written so far, one row per path."""
-    latest = _latest(spark, target)
-    return latest.filter(F.col("reason").isNull()).select(*headers.POINTING_COLUMNS)
+    """The pointing table as of the batches processed so far, one row per path."""
+    return read_buckets(spark, os.path.join(target, "pointings"), list(headers.POINTING_COLUMNS))
 
 
 def quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Files whose latest version could not give a pointing, with the reason."""
-    return _latest(spark, target).filter(F.col("reason").isNotNull()).select("path", "reason")
+    return read_buckets(spark, os.path.join(target, "quarantine"), QUARANTINE_COLUMNS)

@@ -63,3 +63,38 @@ def test_run_log_stream_with_late_rows_and_restarts(spark, data_root, tmp_path):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     expected = con.execute(runs.INGESTED_CATALOG_SQL).fetchall()
     assert_same_rows(detector_runs.catalog(spark, target).collect(), expected)
+    rejected = con.execute(runs.REJECTED_LINES_SQL).fetchall()
+    assert_same_rows(detector_runs.rejected_lines(spark, target).collect(), rejected)
+    failed = [(path, code) for path, _, code, _ in con.execute(runs.FAILED_RUNS_SQL).fetchall()]
+    assert_same_rows(detector_runs.paths_without_success(spark, target).collect(), failed)
+
+
+def test_replaced_run_leaves_no_stale_rows(spark, tmp_path):
+    # Made-up log rows for the test: the first successful run of a path is
+    # later beaten by a second attempt whose only line is malformed.
+    import datetime as dt
+
+    source = str(tmp_path / "log")
+    target = str(tmp_path / "catalog")
+    checkpoint = str(tmp_path / "checkpoint")
+    os.makedirs(source)
+    t0 = dt.datetime(2019, 1, 1, tzinfo=dt.timezone.utc)
+    keys = ["NUMBER", "EXT_NUMBER"]
+    schema = (
+        "run_id bigint, path string, attempt int, param_keys array<string>, started_at timestamp, "
+        "finished_at timestamp, logged_at timestamp, exit_code int, stdout string, stderr string"
+    )
+    first = [(1, "/archive/raw/g/a.fits", 1, keys, t0, t0, t0, 0, "# c\n  1 1\n  2 1\n", "")]
+    second = [(2, "/archive/raw/g/a.fits", 2, keys, t0, t0, t0, 0, "  1 x\n", "")]
+    for name, rows in (("delivery_1", first), ("delivery_2", second)):
+        staged = os.path.join(str(tmp_path), name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
+        part = [f for f in os.listdir(staged) if f.endswith(".parquet")][0]
+        os.replace(os.path.join(staged, part), os.path.join(source, name + ".parquet"))
+        detector_runs.start(spark, source, target, checkpoint, file_glob="delivery_*.parquet").awaitTermination()
+        if name == "delivery_1":
+            assert detector_runs.catalog(spark, target).count() == 2
+    assert detector_runs.catalog(spark, target).count() == 0
+    assert [tuple(r)[:4] for r in detector_runs.rejected_lines(spark, target).collect()] == [
+        (2, "/archive/raw/g/a.fits", 1, "not_numeric")
+    ]
