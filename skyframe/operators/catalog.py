@@ -254,3 +254,46 @@ def images_without_detections(pointings: DataFrame, catalog: DataFrame, succeede
     """Pointings whose path has no catalog row and no successful detector run."""
     done = catalog.select("path").union(succeeded_paths.select("path")).distinct()
     return pointings.join(done, "path", "left_anti").select("path", "filter", "runid")
+
+
+def source_repeatability(catalog: DataFrame, pointings: DataFrame, cell_arcsec: float = 1.0) -> DataFrame:
+    """How often each source was seen and how stable its magnitude is, per band.
+
+    Detections with a magnitude (not 99) and a position are binned into
+    square sky cells of ``cell_arcsec`` (right ascension scaled by cos(dec));
+    per ``(filter, ra_cell, dec_cell)``: the exposures (images) and detections
+    in the cell, the mean magnitude and its population standard deviation.
+    Detections are first summed per image and cell, so the join to the
+    pointings sees one row per image and cell and no pairs are formed.
+    """
+    size = F.lit(float(cell_arcsec) / 3600.0)
+    placed = catalog.filter(
+        (F.col("mag_iso") != 99) & F.col("alpha_sky").isNotNull() & F.col("delta_sky").isNotNull()
+    )
+    cells = placed.select(
+        "path",
+        F.floor(F.col("alpha_sky") * F.cos(F.radians("delta_sky")) / size).cast("bigint").alias("ra_cell"),
+        F.floor(F.col("delta_sky") / size).cast("bigint").alias("dec_cell"),
+        "mag_iso",
+    )
+    per_image = cells.groupBy("path", "ra_cell", "dec_cell").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("mag_iso").alias("s"), F.sum(F.col("mag_iso") ** 2).alias("ss")
+    )
+    banded = per_image.join(pointings.select("path", "filter"), "path", "inner")
+    totals = banded.groupBy("filter", "ra_cell", "dec_cell").agg(
+        F.count(F.lit(1)).alias("exposures"),
+        F.sum("n").cast("bigint").alias("detections"),
+        F.sum("s").alias("s"),
+        F.sum("ss").alias("ss"),
+    )
+    mean = F.col("s") / F.col("detections")
+    variance = F.greatest(F.col("ss") / F.col("detections") - mean * mean, F.lit(0.0))
+    return totals.select(
+        "filter",
+        "ra_cell",
+        "dec_cell",
+        "exposures",
+        "detections",
+        mean.alias("mean_mag"),
+        F.sqrt(variance).alias("mag_scatter"),
+    )

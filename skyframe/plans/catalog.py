@@ -153,6 +153,11 @@ def images_without_detections(spark: SparkSession, tables_dir: str) -> DataFrame
     return catalog.images_without_detections(_pointings(spark, tables_dir), _detections(spark, tables_dir), succeeded)
 
 
+def source_repeatability(spark: SparkSession, tables_dir: str, cell_arcsec: float = 1.0) -> DataFrame:
+    """Per band and small sky cell: exposures, detections, mean magnitude and its scatter."""
+    return catalog.source_repeatability(_detections(spark, tables_dir), _pointings(spark, tables_dir), cell_arcsec)
+
+
 # --- DuckDB SQL stating what the catalog jobs return, over the same tables -----
 
 _DETECTION_HASH = (
@@ -223,3 +228,4 @@ ORPHAN_DETECTIONS_SQL = """
 SELECT path, count(*) AS rows FROM detections
 WHERE path NOT IN (SELECT path FROM fits_files) GROUP BY path
 """
+

@@ -80,3 +80,32 @@ def test_distinct_positions_within_five_percent(spark, data_root, folder):
     assert abs(got.positions - exact) <= 0.05 * exact
     again = catalog.approx_distinct_positions(spark, os.path.join(data_root, folder)).collect()[0]
     assert again.positions == got.positions
+
+
+def test_source_repeatability_against_python(spark, data_root):
+    import math
+
+    tables_dir = os.path.join(data_root, "sf0.1")
+    bands = {r.path: r.filter for r in archive.build_pointings(spark, tables_dir).collect()}
+    cell = 1.0 / 3600.0
+    groups = {}
+    for r in detections(data_root, "sf0.1"):
+        path, mag, ra, dec = r[0], r[4], r[9], r[10]
+        if mag == 99 or ra is None or dec is None or path not in bands:
+            continue
+        key = (bands[path], math.floor(ra * math.cos(math.radians(dec)) / cell), math.floor(dec / cell))
+        groups.setdefault(key, []).append((path, mag))
+    expected = []
+    for (band, rc, dc), members in groups.items():
+        mags = [m for _, m in members]
+        mean = sum(mags) / len(mags)
+        scatter = math.sqrt(max(sum(m * m for m in mags) / len(mags) - mean * mean, 0.0))
+        expected.append((band, rc, dc, len({p for p, _ in members}), len(mags), mean, scatter))
+    got = catalog.source_repeatability(spark, tables_dir).collect()
+    assert len(got) == len(expected)
+    by_key = {(r[0], r[1], r[2]): r for r in expected}
+    for row in got:
+        e = by_key[(row.filter, row.ra_cell, row.dec_cell)]
+        assert (row.exposures, row.detections) == (e[3], e[4])
+        assert row.mean_mag == pytest.approx(e[5]) and row.mag_scatter == pytest.approx(e[6], abs=1e-6)
+    assert any(row.exposures > 1 for row in got)
