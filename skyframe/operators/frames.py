@@ -158,8 +158,8 @@ def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None
     if from_files:
         source = spread(df.select("path", "content"))
     else:
-        wanted = [c for c in ("path", "ext_number", "width", "height", "bitpix", "gain", "pixels", "wcs") if c in df.columns]
-        source = df.select(*wanted)
+        frame_columns = ("path", "ext_number", "width", "height", "bitpix", "gain", "pixels", "wcs")
+        source = df.select(*[c for c in frame_columns if c in df.columns])
 
     def run(batches):
         iterate = _frames_of_files if from_files else _frames_of_frames
@@ -171,12 +171,16 @@ def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None
                     columns = emit(item)
                 if columns is None:
                     continue
-                arrays = [pa.array(columns[f.name], type=f.type) if not isinstance(columns[f.name], pa.Array) else columns[f.name] for f in schema]
+                arrays = [_as_arrow(columns[f.name], f.type) for f in schema]
                 yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
     return source.mapInArrow(run, ddl)
 
 
+def _as_arrow(values, arrow_type) -> pa.Array:
+    return values if isinstance(values, pa.Array) else pa.array(values, type=arrow_type)
+
+
 def _repeat(value, n):
     return [value] * n
 

@@ -153,9 +153,9 @@ def select_header_keys(headers: DataFrame, keys: list[str]) -> DataFrame:
     columns = []
     reason = None
     for key in keys:
-        text = header_text(h, key)
-        missing = text.isNull()
-        reason = F.when(missing, F.lit(f"missing_{key}")) if reason is None else reason.when(missing, F.lit(f"missing_{key}"))
+        missing = header_text(h, key).isNull()
+        label = F.lit(f"missing_{key}")
+        reason = F.when(missing, label) if reason is None else reason.when(missing, label)
     for key in keys:
         if key in ("RA_DEG", "DEC_DEG"):
             value = header_double(h, key)

@@ -211,7 +211,8 @@ def clean_sources(objects: DataFrame, radius: float = 32.0) -> DataFrame:
         F.floor(F.col("bary_x") / cell).alias("cx"),
         F.floor(F.col("bary_y") / cell).alias("cy"),
     )
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    steps = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in steps])
     targets = objects.select(
         "path",
         "ext_number",
@@ -237,7 +238,9 @@ def clean_sources(objects: DataFrame, radius: float = 32.0) -> DataFrame:
     q = (F.col("n_vy") * dx * dx - 2 * F.col("n_cxy") * dx * dy + F.col("n_vx") * dy * dy) / det
     contribution = F.when(det > 0, F.col("n_peak") * F.exp(-0.5 * q)).otherwise(F.lit(0.0))
     wings = pairs.groupBy("path", "ext_number", "label").agg(
-        F.sum(contribution).alias("wing"), F.first("mean_filtered").alias("mean_filtered"), F.first("threshold").alias("threshold")
+        F.sum(contribution).alias("wing"),
+        F.max("mean_filtered").alias("mean_filtered"),
+        F.max("threshold").alias("threshold"),
     )
     explained = wings.filter(F.col("mean_filtered") - F.col("wing") <= F.col("threshold")).select(*OBJECT_KEY)
     return objects.join(explained, list(OBJECT_KEY), "left_anti")

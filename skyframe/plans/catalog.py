@@ -36,7 +36,9 @@ def sky_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.sky_positions(_detections(spark, tables_dir))
 
 
-def quality_cut(spark: SparkSession, tables_dir: str, max_magerr: float = 0.1, max_fluxerr: float = 2000.0) -> DataFrame:
+def quality_cut(
+    spark: SparkSession, tables_dir: str, max_magerr: float = 0.1, max_fluxerr: float = 2000.0
+) -> DataFrame:
     """Well-measured detections: both errors strictly below their limits."""
     return catalog.quality_cut(_detections(spark, tables_dir), max_magerr, max_fluxerr)
 
