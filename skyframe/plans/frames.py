@@ -15,7 +15,7 @@ from skyframe.operators import archive, catalog, frames, headers, measurement
 from skyframe.plans.archive import SAMPLE_SEED
 from skyframe.session import cut_lineage, work_dir
 from skyframe.sources.store import write_and_read, write_with_quarantine
-from skyframe.sources.tables import read_table
+from skyframe.sources.tables import MEASUREMENTS, read_table
 
 def _files(spark: SparkSession, tables_dir: str, root: str = archive.DEFAULT_ROOT) -> DataFrame:
     return archive.candidate_files(read_table(spark, tables_dir, "fits_files"), root)
@@ -219,19 +219,49 @@ def catalog_without_deblending(spark: SparkSession, tables_dir: str) -> DataFram
     return _write_catalog(spark, "catalog_without_deblending", table)
 
 
-def build_catalog(spark: SparkSession, tables_dir: str, mesh: int = 64) -> DataFrame:
+def build_catalog(
+    spark: SparkSession,
+    tables_dir: str,
+    mesh: int = 64,
+    keys: tuple[str, ...] | None = None,
+    header_keys: tuple[str, ...] | None = None,
+) -> DataFrame:
     """Detect, deblend, clean and measure every image extension; the 16-column catalog by band.
 
     The full pipeline: a smoothed mesh background (so sky gradients do not
     hide faint sources), the detection filter and threshold, segmentation,
     deblending, cleaning, photometry and astrometry, then header values.
+
+    ``keys`` chooses and orders the measurements (names of the twelve catalog
+    variables, any case; unknown names fail before any data is read) and
+    ``header_keys`` adds further primary-header keywords as text columns
+    after the pointing values.
     """
+    chosen = _chosen_measurements(keys)
     files = _files(spark, tables_dir)
     pointings = _written_pointings(spark, files, "build_catalog")
     table = detect_catalog(files, pointings, deblend=True, clean=True, mesh=mesh)
+    if header_keys:
+        parsed = headers.primary_headers(files).filter(F.col("status") == "ok")
+        extra = parsed.select(
+            "path", *[F.try_element_at("header", F.lit(k)).alias(k.lower()) for k in header_keys]
+        )
+        table = table.join(extra, "path", "left")
+    extra_columns = [k.lower() for k in header_keys or ()]
+    table = table.select("path", "ra_deg", "dec_deg", "filter", "runid", *extra_columns, *chosen)
     return _write_catalog(spark, "build_catalog", table)
 
 
+def _chosen_measurements(keys: tuple[str, ...] | None) -> list[str]:
+    """Lower-case measurement columns in the order asked; unknown names raise at once."""
+    if keys is None:
+        return list(MEASUREMENTS)
+    unknown = [k for k in keys if k.lower() not in MEASUREMENTS]
+    if unknown:
+        raise ValueError(f"unknown catalog variables: {', '.join(unknown)}")
+    return [k.lower() for k in keys]
+
+
 def sampled_catalog(
     spark: SparkSession, tables_dir: str, n: int = 18, fraction: float = 0.1, seed: int = SAMPLE_SEED
 ) -> DataFrame:
