@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import catalog
-from skyframe.operators.runs import chosen_runs, unique_runs
+from skyframe.operators.runs import chosen_runs, unique_run_metadata
 from skyframe.plans.archive import build_pointings
 from skyframe.session import work_dir
 from skyframe.sources.store import write_and_read
@@ -150,7 +150,7 @@ def rounded_position_counts(spark: SparkSession, tables_dir: str, decimals: int
 
 def images_without_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid image files with neither catalog rows nor a successful detector run."""
-    runs = unique_runs(read_table(spark, tables_dir, "detector_runs").drop("stdout", "stderr"))
+    runs = unique_run_metadata(read_table(spark, tables_dir, "detector_runs"))
     succeeded = chosen_runs(runs)
     return catalog.images_without_detections(_pointings(spark, tables_dir), _detections(spark, tables_dir), succeeded)
 
