@@ -297,3 +297,21 @@ def source_repeatability(catalog: DataFrame, pointings: DataFrame, cell_arcsec:
         mean.alias("mean_mag"),
         F.sqrt(variance).alias("mag_scatter"),
     )
+
+
+def exposure_depth(catalog: DataFrame, pointings: DataFrame, snr: float = 10.0) -> DataFrame:
+    """Depth of every exposure: detections, those at ``snr`` or better, and the faintest such magnitude.
+
+    A detection reaches ``snr`` when its magnitude error is at most
+    ``1.0857 / snr``; magnitudes of 99 (no flux) never do.  Detections are
+    aggregated per path before the band and run are attached, so the join
+    sees one row per image.
+    """
+    good = (F.col("mag_iso") != 99) & (F.col("magerr_iso") <= F.lit(1.0857 / snr))
+    per_path = catalog.groupBy("path").agg(
+        F.count(F.lit(1)).alias("detections"),
+        F.sum(F.when(good, 1).otherwise(0)).cast("bigint").alias("measured"),
+        F.max(F.when(good, F.col("mag_iso"))).alias("depth_mag"),
+    )
+    joined = per_path.join(pointings.select("path", "filter", "runid"), "path", "inner")
+    return joined.select("path", "filter", "runid", "detections", "measured", "depth_mag")

@@ -160,6 +160,11 @@ def source_repeatability(spark: SparkSession, tables_dir: str, cell_arcsec: floa
     return catalog.source_repeatability(_detections(spark, tables_dir), _pointings(spark, tables_dir), cell_arcsec)
 
 
+def exposure_depth(spark: SparkSession, tables_dir: str, snr: float = 10.0) -> DataFrame:
+    """Per image: band, run, detections, detections at S/N 10 or better, faintest such magnitude."""
+    return catalog.exposure_depth(_detections(spark, tables_dir), _pointings(spark, tables_dir), snr)
+
+
 # --- DuckDB SQL stating what the catalog jobs return, over the same tables -----
 
 _DETECTION_HASH = (

@@ -109,3 +109,20 @@ def test_source_repeatability_against_python(spark, data_root):
         assert (row.exposures, row.detections) == (e[3], e[4])
         assert row.mean_mag == pytest.approx(e[5]) and row.mag_scatter == pytest.approx(e[6], abs=1e-6)
     assert any(row.exposures > 1 for row in got)
+
+
+def test_exposure_depth_against_python(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    pointings = {r.path: (r.filter, r.runid) for r in archive.build_pointings(spark, tables_dir).collect()}
+    per_path = {}
+    for r in detections(data_root, "odd"):
+        path, mag, magerr = r[0], r[4], r[12]
+        if path not in pointings:
+            continue
+        entry = per_path.setdefault(path, [0, 0, None])
+        entry[0] += 1
+        if mag != 99 and magerr <= 1.0857 / 10:
+            entry[1] += 1
+            entry[2] = mag if entry[2] is None else max(entry[2], mag)
+    expected = [(p, *pointings[p], n, m, d) for p, (n, m, d) in per_path.items()]
+    assert_same_rows(catalog.exposure_depth(spark, tables_dir).collect(), expected)
