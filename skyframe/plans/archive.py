@@ -144,3 +144,11 @@ def pointing_cut_counts(spark: SparkSession, tables_dir: str, max_ra: float = 24
 def runs_per_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exposures and distinct pointings of each observing run in each band."""
     return pointings.runs_per_band(_pointings(spark, tables_dir, archive.DEFAULT_ROOT))
+
+
+# --- DuckDB SQL stating what the listing jobs return, over the same tables ------
+
+IMAGE_FILES_SQL = r"""
+SELECT path, length FROM fits_files
+WHERE regexp_full_match(path, '/archive/raw/[^/]+/[^/]+\.fits')
+"""
