@@ -7,8 +7,8 @@ import os
 import duckdb
 from conftest import assert_same_rows
 
-from skyframe.plans import archive, runs
-from skyframe.streaming import detector_runs, pointings
+from skyframe.plans import archive, frames, runs
+from skyframe.streaming import catalog, detector_runs, pointings
 
 
 def deliver(tables_dir: str, table: str, order_by: str, out_dir: str, parts: int, descending: bool = False):
@@ -98,3 +98,15 @@ def test_replaced_run_leaves_no_stale_rows(spark, tmp_path):
     assert [tuple(r)[:4] for r in detector_runs.rejected_lines(spark, target).collect()] == [
         (2, "/archive/raw/g/a.fits", 1, "not_numeric")
     ]
+
+
+def test_catalog_stream_equals_batch_catalog(spark, data_root, tmp_path):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    source = str(tmp_path / "listing")
+    target = str(tmp_path / "catalog")
+    checkpoint = str(tmp_path / "checkpoint")
+    for path in deliver(tables_dir, "fits_files", "modification_time", source, 2):
+        publish(path)
+        catalog.start(spark, source, target, checkpoint, file_glob="delivery_*.parquet").awaitTermination()
+    expected = frames.build_catalog(spark, tables_dir).collect()
+    assert_same_rows(catalog.catalog(spark, target).collect(), expected)
