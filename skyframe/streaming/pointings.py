@@ -6,8 +6,9 @@ only header bytes) and records the results in a folder named after the batch
 id, partitioned by path bucket; a replayed batch overwrites its own folder.
 It then recomputes, for the buckets it touched, each path's entry from its
 most recent file version seen so far, and overwrites those buckets of the
-``pointings`` and ``quarantine`` tables.  With the stream's checkpoint a stop
-and restart lose or repeat nothing, and each path appears at most once.
+``entries`` table (pointings, and rejected files with their reason).  With
+the stream's checkpoint a stop and restart lose or repeat nothing, and each
+path appears at most once.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from skyframe.operators import archive, headers
 from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets
 
 QUARANTINE_COLUMNS = ["path", "reason"]
+ENTRY_COLUMNS = [*headers.POINTING_COLUMNS, "reason"]
 RECORD_COLUMNS = ("ra_deg", "dec_deg", "filter", "runid", "reason")
 
 
@@ -37,22 +39,14 @@ def record_batch(batch: DataFrame, batch_id: int, target: str, root: str = archi
 
 
 def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
-    """Recompute the pointing and quarantine tables for the ``touched`` path buckets."""
+    """Recompute the entries (pointings and rejected files) of the ``touched`` path buckets."""
     if not touched:
         return
     recorded = spark.read.parquet(os.path.join(target, "batches")).filter(F.col("bucket").isin(touched))
     newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("modification_time", "batch"))
     latest = recorded.groupBy("path").agg(newest.alias("r")).select("path", "r.*")
-    overwrite_buckets(
-        latest.filter(F.col("reason").isNull()).select(*headers.POINTING_COLUMNS),
-        os.path.join(target, "pointings"),
-        touched,
-    )
-    overwrite_buckets(
-        latest.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
-        os.path.join(target, "quarantine"),
-        touched,
-    )
+    # Pointings and quarantine form one table (reason null when accepted): one write.
+    overwrite_buckets(latest.select(*ENTRY_COLUMNS), os.path.join(target, "entries"), touched)
 
 
 def start(
@@ -82,11 +76,15 @@ def start(
     return writer.start()
 
 
+def _entries(spark: SparkSession, target: str) -> DataFrame:
+    return read_buckets(spark, os.path.join(target, "entries"), ENTRY_COLUMNS)
+
+
 def pointing_table(spark: SparkSession, target: str) -> DataFrame:
     """The pointing table as of the batches processed so far, one row per path."""
-    return read_buckets(spark, os.path.join(target, "pointings"), list(headers.POINTING_COLUMNS))
+    return _entries(spark, target).filter(F.col("reason").isNull()).select(*headers.POINTING_COLUMNS)
 
 
 def quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Files whose latest version could not give a pointing, with the reason."""
-    return read_buckets(spark, os.path.join(target, "quarantine"), QUARANTINE_COLUMNS)
+    return _entries(spark, target).filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
