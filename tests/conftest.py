@@ -18,6 +18,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def tables(data_root: str, folder: str) -> str:
+    """A table folder below the test data root; the test is skipped when it is absent."""
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables under {data_root}")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     from skyframe.session import get_session

@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
-from conftest import assert_same_rows
+from conftest import assert_same_rows, tables
 from pyspark.sql import functions as F
 
 from skyframe.operators.catalog import round_half_away
@@ -16,7 +16,7 @@ from skyframe.plans import archive, catalog
 
 
 def detections(data_root, folder):
-    return duckdb.sql(f"SELECT * FROM '{os.path.join(data_root, folder)}/detections.parquet'").fetchall()
+    return duckdb.sql(f"SELECT * FROM '{tables(data_root, folder)}/detections.parquet'").fetchall()
 
 
 def exact_round(value, decimals):
@@ -41,7 +41,7 @@ def test_rounded_position_counts(spark, data_root, folder):
     rows = detections(data_root, folder)
     counts = Counter((exact_round(r[9], 4), exact_round(r[10], 4)) for r in rows)
     expected = [(a, d, n) for (a, d), n in counts.items()]
-    got = catalog.rounded_position_counts(spark, os.path.join(data_root, folder)).collect()
+    got = catalog.rounded_position_counts(spark, tables(data_root, folder)).collect()
     assert_same_rows(got, expected)
 
 
@@ -75,10 +75,10 @@ def test_quantiles_within_rank_error(spark, data_root):
 def test_distinct_positions_within_five_percent(spark, data_root, folder):
     rows = detections(data_root, folder)
     exact = len({(r[9], r[10]) for r in rows if r[9] is not None and r[10] is not None})
-    got = catalog.approx_distinct_positions(spark, os.path.join(data_root, folder)).collect()[0]
+    got = catalog.approx_distinct_positions(spark, tables(data_root, folder)).collect()[0]
     assert got.rows == len(rows)
     assert abs(got.positions - exact) <= 0.05 * exact
-    again = catalog.approx_distinct_positions(spark, os.path.join(data_root, folder)).collect()[0]
+    again = catalog.approx_distinct_positions(spark, tables(data_root, folder)).collect()[0]
     assert again.positions == got.positions
 
 
@@ -112,7 +112,7 @@ def test_source_repeatability_against_python(spark, data_root):
 
 
 def test_exposure_depth_against_python(spark, data_root):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = tables(data_root, "odd")
     pointings = {r.path: (r.filter, r.runid) for r in archive.build_pointings(spark, tables_dir).collect()}
     per_path = {}
     for r in detections(data_root, "odd"):

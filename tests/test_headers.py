@@ -7,7 +7,7 @@ import re
 
 import duckdb
 import pytest
-from conftest import assert_same_rows
+from conftest import assert_same_rows, tables
 
 from skyframe.plans import archive
 
@@ -62,7 +62,7 @@ def expected_pointings(tables_dir: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_pointings_and_rejects(spark, data_root, folder):
-    tables_dir = os.path.join(data_root, folder)
+    tables_dir = tables(data_root, folder)
     rows, rejects = expected_pointings(tables_dir)
     assert_same_rows(archive.build_pointings(spark, tables_dir).collect(), rows)
     assert_same_rows(archive.invalid_headers(spark, tables_dir).collect(), rejects)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
-from conftest import assert_same_rows
+from conftest import assert_same_rows, tables
 
 from skyframe.plans import archive, catalog, runs
 
@@ -23,7 +23,7 @@ def test_ingest_lists_paths_without_success(spark, data_root, tmp_path):
 
 
 def test_materialized_catalog_reports_unmatched_detections(spark, data_root, tmp_path):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = tables(data_root, "odd")
     target = str(tmp_path / "catalog")
     table = catalog.materialize_catalog(spark, tables_dir, target=target)
     pointed = {r.path for r in archive.build_pointings(spark, tables_dir).collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
-from conftest import assert_same_rows
+from conftest import assert_same_rows, tables
 
 from skyframe.plans import archive, frames, runs
 from skyframe.streaming import catalog, detector_runs, pointings
@@ -48,7 +48,7 @@ def test_pointing_stream_with_restarts(spark, data_root, tmp_path):
 
 
 def test_run_log_stream_with_late_rows_and_restarts(spark, data_root, tmp_path):
-    tables_dir = os.path.join(data_root, "odd")
+    tables_dir = tables(data_root, "odd")
     source = str(tmp_path / "log")
     target = str(tmp_path / "catalog")
     checkpoint = str(tmp_path / "checkpoint")
