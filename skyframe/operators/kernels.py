@@ -11,8 +11,23 @@ from __future__ import annotations
 
 import numpy as np
 
-# The detection kernel: (1, 2, 1) times its transpose, divided by 16.
-DETECTION_KERNEL = np.array([[1.0, 2.0, 1.0], [2.0, 4.0, 2.0], [1.0, 2.0, 1.0]]) / 16.0
+def _kept_slice(v: np.ndarray, lo: int, hi: int, median: float, limit: float) -> tuple[int, int]:
+    """Bounds of the values of sorted ``v[lo:hi]`` with ``|value - median| <= limit``.
+
+    A binary search finds the bounds and the exact test then settles the
+    values at their edges, so the kept set is exactly the one the test keeps.
+    """
+    new_lo = int(np.searchsorted(v[lo:hi], median - limit, "left")) + lo
+    while new_lo > lo and abs(v[new_lo - 1] - median) <= limit:
+        new_lo -= 1
+    while new_lo < hi and not abs(v[new_lo] - median) <= limit:
+        new_lo += 1
+    new_hi = int(np.searchsorted(v[lo:hi], median + limit, "right")) + lo
+    while new_hi < hi and abs(v[new_hi] - median) <= limit:
+        new_hi += 1
+    while new_hi > new_lo and not abs(v[new_hi - 1] - median) <= limit:
+        new_hi -= 1
+    return new_lo, new_hi
 
 
 def clipped_background(values: np.ndarray) -> tuple[float, float]:
@@ -21,22 +36,29 @@ def clipped_background(values: np.ndarray) -> tuple[float, float]:
     Values within 3 population standard deviations of the current median are
     kept until the set stops changing.  When the deviation fell by less than
     20% the level is the mean, otherwise ``2.5 * median - 1.5 * mean``.
+    The values are sorted once: every kept set is then a contiguous slice,
+    so medians are read by position and each step only moves two bounds.
     """
-    current = np.asarray(values, dtype=np.float64)
-    first_sigma = current.std()
+    v = np.sort(np.asarray(values, dtype=np.float64))
+    lo, hi = 0, v.size
+    first_sigma = v.std()
     while True:
-        median = np.median(current)
+        current = v[lo:hi]
+        n = hi - lo
+        median = (current[(n - 1) // 2] + current[n // 2]) / 2
         sigma = current.std()
-        keep = np.abs(current - median) <= 3.0 * sigma
-        if keep.all():
+        new_lo, new_hi = _kept_slice(v, lo, hi, median, 3.0 * sigma)
+        if (new_lo, new_hi) == (lo, hi):
             break
-        current = current[keep]
+        lo, hi = new_lo, new_hi
+    current = v[lo:hi]
+    n = hi - lo
     sigma = current.std()
     mean = current.mean()
     if sigma > 0.8 * first_sigma:
         level = mean
     else:
-        level = 2.5 * np.median(current) - 1.5 * mean
+        level = 2.5 * (current[(n - 1) // 2] + current[n // 2]) / 2 - 1.5 * mean
     return float(level), float(sigma)
 
 
@@ -92,14 +114,20 @@ def background_map(image: np.ndarray, mesh: int = 64, smooth: int = 3) -> tuple[
 
 
 def filter_image(image: np.ndarray) -> np.ndarray:
-    """Convolve with the detection kernel; masked pixels and the outside count as zero."""
+    """Convolve with the detection kernel; masked pixels and the outside count as zero.
+
+    The kernel is (1, 2, 1) times its transpose, divided by 16.  It is
+    separable, so it runs as (1, 2, 1) along rows, then along columns, then a
+    division by 16.
+    """
     data = np.nan_to_num(image, nan=0.0)
-    height, width = data.shape
-    padded = np.pad(data, 1)
-    out = np.zeros_like(data)
-    for dy in range(3):
-        for dx in range(3):
-            out += DETECTION_KERNEL[dy, dx] * padded[dy : dy + height, dx : dx + width]
+    rows = 2.0 * data
+    rows[:, 1:] += data[:, :-1]
+    rows[:, :-1] += data[:, 1:]
+    out = 2.0 * rows
+    out[1:, :] += rows[:-1, :]
+    out[:-1, :] += rows[1:, :]
+    out /= 16.0
     return out
 
 
