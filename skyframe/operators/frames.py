@@ -177,12 +177,25 @@ def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None
     return source.mapInArrow(run, ddl)
 
 
+class _Repeated:
+    """One value repeated ``n`` times, built as an Arrow array without a Python list."""
+
+    __slots__ = ("value", "n")
+
+    def __init__(self, value, n):
+        self.value, self.n = value, n
+
+
 def _as_arrow(values, arrow_type) -> pa.Array:
-    return values if isinstance(values, pa.Array) else pa.array(values, type=arrow_type)
+    if isinstance(values, pa.Array):
+        return values
+    if isinstance(values, _Repeated):
+        return pa.repeat(pa.scalar(values.value, type=arrow_type), values.n)
+    return pa.array(values, type=arrow_type)
 
 
 def _repeat(value, n):
-    return [value] * n
+    return _Repeated(value, n)
 
 
 # --- operators --------------------------------------------------------------
