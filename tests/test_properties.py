@@ -47,3 +47,42 @@ def test_detection_does_not_depend_on_partitioning(spark, data_root):
     one = threshold_pixels(files.coalesce(1)).select("path", "ext_number", "x", "y", "filtered")
     many = threshold_pixels(files.repartition(5, "path")).select("path", "ext_number", "x", "y", "filtered")
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def masked_clip(values):
+    """Clipping by boolean masks, the direct reading of the definition."""
+    current = np.asarray(values, dtype=np.float64)
+    first = current.std()
+    while True:
+        median = np.median(current)
+        sigma = current.std()
+        keep = np.abs(current - median) <= 3.0 * sigma
+        if keep.all():
+            break
+        current = current[keep]
+    sigma = current.std()
+    mean = current.mean()
+    level = mean if sigma > 0.8 * first else 2.5 * np.median(current) - 1.5 * mean
+    return level, sigma
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.integers(-50, 50), min_size=1, max_size=300),
+    st.lists(st.integers(200, 5000), max_size=10),
+)
+def test_sorted_clipping_equals_masked_clipping(sky, outliers):
+    values = np.array(sky + outliers, dtype=np.float64)
+    level, sigma = kernels.clipped_background(values)
+    expected_level, expected_sigma = masked_clip(values)
+    assert np.isclose(level, expected_level, rtol=1e-12, atol=1e-9)
+    assert np.isclose(sigma, expected_sigma, rtol=1e-12, atol=1e-9)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.floats(-1e4, 1e4, allow_nan=False, allow_infinity=False), min_size=1, max_size=300))
+def test_sorted_clipping_equals_masked_clipping_on_floats(values):
+    level, sigma = kernels.clipped_background(np.array(values))
+    expected_level, expected_sigma = masked_clip(np.array(values))
+    assert np.isclose(level, expected_level, rtol=1e-9, atol=1e-9)
+    assert np.isclose(sigma, expected_sigma, rtol=1e-9, atol=1e-9)
