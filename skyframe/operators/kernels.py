@@ -335,15 +335,18 @@ def deblend(
 ):
     """Deblend every object of a frame; returns the new label of each pixel.
 
-    Every branch above a level holds a local maximum of the object, so
-    objects with a single maximum cannot split and are left as they are.
+    Every branch above a level holds a local maximum of the object, and two
+    branches need at least ``2 * min_area`` pixels, so objects with a single
+    maximum or fewer pixels cannot split and are left as they are.
     """
     out = labels.copy()
     if x.size == 0:
         return out
     peaks = local_maxima(x, y, filtered, labels)
     peak_labels, peak_counts = np.unique(labels[peaks], return_counts=True)
-    candidates = set(peak_labels[peak_counts >= 2].tolist())
+    # Two branches of at least min_area pixels need twice that many pixels.
+    sizes = dict(zip(*np.unique(labels, return_counts=True)))
+    candidates = {int(lab) for lab, n in zip(peak_labels, peak_counts) if n >= 2 and sizes[lab] >= 2 * min_area}
     if not candidates:
         return out
     order = np.argsort(labels, kind="stable")
