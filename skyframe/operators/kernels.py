@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
+
 def _kept_slice(v: np.ndarray, lo: int, hi: int, median: float, limit: float) -> tuple[int, int]:
     """Bounds of the values of sorted ``v[lo:hi]`` with ``|value - median| <= limit``.
 
