@@ -17,6 +17,7 @@ from skyframe.session import cut_lineage, work_dir
 from skyframe.sources.store import write_and_read, write_with_quarantine
 from skyframe.sources.tables import MEASUREMENTS, read_table
 
+
 def _files(spark: SparkSession, tables_dir: str, root: str = archive.DEFAULT_ROOT) -> DataFrame:
     return archive.candidate_files(read_table(spark, tables_dir, "fits_files"), root)
 
