@@ -12,8 +12,9 @@ from skyframe.functions.columns import sample_hash
 # Where raw exposures live: one directory per band below this root.
 DEFAULT_ROOT = "/archive/raw"
 
-# Largest sample kept on the broadcast side of a join; beyond it a shuffle join runs.
-BROADCAST_SAMPLE_ROWS = 1_000_000
+# Largest sample kept on the broadcast side of a join (about 100 bytes a path,
+# so a few megabytes); beyond it a shuffle join runs.
+BROADCAST_SAMPLE_ROWS = 100_000
 
 
 def image_path_pattern(root: str = DEFAULT_ROOT) -> str:
