@@ -315,3 +315,77 @@ def exposure_depth(catalog: DataFrame, pointings: DataFrame, snr: float = 10.0)
     )
     joined = per_path.join(pointings.select("path", "filter", "runid"), "path", "inner")
     return joined.select("path", "filter", "runid", "detections", "measured", "depth_mag")
+
+
+def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFrame:
+    """Group repeated detections of the same sky source, without pairing detections.
+
+    Copies of a detection count once.  Placed detections are binned into square
+    cells of ``radius_arcsec`` (right ascension scaled by cos(dec)); each cell
+    elects a leader, its brightest detection (smallest magnitude, ties by
+    path, extension and number).  Each detection then meets the leaders of
+    its 3 by 3 block of cells - at most nine, however crowded the field - and
+    joins the brightest one within the radius, or leads its own source when
+    none is that close.  Per source: the leader's identity and position, the
+    detections and exposures (images) in it, the mean magnitude and its
+    population scatter over detections with a magnitude (not 99).
+    """
+    radius = float(radius_arcsec) / 3600.0
+    size = F.lit(radius)
+    placed = dedup_catalog(catalog).filter(F.col("alpha_sky").isNotNull() & F.col("delta_sky").isNotNull())
+    det = placed.select(
+        "path",
+        "ext_number",
+        "number",
+        F.col("alpha_sky").alias("ra"),
+        F.col("delta_sky").alias("dec"),
+        "mag_iso",
+        F.floor(F.col("alpha_sky") * F.cos(F.radians("delta_sky")) / size).cast("bigint").alias("cx"),
+        F.floor(F.col("delta_sky") / size).cast("bigint").alias("cy"),
+    )
+    rank = F.struct("mag_iso", "path", "ext_number", "number")
+    leader = F.struct(
+        F.col("path").alias("l_path"),
+        F.col("ext_number").alias("l_ext"),
+        F.col("number").alias("l_number"),
+        F.col("ra").alias("l_ra"),
+        F.col("dec").alias("l_dec"),
+        F.col("mag_iso").alias("l_mag"),
+    )
+    leaders = det.groupBy("cx", "cy").agg(F.min_by(leader, rank).alias("l")).select("cx", "cy", "l.*")
+    steps = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in steps])
+    reach = leaders.select("*", F.explode(offsets).alias("o")).select(
+        (F.col("cx") + F.col("o.dx")).alias("cx"),
+        (F.col("cy") + F.col("o.dy")).alias("cy"),
+        "l_path",
+        "l_ext",
+        "l_number",
+        "l_ra",
+        "l_dec",
+        "l_mag",
+    )
+    separation = F.hypot((F.col("ra") - F.col("l_ra")) * F.cos(F.radians("dec")), F.col("dec") - F.col("l_dec"))
+    near = det.join(reach, ["cx", "cy"]).filter(separation <= size)
+    best = near.groupBy("path", "ext_number", "number").agg(
+        F.min_by(
+            F.struct("l_path", "l_ext", "l_number", "l_ra", "l_dec"),
+            F.struct("l_mag", "l_path", "l_ext", "l_number"),
+        ).alias("s")
+    )
+    assigned = det.join(best, ["path", "ext_number", "number"], "left").select(
+        "path",
+        "mag_iso",
+        F.coalesce(F.col("s.l_path"), F.col("path")).alias("source_path"),
+        F.coalesce(F.col("s.l_ext"), F.col("ext_number")).alias("source_ext_number"),
+        F.coalesce(F.col("s.l_number"), F.col("number")).alias("source_number"),
+        F.coalesce(F.col("s.l_ra"), F.col("ra")).alias("ra"),
+        F.coalesce(F.col("s.l_dec"), F.col("dec")).alias("dec"),
+    )
+    mag = F.when(F.col("mag_iso") != 99, F.col("mag_iso"))
+    return assigned.groupBy("source_path", "source_ext_number", "source_number", "ra", "dec").agg(
+        F.count(F.lit(1)).alias("detections"),
+        F.count_distinct("path").alias("exposures"),
+        F.avg(mag).alias("mean_mag"),
+        F.stddev_pop(mag).alias("mag_scatter"),
+    )

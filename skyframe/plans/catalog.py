@@ -165,6 +165,11 @@ def exposure_depth(spark: SparkSession, tables_dir: str, snr: float = 10.0) -> D
     return catalog.exposure_depth(_detections(spark, tables_dir), _pointings(spark, tables_dir), snr)
 
 
+def source_association(spark: SparkSession, tables_dir: str, radius_arcsec: float = 1.0) -> DataFrame:
+    """Repeated detections of the same sky source grouped, with exposures and magnitude scatter."""
+    return catalog.source_association(_detections(spark, tables_dir), radius_arcsec)
+
+
 # --- DuckDB SQL stating what the catalog jobs return, over the same tables -----
 
 _DETECTION_HASH = (

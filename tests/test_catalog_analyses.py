@@ -126,3 +126,58 @@ def test_exposure_depth_against_python(spark, data_root):
             entry[2] = mag if entry[2] is None else max(entry[2], mag)
     expected = [(p, *pointings[p], n, m, d) for p, (n, m, d) in per_path.items()]
     assert_same_rows(catalog.exposure_depth(spark, tables_dir).collect(), expected)
+
+
+def association_by_definition(rows, radius_arcsec=1.0):
+    """Cell leaders and nearest-brightest assignment, written out in plain Python."""
+    import math
+
+    r = radius_arcsec / 3600.0
+    seen = {}
+    for row in rows:
+        path, number, ext, mag, ra, dec = row[0], row[1], row[2], row[4], row[9], row[10]
+        if ra is not None and dec is not None:
+            seen[(path, ext, number)] = (ra, dec, mag)
+    cells = {}
+    for key, (ra, dec, mag) in seen.items():
+        cell = (math.floor(ra * math.cos(math.radians(dec)) / r), math.floor(dec / r))
+        cells.setdefault(cell, []).append(((mag, *key), key))
+    leaders = {cell: min(members)[1] for cell, members in cells.items()}
+    groups = {}
+    for key, (ra, dec, mag) in seen.items():
+        cx, cy = math.floor(ra * math.cos(math.radians(dec)) / r), math.floor(dec / r)
+        near = []
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                lead = leaders.get((cx + dx, cy + dy))
+                if lead is None:
+                    continue
+                lra, ldec, lmag = seen[lead]
+                if math.hypot((ra - lra) * math.cos(math.radians(dec)), dec - ldec) <= r:
+                    near.append(((lmag, *lead), lead))
+        source = min(near)[1] if near else key
+        groups.setdefault(source, []).append((key[0], mag))
+    out = []
+    for source, members in groups.items():
+        mags = [m for _, m in members if m != 99]
+        mean = sum(mags) / len(mags) if mags else None
+        scatter = math.sqrt(sum((m - mean) ** 2 for m in mags) / len(mags)) if mags else None
+        ra, dec, _ = seen[source]
+        out.append((source[0], source[1], source[2], ra, dec, len(members), len({p for p, _ in members}), mean, scatter))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
+def test_source_association_against_python(spark, data_root, folder):
+    expected = association_by_definition(detections(data_root, folder))
+    got = catalog.source_association(spark, tables(data_root, folder)).collect()
+    assert len(got) == len(expected)
+    by_key = {(e[0], e[1], e[2]): e for e in expected}
+    for row in got:
+        e = by_key[(row.source_path, row.source_ext_number, row.source_number)]
+        assert (row.detections, row.exposures) == (e[5], e[6])
+        assert row.ra == e[3] and row.dec == e[4]
+        if e[7] is None:
+            assert row.mean_mag is None
+        else:
+            assert row.mean_mag == pytest.approx(e[7]) and row.mag_scatter == pytest.approx(e[8], abs=1e-9)
