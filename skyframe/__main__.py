@@ -32,6 +32,7 @@ def jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or print its result."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="python -m skyframe", description="Run one skyframe job.")
     parser.add_argument("job", nargs="?", help="job name")

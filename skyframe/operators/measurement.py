@@ -122,18 +122,22 @@ def corrected_flux_expr(area="area", flux="flux_iso", threshold="threshold"):
 
 
 def flux_error(objects: DataFrame) -> DataFrame:
+    """RMS error of each object's isophotal flux."""
     return objects.select(*OBJECT_KEY, flux_error_expr().alias("fluxerr_iso"))
 
 
 def isophotal_magnitude(objects: DataFrame, zeropoint: float = 0.0) -> DataFrame:
+    """Isophotal magnitude of each object (99 without positive flux)."""
     return objects.select(*OBJECT_KEY, magnitude_expr("flux_iso", zeropoint).alias("mag_iso"))
 
 
 def magnitude_error(objects: DataFrame) -> DataFrame:
+    """RMS error of each object's isophotal magnitude (99 without positive flux)."""
     return objects.select(*OBJECT_KEY, magnitude_error_expr(flux_error_expr(), "flux_iso").alias("magerr_iso"))
 
 
 def corrected_photometry(objects: DataFrame, zeropoint: float = 0.0) -> DataFrame:
+    """Flux and magnitude of each object corrected for light outside the isophote."""
     corrected = corrected_flux_expr()
     return objects.select(
         *OBJECT_KEY,
@@ -149,11 +153,13 @@ def number_sources(objects: DataFrame) -> DataFrame:
 
 
 def peak_world(objects: DataFrame) -> DataFrame:
+    """Right ascension and declination of each object's peak pixel (TAN frames only)."""
     ra, dec = pixel_to_sky(F.col("peak.x").cast("double"), F.col("peak.y").cast("double"), "wcs")
     return objects.select(*OBJECT_KEY, ra.alias("xpeak_world"), dec.alias("ypeak_world"))
 
 
 def barycentre_sky(objects: DataFrame) -> DataFrame:
+    """Right ascension and declination of each object's barycentre (TAN frames only)."""
     ra, dec = pixel_to_sky("bary_x", "bary_y", "wcs")
     return objects.select(*OBJECT_KEY, ra.alias("alpha_sky"), dec.alias("delta_sky"))
 

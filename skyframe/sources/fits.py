@@ -93,6 +93,7 @@ def to_number(text: str | None) -> float | None:
 
 
 def to_int(text: str | None) -> int | None:
+    """A header value as an integer, or ``None`` when it is not a whole number."""
     number = to_number(text)
     if number is None or number != int(number):
         return None

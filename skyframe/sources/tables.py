@@ -38,6 +38,7 @@ POINTING_KEYS = ("RA_DEG", "DEC_DEG", "FILTER", "RUNID")
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

@@ -18,6 +18,7 @@ MARKER = "_marker"
 
 
 def bucket_of(path_col="path", buckets: int = BUCKETS):
+    """The bucket number of a path: its 64-bit hash modulo ``buckets``."""
     col = F.col(path_col) if isinstance(path_col, str) else path_col
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
