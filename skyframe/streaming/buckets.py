@@ -23,9 +23,9 @@ def bucket_of(path_col="path", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def touched_buckets(df: DataFrame, buckets: int = BUCKETS) -> list[int]:
-    """Bucket numbers present in ``df``; at most ``buckets`` values reach the driver."""
-    return sorted(r[0] for r in df.select(bucket_of("path", buckets).alias("b")).distinct().collect())
+def written_buckets(spark, folder: str) -> list[int]:
+    """Bucket partitions of a table just written; at most ``BUCKETS`` numbers reach the driver."""
+    return sorted(r.bucket for r in spark.read.parquet(folder).select("bucket").distinct().collect())
 
 
 def overwrite_buckets(rows: DataFrame, path: str, touched: list[int], buckets: int = BUCKETS) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skyframe.operators import archive, headers
 from skyframe.plans.frames import CATALOG_OUTPUT, detect_catalog
-from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets
+from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, written_buckets
 
 
 def record_batch(
@@ -39,7 +39,7 @@ def record_batch(
     table = detect_catalog(files, pointings, deblend=True, clean=True, mesh=mesh)
     rows = table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
     rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(target, "rows", f"batch={batch_id}"))
-    return sorted(r.bucket for r in spark.read.parquet(version_dir).select("bucket").distinct().collect())
+    return written_buckets(spark, version_dir)
 
 
 def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:

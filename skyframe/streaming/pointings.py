@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import archive, headers
-from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets
+from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, written_buckets
 
 QUARANTINE_COLUMNS = ["path", "reason"]
 ENTRY_COLUMNS = [*headers.POINTING_COLUMNS, "reason"]
@@ -35,7 +35,7 @@ def record_batch(batch: DataFrame, batch_id: int, target: str, root: str = archi
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
     folder = os.path.join(target, "batches", f"batch={batch_id}")
     rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
-    return sorted(r.bucket for r in spark.read.parquet(folder).select("bucket").distinct().collect())
+    return written_buckets(spark, folder)
 
 
 def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
