@@ -23,9 +23,18 @@ def bucket_of(path_col="path", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def written_buckets(spark, folder: str) -> list[int]:
-    """Bucket partitions of a table just written; at most ``BUCKETS`` numbers reach the driver."""
-    return sorted(r.bucket for r in spark.read.parquet(folder).select("bucket").distinct().collect())
+def written_buckets(spark, folder: str, ddl: str) -> list[int]:
+    """Bucket partitions of a batch folder just written; at most ``BUCKETS`` numbers reach the driver.
+
+    ``ddl`` is the folder's schema (with ``bucket``), so a batch that wrote no
+    rows reads as empty instead of failing schema inference.
+    """
+    return sorted(r.bucket for r in read_recorded(spark, folder, ddl).select("bucket").distinct().collect())
+
+
+def read_recorded(spark, folder: str, ddl: str) -> DataFrame:
+    """A recorded table read with its schema; folders without data files read as empty."""
+    return spark.read.schema(ddl).parquet(folder)
 
 
 def overwrite_buckets(rows: DataFrame, path: str, touched: list[int], buckets: int = BUCKETS) -> None:

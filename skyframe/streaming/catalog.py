@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from skyframe.operators import archive, headers
 from skyframe.plans.frames import CATALOG_OUTPUT, detect_catalog
-from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, written_buckets
+from skyframe.sources.tables import MEASUREMENTS
+from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, read_recorded, written_buckets
+
+
+# Schemas of one batch's file versions and catalog rows (and below their batch folders).
+VERSIONS_DDL = "path string, modification_time timestamp, batch_id bigint, bucket int"
+ROWS_DDL = (
+    "path string, ra_deg double, dec_deg double, filter string, runid string, number bigint, ext_number bigint, "
+    + ", ".join(f"{m} double" for m in MEASUREMENTS if m not in ("number", "ext_number"))
+    + ", batch_id bigint, bucket int"
+)
 
 
 def record_batch(
@@ -39,7 +49,7 @@ def record_batch(
     table = detect_catalog(files, pointings, deblend=True, clean=True, mesh=mesh)
     rows = table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
     rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(target, "rows", f"batch={batch_id}"))
-    return written_buckets(spark, version_dir)
+    return written_buckets(spark, version_dir, VERSIONS_DDL)
 
 
 def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
@@ -47,11 +57,12 @@ def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
     if not touched:
         return
     in_touched = F.col("bucket").isin(touched)
-    versions = spark.read.parquet(os.path.join(target, "versions")).filter(in_touched)
+    versions = read_recorded(spark, os.path.join(target, "versions"), VERSIONS_DDL + ", batch int").filter(in_touched)
     newest = versions.groupBy("path").agg(
         F.max_by("batch_id", F.struct("modification_time", "batch_id")).alias("batch_id")
     )
-    rows = spark.read.parquet(os.path.join(target, "rows")).filter(in_touched).drop("batch", "bucket")
+    rows = read_recorded(spark, os.path.join(target, "rows"), ROWS_DDL + ", batch int")
+    rows = rows.filter(in_touched).drop("batch", "bucket")
     current = rows.join(newest, ["path", "batch_id"], "left_semi").select(*CATALOG_OUTPUT)
     overwrite_buckets(current, os.path.join(target, "catalog"), touched)
 

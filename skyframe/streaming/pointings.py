@@ -19,11 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import archive, headers
-from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, written_buckets
+from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, read_recorded, written_buckets
 
 QUARANTINE_COLUMNS = ["path", "reason"]
 ENTRY_COLUMNS = [*headers.POINTING_COLUMNS, "reason"]
 RECORD_COLUMNS = ("ra_deg", "dec_deg", "filter", "runid", "reason")
+# Schema of one batch's records, and of all batches below their batch folders.
+BATCH_DDL = (
+    "path string, ra_deg double, dec_deg double, filter string, runid string, reason string, "
+    "modification_time timestamp, batch_id bigint, bucket int"
+)
+RECORD_DDL = BATCH_DDL + ", batch int"
 
 
 def record_batch(batch: DataFrame, batch_id: int, target: str, root: str = archive.DEFAULT_ROOT) -> list[int]:
@@ -35,14 +41,15 @@ def record_batch(batch: DataFrame, batch_id: int, target: str, root: str = archi
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
     folder = os.path.join(target, "batches", f"batch={batch_id}")
     rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
-    return written_buckets(spark, folder)
+    return written_buckets(spark, folder, BATCH_DDL)
 
 
 def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
     """Recompute the entries (pointings and rejected files) of the ``touched`` path buckets."""
     if not touched:
         return
-    recorded = spark.read.parquet(os.path.join(target, "batches")).filter(F.col("bucket").isin(touched))
+    recorded = read_recorded(spark, os.path.join(target, "batches"), RECORD_DDL)
+    recorded = recorded.filter(F.col("bucket").isin(touched))
     newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("modification_time", "batch"))
     latest = recorded.groupBy("path").agg(newest.alias("r")).select("path", "r.*")
     # Pointings and quarantine form one table (reason null when accepted): one write.

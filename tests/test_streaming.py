@@ -110,3 +110,43 @@ def test_catalog_stream_equals_batch_catalog(spark, data_root, tmp_path):
         catalog.start(spark, source, target, checkpoint, file_glob="delivery_*.parquet").awaitTermination()
     expected = frames.build_catalog(spark, tables_dir).collect()
     assert_same_rows(catalog.catalog(spark, target).collect(), expected)
+
+
+def deliver_where(tables_dir: str, table: str, first: str, out_dir: str):
+    """Two deliveries: the rows matching ``first`` (an SQL condition), then all others."""
+    os.makedirs(out_dir, exist_ok=True)
+    con = duckdb.connect()
+    source = f"read_parquet('{tables_dir}/{table}.parquet')"
+    staged = []
+    for part, condition in ((1, first), (2, f"NOT ({first})")):
+        path = os.path.join(out_dir, f"staged_{part}.parquet.tmp")
+        con.execute(f"COPY (SELECT * FROM {source} WHERE {condition}) TO '{path}' (FORMAT parquet)")
+        staged.append(path)
+    return staged
+
+
+def test_streams_survive_deliveries_without_usable_rows(spark, data_root, tmp_path):
+    tables_dir = tables(data_root, "sf0.1")
+    listing = str(tmp_path / "listing")
+    for path in deliver_where(tables_dir, "fits_files", "path NOT LIKE '%.fits'", listing):
+        publish(path)
+        pointings.start(spark, listing, str(tmp_path / "p"), str(tmp_path / "pc"), "delivery_*.parquet").awaitTermination()
+    assert_same_rows(pointings.pointing_table(spark, str(tmp_path / "p")).collect(),
+                     archive.build_pointings(spark, tables_dir).collect())
+    log = str(tmp_path / "log")
+    for path in deliver_where(tables_dir, "detector_runs", "exit_code IS DISTINCT FROM 0", log):
+        publish(path)
+        detector_runs.start(spark, log, str(tmp_path / "r"), str(tmp_path / "rc"), "delivery_*.parquet").awaitTermination()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW detector_runs AS SELECT * FROM read_parquet('{tables_dir}/detector_runs.parquet')")
+    assert_same_rows(detector_runs.catalog(spark, str(tmp_path / "r")).collect(),
+                     con.execute(runs.INGESTED_CATALOG_SQL).fetchall())
+
+
+def test_catalog_stream_survives_a_delivery_without_images(spark, data_root, tmp_path):
+    tables_dir = tables(data_root, "sf0.1")
+    listing = str(tmp_path / "listing")
+    for path in deliver_where(tables_dir, "fits_files", "path NOT LIKE '%.fits'", listing):
+        publish(path)
+        catalog.start(spark, listing, str(tmp_path / "c"), str(tmp_path / "cc"), "delivery_*.parquet").awaitTermination()
+    assert_same_rows(catalog.catalog(spark, str(tmp_path / "c")).collect(), frames.build_catalog(spark, tables_dir).collect())
