@@ -65,6 +65,26 @@ def estimate_background(spark: SparkSession, tables_dir: str, mesh: int = 64) ->
     return frames.estimate_background(_files(spark, tables_dir), mesh)
 
 
+def frame_background_summary(spark: SparkSession, tables_dir: str, mesh: int = 64) -> DataFrame:
+    """Per frame, the spread of its mesh background: a quick check for gradients and bad frames.
+
+    From the clipped cells of ``estimate_background``: the number of cells,
+    the smallest, median and largest sky level, their spread (largest less
+    smallest, large for frames with gradients or scattered light) and the
+    median noise.  Cells are aggregated per frame, a group bounded by the
+    frame's size.
+    """
+    cells = frames.estimate_background(_files(spark, tables_dir), mesh)
+    summary = cells.groupBy("path", "ext_number").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.min("level").alias("level_min"),
+        F.median("level").alias("level_median"),
+        F.max("level").alias("level_max"),
+        F.median("rms").alias("rms_median"),
+    )
+    return summary.withColumn("level_spread", F.col("level_max") - F.col("level_min"))
+
+
 def subtract_background(spark: SparkSession, tables_dir: str, mesh: int = 64, smooth: int = 3) -> DataFrame:
     """Residual images after subtracting each frame's smoothed background map."""
     return frames.subtract_background(_files(spark, tables_dir), mesh, smooth)
