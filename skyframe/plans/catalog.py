@@ -114,7 +114,7 @@ def materialize_catalog(spark: SparkSession, tables_dir: str, target: str | None
         detections.groupBy("path").agg(F.count(F.lit(1)).alias("rows")).join(pointings, "path", "left_anti")
     ).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("paths"))
     report = unmatched.withColumn("table", F.lit(target))
-    report.coalesce(1).write.mode("overwrite").json(target.rstrip("/") + "_report")
+    report.coalesce(1).write.mode("errorifexists").json(target.rstrip("/") + "_report")
     return table
 
 

@@ -1,4 +1,8 @@
-"""Writing job outputs: accepted rows and their quarantine in one pass."""
+"""Writing job outputs: accepted rows and their quarantine in one pass.
+
+Outputs go to folders that must not exist yet (jobs pass a fresh folder of
+their own); an existing folder makes the write fail rather than be replaced.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ def write_with_quarantine(df: DataFrame, path: str, reason: str = "reason") -> t
     out = df.withColumn(
         "outcome", F.when(F.col(reason).isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     )
-    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     table = df.sparkSession.read.schema(out.schema).parquet(path)
     accepted = table.filter(F.col("outcome") == "accepted").drop("outcome")
     quarantined = table.filter(F.col("outcome") == "quarantined").drop("outcome")
@@ -24,8 +28,8 @@ def write_with_quarantine(df: DataFrame, path: str, reason: str = "reason") -> t
 
 
 def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table in ``df``'s column order."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to a new folder and return the written table in ``df``'s column order."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
