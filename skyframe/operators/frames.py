@@ -14,6 +14,8 @@ operators compose, while the jobs use the file form to decode each frame once.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +25,7 @@ from pyspark.sql.types import StructType
 from skyframe.functions.wcs import WCS_FIELDS, WCS_STRUCT
 from skyframe.operators import kernels
 from skyframe.session import bound_arrow_batches, ship_package
-from skyframe.sources.fits import decode_image, frame_wcs, to_number, walk_hdus
+from skyframe.sources.fits import decode_image, frame_wcs, header_values, read_header, to_number, walk_hdus
 
 KEY_DDL = "path string, ext_number int"
 
@@ -41,10 +43,28 @@ SCHEMAS = {
     "objects": KEY_DDL
     + ", label bigint, x int, y int, residual double, filtered double, rms double, threshold double, "
     + "gain double, is_peak boolean, tan boolean, "
-    + ", ".join(f"{name} double" for name in WCS_FIELDS[2:]),
+    + ", ".join(f"{name} double" for name in WCS_FIELDS[2:])
+    + ", header_json string",
 }
 
 
+def _ddl_names(ddl: str) -> list[str]:
+    """Top-level column names of a DDL schema string."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
+
+
+SCHEMA_OBJECT_COLUMNS = _ddl_names(SCHEMAS["objects"])
+
+
 def _struct(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
@@ -90,13 +110,27 @@ class _Frame:
         self.gain, self.wcs, self.complete, self.image = gain, wcs, complete, image
 
 
-def _frames_of_files(batch, decode: bool):
-    """Yield ``_Frame`` objects, or ``(path, ext, reason)`` problems, from file rows."""
+class _Header:
+    """The primary header of one file: its keyword map (first card wins)."""
+
+    __slots__ = ("path", "values")
+
+    def __init__(self, path, values):
+        self.path, self.values = path, values
+
+
+def _frames_of_files(batch, decode: bool, with_header: bool = False):
+    """Yield ``_Frame`` objects, ``(path, ext, reason)`` problems and, when asked,
+    one ``_Header`` per file whose primary header has an ``END`` card."""
     paths = batch.column("path").to_pylist()
     contents = batch.column("content")
     for i, path in enumerate(paths):
         cell = contents[i]
         buf = memoryview(cell.as_buffer()) if cell.is_valid else memoryview(b"")
+        if with_header:
+            cards, data_start = read_header(buf, 0)
+            if data_start is not None:
+                yield _Header(path, header_values(cards))
         ext = 0
         for hdu in walk_hdus(buf):
             if isinstance(hdu, str):
@@ -148,8 +182,12 @@ def _frames_of_frames(batch, decode: bool):
         )
 
 
-def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None) -> DataFrame:
-    """Apply ``emit(frame) -> dict of columns`` to every frame of ``df`` in an Arrow stage."""
+def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None, header=None) -> DataFrame:
+    """Apply ``emit(frame) -> dict of columns`` to every frame of ``df`` in an Arrow stage.
+
+    ``problems(path, ext, reason)`` turns a cut or unreadable HDU into rows and
+    ``header(item)`` a file's primary header; either may be omitted.
+    """
     spark = df.sparkSession
     ship_package(spark)
     bound_arrow_batches(spark)
@@ -162,11 +200,13 @@ def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None
         source = df.select(*[c for c in frame_columns if c in df.columns])
 
     def run(batches):
-        iterate = _frames_of_files if from_files else _frames_of_frames
         for batch in batches:
-            for item in iterate(batch, decode):
+            items = _frames_of_files(batch, decode, header is not None) if from_files else _frames_of_frames(batch, decode)
+            for item in items:
                 if isinstance(item, tuple):
                     columns = problems(*item) if problems else None
+                elif isinstance(item, _Header):
+                    columns = header(item)
                 else:
                     columns = emit(item)
                 if columns is None:
@@ -325,6 +365,7 @@ def object_pixels(
     levels: int = 32,
     contrast: float = 0.005,
     mesh: int | None = None,
+    with_headers: bool = False,
 ) -> DataFrame:
     """Pixels of the detected objects of every frame, labelled, with the frame's noise, gain and WCS.
 
@@ -335,6 +376,10 @@ def object_pixels(
     object's peak pixel is
     flagged here and the WCS travels as plain numbers, so that measuring
     the objects needs only fixed-width (hash) aggregates.
+
+    With ``with_headers`` each file also gives one row with ``label`` -1 and
+    its primary header as JSON in ``header_json``, so that a catalog job gets
+    its pointings from the same single read of the files.
     """
 
     def emit(frame: _Frame):
@@ -364,6 +409,12 @@ def object_pixels(
         }
         for name in WCS_FIELDS[2:]:
             columns[name] = _repeat(wcs[name], n)
+        columns["header_json"] = _repeat(None, n)
+        return columns
+
+    def header(item: _Header):
+        columns = {name: [None] for name in SCHEMA_OBJECT_COLUMNS}
+        columns.update(path=[item.path], ext_number=[0], label=[-1], header_json=[json.dumps(item.values)])
         return columns
 
-    return _run_stage(df, emit, SCHEMAS["objects"])
+    return _run_stage(df, emit, SCHEMAS["objects"], header=header if with_headers else None)

@@ -32,7 +32,10 @@ def measure_objects(object_pixels: DataFrame) -> DataFrame:
     x = F.col("x").cast("double")
     y = F.col("y").cast("double")
     peak = F.col("is_peak")
-    agg = object_pixels.groupBy(*OBJECT_KEY).agg(
+    # Header rows (label -1) keep their header text as a grouping key, which a
+    # hash aggregate allows, so pixel and header rows share one aggregation.
+    keys = [*OBJECT_KEY, *(["header_json"] if "header_json" in object_pixels.columns else [])]
+    agg = object_pixels.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("area"),
         F.sum("residual").alias("flux_iso"),
         F.max(F.when(peak, F.col("x"))).alias("peak_x"),
@@ -61,7 +64,7 @@ def measure_objects(object_pixels: DataFrame) -> DataFrame:
         *[F.col(name) for name in WCS_FIELDS[2:]],
     )
     measured = agg.select(
-        *OBJECT_KEY,
+        *keys,
         "area",
         "flux_iso",
         F.struct(F.col("peak_x").alias("x"), F.col("peak_y").alias("y")).alias("peak"),

@@ -196,33 +196,38 @@ CATALOG_OUTPUT = (
 
 def detect_catalog(
     files: DataFrame,
-    pointings: DataFrame,
     deblend: bool,
     clean: bool,
     zeropoint: float = 0.0,
     mesh: int | None = None,
+    header_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """The 16-column catalog of ``files``: detection, measurement, then the files' header values.
 
-    ``mesh`` selects the local (mesh) background; without it each frame has
-    one clipped background level.
+    One Arrow stage reads each file once: it gives the object pixels and, per
+    file, the primary header.  The measured objects are checkpointed, and
+    the pointing table is derived from the recorded headers with the same
+    rules as ``build_pointings``, so the file bytes are not read a second
+    time.  ``mesh`` selects the local (mesh) background; without it each
+    frame has one clipped background level.  ``header_keys`` adds further
+    primary-header keywords as text columns after the pointing values.
     """
-    pixels = frames.object_pixels(files, deblend=deblend, mesh=mesh)
-    objects = measurement.measure_objects(pixels)
+    pixels = frames.object_pixels(files, deblend=deblend, mesh=mesh, with_headers=True)
+    measured = cut_lineage(measurement.measure_objects(pixels))
+    recorded = measured.filter(F.col("label") == -1).select(
+        "path", F.lit("ok").alias("status"), F.from_json("header_json", "map<string,string>").alias("header")
+    )
+    pointing_rows = headers.pointing_rows(recorded).join(recorded.select("path", "header"), "path")
+    extra = [F.try_element_at("header", F.lit(k)).alias(k.lower()) for k in header_keys]
+    pointings = pointing_rows.filter(F.col("reason").isNull()).select(*headers.POINTING_COLUMNS, *extra)
+    objects = measured.filter(F.col("label") >= 0).drop("header_json")
     if clean:
-        # Cleaning reads the objects three times; write them once so that
-        # frames are decoded once and a lost executor does not redo detection.
-        objects = measurement.clean_sources(cut_lineage(objects))
+        objects = measurement.clean_sources(objects)
     numbered = measurement.number_sources(objects)
-    measured = measurement.catalog_columns(numbered, zeropoint)
-    return measured.join(pointings.select(*headers.POINTING_COLUMNS), "path", "inner").select(*CATALOG_OUTPUT)
-
-
-def _written_pointings(spark: SparkSession, files: DataFrame, job: str) -> DataFrame:
-    """Pointings of ``files`` written once, so joins see their true size."""
-    rows = headers.pointing_rows(headers.primary_headers(files))
-    accepted, _ = write_with_quarantine(rows, work_dir(spark, job + "_pointings"))
-    return accepted
+    measured_columns = measurement.catalog_columns(numbered, zeropoint)
+    extra_names = [k.lower() for k in header_keys]
+    columns = [*CATALOG_OUTPUT[:5], *extra_names, *CATALOG_OUTPUT[5:]]
+    return measured_columns.join(pointings, "path", "inner").select(*columns)
 
 
 def _write_catalog(spark: SparkSession, job: str, table: DataFrame) -> DataFrame:
@@ -234,9 +239,7 @@ def catalog_without_deblending(spark: SparkSession, tables_dir: str) -> DataFram
 
     Written as a table partitioned by band and returned read back.
     """
-    files = _files(spark, tables_dir)
-    pointings = _written_pointings(spark, files, "catalog_without_deblending")
-    table = detect_catalog(files, pointings, deblend=False, clean=False)
+    table = detect_catalog(_files(spark, tables_dir), deblend=False, clean=False)
     return _write_catalog(spark, "catalog_without_deblending", table)
 
 
@@ -259,17 +262,9 @@ def build_catalog(
     after the pointing values.
     """
     chosen = _chosen_measurements(keys)
-    files = _files(spark, tables_dir)
-    pointings = _written_pointings(spark, files, "build_catalog")
-    table = detect_catalog(files, pointings, deblend=True, clean=True, mesh=mesh)
-    if header_keys:
-        parsed = headers.primary_headers(files).filter(F.col("status") == "ok")
-        extra = parsed.select(
-            "path", *[F.try_element_at("header", F.lit(k)).alias(k.lower()) for k in header_keys]
-        )
-        table = table.join(extra, "path", "left")
-    extra_columns = [k.lower() for k in header_keys or ()]
-    table = table.select("path", "ra_deg", "dec_deg", "filter", "runid", *extra_columns, *chosen)
+    extra = tuple(header_keys or ())
+    table = detect_catalog(_files(spark, tables_dir), deblend=True, clean=True, mesh=mesh, header_keys=extra)
+    table = table.select("path", "ra_deg", "dec_deg", "filter", "runid", *[k.lower() for k in extra], *chosen)
     return _write_catalog(spark, "build_catalog", table)
 
 
@@ -292,7 +287,6 @@ def sampled_catalog(
         cut_lineage(archive.sample_images(files.select("path", "length"), n, seed)), n, "image files"
     )
     chosen = archive.restrict_to(files, sample, n)
-    pointings = _written_pointings(spark, chosen, "sampled_catalog")
-    table = detect_catalog(chosen, pointings, deblend=True, clean=True, mesh=64)
+    table = detect_catalog(chosen, deblend=True, clean=True, mesh=64)
     sampled = catalog.sample_sources(table, fraction, seed)
     return catalog.position_counts(sampled)

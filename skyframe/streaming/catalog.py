@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.operators import archive, headers
+from skyframe.operators import archive
 from skyframe.plans.frames import CATALOG_OUTPUT, detect_catalog
 from skyframe.sources.tables import MEASUREMENTS
 from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, read_recorded, written_buckets
@@ -45,8 +45,7 @@ def record_batch(
     )
     version_dir = os.path.join(target, "versions", f"batch={batch_id}")
     versions.write.mode("overwrite").partitionBy("bucket").parquet(version_dir)
-    pointings = headers.build_pointings(files)
-    table = detect_catalog(files, pointings, deblend=True, clean=True, mesh=mesh)
+    table = detect_catalog(files, deblend=True, clean=True, mesh=mesh)
     rows = table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
     rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(target, "rows", f"batch={batch_id}"))
     return written_buckets(spark, version_dir, VERSIONS_DDL)

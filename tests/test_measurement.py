@@ -40,7 +40,7 @@ def object_frame(spark, gain, crval=(210.0, -20.0), crpix=(32.5, 32.5)):
     numbers = [wcs[k] for k in ("crval1", "crval2", "crpix1", "crpix2", "cd11", "cd12", "cd21", "cd22")]
     rows = [
         ("img", 1, int(labels[i]), int(xs[i] + 1), int(ys[i] + 1), float(residual[i]),
-         float(filtered[ys[i], xs[i]]), 3.0, 4.5, gain, bool(peaks[i]), True, *numbers)
+         float(filtered[ys[i], xs[i]]), 3.0, 4.5, gain, bool(peaks[i]), True, *numbers, None)
         for i in range(xs.size) if keep[i]
     ]
     from skyframe.operators.frames import SCHEMAS
