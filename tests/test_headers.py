@@ -98,3 +98,25 @@ def test_sample_does_not_depend_on_partitioning(spark, data_root):
     one = sorted(r.path for r in sample_images(images.coalesce(1), 18, 42).collect())
     many = sorted(r.path for r in sample_images(images.repartition(7), 18, 42).collect())
     assert one == many and len(one) == 18
+
+
+def test_read_headers_operator_splits_readable_and_rejected(spark, data_root):
+    from skyframe.operators import archive as archive_ops
+    from skyframe.operators import headers
+    from skyframe.sources.tables import read_table
+
+    tables_dir = tables(data_root, "sf0.1")
+    files = archive_ops.candidate_files(read_table(spark, tables_dir, "fits_files"))
+    ok, bad = headers.read_headers(files)
+    contents = duckdb.sql(f"SELECT path, content FROM '{tables_dir}/fits_files.parquet'").fetchall()
+    expected_ok, expected_bad = {}, []
+    for path, content in contents:
+        if not CANDIDATE.match(path):
+            continue
+        header = primary_header(bytes(content)) if content else None
+        if header is None:
+            expected_bad.append((path, "empty" if not content else "no_end"))
+        else:
+            expected_ok[path] = header
+    assert {r.path: dict(r.header) for r in ok.collect()} == expected_ok
+    assert_same_rows(bad.collect(), expected_bad)
