@@ -201,7 +201,10 @@ def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None
 
     def run(batches):
         for batch in batches:
-            items = _frames_of_files(batch, decode, header is not None) if from_files else _frames_of_frames(batch, decode)
+            if from_files:
+                items = _frames_of_files(batch, decode, header is not None)
+            else:
+                items = _frames_of_frames(batch, decode)
             for item in items:
                 if isinstance(item, tuple):
                     columns = problems(*item) if problems else None

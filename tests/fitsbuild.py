@@ -27,7 +27,8 @@ def image_hdu(image: np.ndarray, bitpix: int, extra: list[bytes] = (), primary:
     """An image HDU with data padded to a whole block."""
     height, width = image.shape
     first = card("SIMPLE", "T") if primary else card("XTENSION", "'IMAGE   '")
-    cards = [first, card("BITPIX", str(bitpix)), card("NAXIS", "2"), card("NAXIS1", str(width)), card("NAXIS2", str(height))]
+    cards = [first, card("BITPIX", str(bitpix)), card("NAXIS", "2")]
+    cards += [card("NAXIS1", str(width)), card("NAXIS2", str(height))]
     if not primary:
         cards += [card("PCOUNT", "0"), card("GCOUNT", "1")]
     if bzero is not None:

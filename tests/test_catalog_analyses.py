@@ -163,7 +163,8 @@ def association_by_definition(rows, radius_arcsec=1.0):
         mean = sum(mags) / len(mags) if mags else None
         scatter = math.sqrt(sum((m - mean) ** 2 for m in mags) / len(mags)) if mags else None
         ra, dec, _ = seen[source]
-        out.append((source[0], source[1], source[2], ra, dec, len(members), len({p for p, _ in members}), mean, scatter))
+        exposures = len({p for p, _ in members})
+        out.append((source[0], source[1], source[2], ra, dec, len(members), exposures, mean, scatter))
     return out
 
 

@@ -82,7 +82,8 @@ def test_header_prefix_falls_back_to_whole_file(spark, tmp_path):
     from skyframe.operators import headers
 
     many = [card("HISTORY", f"line {i}") for i in range(400)]
-    content = primary(many + [card("RA_DEG", "1.5"), card("DEC_DEG", "2.5"), card("FILTER", "'g.x'"), card("RUNID", "7")])
+    pointing = [card("RA_DEG", "1.5"), card("DEC_DEG", "2.5"), card("FILTER", "'g.x'"), card("RUNID", "7")]
+    content = primary(many + pointing)
     df = spark.createDataFrame(
         [("/archive/raw/g/long.fits", len(content), bytearray(content))], "path string, length bigint, content binary"
     )

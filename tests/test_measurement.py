@@ -50,7 +50,8 @@ def object_frame(spark, gain, crval=(210.0, -20.0), crpix=(32.5, 32.5)):
 
 def measured(spark, gain=None):
     objects = measurement.number_sources(measurement.measure_objects(object_frame(spark, gain)))
-    return measurement.catalog_columns(objects).join(objects.select("label", "area", "peak", "bary_x", "bary_y"), "label")
+    extra = objects.select("label", "area", "peak", "bary_x", "bary_y")
+    return measurement.catalog_columns(objects).join(extra, "label")
 
 
 def test_worked_example_without_gain(spark):

@@ -130,13 +130,15 @@ def test_streams_survive_deliveries_without_usable_rows(spark, data_root, tmp_pa
     listing = str(tmp_path / "listing")
     for path in deliver_where(tables_dir, "fits_files", "path NOT LIKE '%.fits'", listing):
         publish(path)
-        pointings.start(spark, listing, str(tmp_path / "p"), str(tmp_path / "pc"), "delivery_*.parquet").awaitTermination()
+        query = pointings.start(spark, listing, str(tmp_path / "p"), str(tmp_path / "pc"), "delivery_*.parquet")
+        query.awaitTermination()
     assert_same_rows(pointings.pointing_table(spark, str(tmp_path / "p")).collect(),
                      archive.build_pointings(spark, tables_dir).collect())
     log = str(tmp_path / "log")
     for path in deliver_where(tables_dir, "detector_runs", "exit_code IS DISTINCT FROM 0", log):
         publish(path)
-        detector_runs.start(spark, log, str(tmp_path / "r"), str(tmp_path / "rc"), "delivery_*.parquet").awaitTermination()
+        query = detector_runs.start(spark, log, str(tmp_path / "r"), str(tmp_path / "rc"), "delivery_*.parquet")
+        query.awaitTermination()
     con = duckdb.connect()
     con.execute(f"CREATE VIEW detector_runs AS SELECT * FROM read_parquet('{tables_dir}/detector_runs.parquet')")
     assert_same_rows(detector_runs.catalog(spark, str(tmp_path / "r")).collect(),
@@ -148,5 +150,7 @@ def test_catalog_stream_survives_a_delivery_without_images(spark, data_root, tmp
     listing = str(tmp_path / "listing")
     for path in deliver_where(tables_dir, "fits_files", "path NOT LIKE '%.fits'", listing):
         publish(path)
-        catalog.start(spark, listing, str(tmp_path / "c"), str(tmp_path / "cc"), "delivery_*.parquet").awaitTermination()
-    assert_same_rows(catalog.catalog(spark, str(tmp_path / "c")).collect(), frames.build_catalog(spark, tables_dir).collect())
+        query = catalog.start(spark, listing, str(tmp_path / "c"), str(tmp_path / "cc"), "delivery_*.parquet")
+        query.awaitTermination()
+    expected = frames.build_catalog(spark, tables_dir).collect()
+    assert_same_rows(catalog.catalog(spark, str(tmp_path / "c")).collect(), expected)
