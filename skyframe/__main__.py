@@ -1,10 +1,12 @@
 """Run one skyframe job from the command line.
 
-    python -m skyframe JOB TABLES_DIR [--output PATH] [--master URL] [--show N]
+    python -m skyframe JOB TABLES_DIR [--output PATH] [--master URL] [--show N] [--explain]
 
 ``JOB`` is the name of any job in ``skyframe.plans`` (``python -m skyframe
 --list`` prints them).  The result is written as Parquet to ``--output`` when
-given, else its first ``--show`` rows are printed.
+given, else its first ``--show`` rows are printed; ``--explain`` prints the
+physical plan instead.  Jobs that write tables as part of their work (for
+example the pointing table) still do so before the plan is shown.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master URL (default: the session's)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the job's physical plan instead of running it")
     args = parser.parse_args(argv)
     if args.list:
         for name in sorted(known):
@@ -53,7 +56,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = get_session(args.master)
     result = known[args.job](spark, args.tables_dir)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
