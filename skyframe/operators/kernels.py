@@ -26,6 +26,7 @@ def _kept_slice(v: np.ndarray, lo: int, hi: int, median: float, limit: float) ->
     new_hi = int(np.searchsorted(v[lo:hi], median + limit, "right")) + lo
     while new_hi < hi and abs(v[new_hi] - median) <= limit:
         new_hi += 1
+    new_hi = max(new_hi, new_lo)
     while new_hi > new_lo and not abs(v[new_hi - 1] - median) <= limit:
         new_hi -= 1
     return new_lo, new_hi
@@ -49,7 +50,9 @@ def clipped_background(values: np.ndarray) -> tuple[float, float]:
         median = (current[(n - 1) // 2] + current[n // 2]) / 2
         sigma = current.std()
         new_lo, new_hi = _kept_slice(v, lo, hi, median, 3.0 * sigma)
-        if (new_lo, new_hi) == (lo, hi):
+        # Stop when nothing changes, or when a deviation that underflowed to
+        # zero would keep nothing at all.
+        if (new_lo, new_hi) == (lo, hi) or new_hi <= new_lo:
             break
         lo, hi = new_lo, new_hi
     current = v[lo:hi]

@@ -50,14 +50,15 @@ def test_detection_does_not_depend_on_partitioning(spark, data_root):
 
 
 def masked_clip(values):
-    """Clipping by boolean masks, the direct reading of the definition."""
+    """Clipping by boolean masks, the direct reading of the definition (stopping
+    rather than emptying the set when the deviation underflows to zero)."""
     current = np.asarray(values, dtype=np.float64)
     first = current.std()
     while True:
         median = np.median(current)
         sigma = current.std()
         keep = np.abs(current - median) <= 3.0 * sigma
-        if keep.all():
+        if keep.all() or not keep.any():
             break
         current = current[keep]
     sigma = current.std()
