@@ -87,3 +87,28 @@ def test_sorted_clipping_equals_masked_clipping_on_floats(values):
     expected_level, expected_sigma = masked_clip(np.array(values))
     assert np.isclose(level, expected_level, rtol=1e-9, atol=1e-9)
     assert np.isclose(sigma, expected_sigma, rtol=1e-9, atol=1e-9)
+
+
+def direct_filter(image):
+    """The detection kernel applied term by term, masked pixels and the outside as zero."""
+    kernel = np.array([[1.0, 2.0, 1.0], [2.0, 4.0, 2.0], [1.0, 2.0, 1.0]]) / 16.0
+    data = np.nan_to_num(image, nan=0.0)
+    height, width = data.shape
+    padded = np.pad(data, 1)
+    out = np.zeros_like(data)
+    for dy in range(3):
+        for dx in range(3):
+            out += kernel[dy, dx] * padded[dy : dy + height, dx : dx + width]
+    return out
+
+
+@settings(max_examples=100, deadline=None)
+@given(
+    arrays(
+        np.float64,
+        st.tuples(st.integers(1, 9), st.integers(1, 9)),
+        elements=st.one_of(st.floats(-1e4, 1e4, allow_nan=False), st.just(np.nan)),
+    )
+)
+def test_separable_filter_equals_direct_sum(image):
+    assert np.allclose(kernels.filter_image(image), direct_filter(image), rtol=1e-12, atol=1e-9)
