@@ -1,0 +1 @@
+"""DataFrame building blocks: archive selection, headers, pointings, catalogs, run logs, frames, measurement."""

@@ -1,0 +1 @@
+"""Complete jobs, each taking ``(spark, tables_dir)`` and returning a DataFrame."""
