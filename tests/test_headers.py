@@ -121,3 +121,22 @@ def test_read_headers_operator_splits_readable_and_rejected(spark, data_root):
             expected_ok[path] = header
     assert {r.path: dict(r.header) for r in ok.collect()} == expected_ok
     assert_same_rows(bad.collect(), expected_bad)
+
+
+def test_pointing_analyses_against_python(spark, data_root):
+    import math
+    from collections import Counter, defaultdict
+
+    tables_dir = tables(data_root, "sf0.1")
+    rows, _ = expected_pointings(tables_dir)
+    counts = Counter((ra, dec, runid) for _, ra, dec, _, runid in rows)
+    assert_same_rows(archive.pointing_counts(spark, tables_dir).collect(), [(*k, n) for k, n in counts.items()])
+    cells = Counter((math.floor(ra), math.floor(dec)) for _, ra, dec, _, _ in rows)
+    assert_same_rows(archive.pointing_coverage(spark, tables_dir).collect(), [(*k, n) for k, n in cells.items()])
+    groups = defaultdict(list)
+    for _, ra, dec, band, runid in rows:
+        groups[(runid, band)].append((ra, dec))
+    expected = [(runid, band, len(v), len(set(v))) for (runid, band), v in groups.items()]
+    assert_same_rows(archive.runs_per_band(spark, tables_dir).collect(), expected)
+    mismatched = [(p, p.split("/")[3], band) for p, _, _, band, _ in rows if band != p.split("/")[3]]
+    assert_same_rows(archive.band_directory_mismatch(spark, tables_dir).collect(), mismatched)
