@@ -140,3 +140,17 @@ def test_pointing_analyses_against_python(spark, data_root):
     assert_same_rows(archive.runs_per_band(spark, tables_dir).collect(), expected)
     mismatched = [(p, p.split("/")[3], band) for p, _, _, band, _ in rows if band != p.split("/")[3]]
     assert_same_rows(archive.band_directory_mismatch(spark, tables_dir).collect(), mismatched)
+
+
+def test_keyword_inventory_against_python(spark, data_root):
+    from collections import Counter
+
+    tables_dir = tables(data_root, "sf0.1")
+    contents = duckdb.sql(f"SELECT path, content FROM '{tables_dir}/fits_files.parquet'").fetchall()
+    counts = Counter()
+    for path, content in contents:
+        if CANDIDATE.match(path) and content:
+            header = primary_header(bytes(content))
+            if header is not None:
+                counts.update(k for k in header if k not in ("COMMENT", "HISTORY", ""))
+    assert_same_rows(archive.header_keyword_inventory(spark, tables_dir).collect(), list(counts.items()))
