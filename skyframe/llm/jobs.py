@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from skyframe.llm.decontamination import benchmark_overlaps
 from skyframe.llm.line_dedup import drop_frequent_lines
 from skyframe.llm.quality_rules import judge_quality
+from skyframe.llm.repeated_passages import remove_repeated_passages
 from skyframe.llm.sharding import shard_documents
+from skyframe.llm.shingle_join import similar_documents
 from skyframe.session import work_dir
 from skyframe.sources.tables import read_table
 
@@ -44,3 +46,14 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "failed_rules",
     )
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words it had and lost to repeated passages, and a digest of what is left."""
+    cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near copies, named by its smallest id."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
