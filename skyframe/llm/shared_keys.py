@@ -2,9 +2,9 @@
 
 Word windows outnumber documents by hundreds, too many for a Spark row each.
 So documents are dealt into buckets, and each bucket sends its distinct keys
-as packed, sorted arrays: one row per bucket and key range.  The tasks of a
-key range judge each key over all buckets and send back the keys that matter.
-Sorted keys travel as differences, a few bytes each.
+as packed, sorted arrays: one row per bucket and key range, and never more rows
+than keys.  The tasks of a key range judge each key over all buckets and send
+back the keys that matter.  Sorted keys travel as differences, a few bytes each.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Text that one task holds at a time; a longer text is in a bucket by itself or with few others.
+BUCKET_BYTES = 8 << 20
+
 KEYS = "bucket int, part int, keys binary, marks binary"
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("marks", pa.binary())])
 
@@ -40,12 +43,13 @@ def unpack(packed: bytes, count: int) -> np.ndarray:
 def bucketed(documents: DataFrame) -> tuple[DataFrame, int, int]:
     """``doc_id``, ``text`` and a ``bucket``; the number of buckets; the bits a key needs.
 
-    There are twice as many buckets as shuffle partitions.  Keys get enough
-    bits that about one in a thousand meets another by chance, at any size.
+    Buckets hold about ``BUCKET_BYTES`` of text, less where the collection is
+    too small to keep all cores busy.  Keys get enough bits that about one in fifty
+    meets another by chance, at any size.
     """
-    n_buckets = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(64, 10 + math.ceil(math.log2(size / 4 + 2)))
+    n_buckets = max(4 * documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BUCKET_BYTES))
+    bits = min(64, 6 + math.ceil(math.log2(size / 4 + 2)))
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets)).cast("int").alias("bucket")
     return documents.select("doc_id", "text", bucket), n_buckets, bits
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,42 +130,35 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         return nodes, sizes, tokens[shared], np.bincount(owner[shared], minlength=n_texts)
 
     def describe(table: pa.Table, found: pa.Table) -> pa.Table:
-        nodes, sizes, _, n_shared = ordered_sets(table["text"], found)
+        """Every document's node; the shingles of one document per node that can have a partner."""
+        nodes, sizes, tokens, n_shared = ordered_sets(table["text"], found)
         able = (sizes > 0) & (100 * n_shared >= percent * sizes)
-        return pa.table(
-            {"doc_id": table["doc_id"], "bucket": table["bucket"], "node": nodes, "n": sizes.astype(np.int32), "able": able}
-        )
-
-    def spell_out(table: pa.Table, found: pa.Table) -> pa.Table:
-        named = pc.equal(found["part"], -1)
-        wanted = {int.from_bytes(k.as_py(), "big", signed=True) for k in found.filter(named)["keys"]}
-        rows = []
-        if wanted:
-            nodes, sizes, tokens, n_shared = ordered_sets(table["text"], found.filter(pc.invert(named)))
-            for node, size, end, count in zip(nodes.tolist(), sizes.tolist(), np.cumsum(n_shared), n_shared):
-                if node in wanted:
-                    wanted.remove(node)
-                    rows.append((node, size, np.sort(tokens[end - count : end])))
-        schema = pa.schema([("node", pa.int64()), ("n", pa.int32()), ("tokens", pa.list_(pa.int64()))])
-        return pa.table([[r[i] for r in rows] for i in range(3)], schema=schema)
+        first = np.zeros(len(nodes), dtype=bool)
+        first[np.unique(nodes, return_index=True)[1]] = True
+        ends = np.cumsum(n_shared)
+        sets = [
+            np.sort(tokens[end - count : end]) if spelled else None
+            for end, count, spelled in zip(ends, n_shared, able & first)
+        ]
+        columns = {"doc_id": table["doc_id"], "bucket": table["bucket"], "node": nodes, "n": sizes.astype(np.int32)}
+        return pa.table(columns | {"tokens": pa.array(sets, pa.list_(pa.int64()))})
 
     by_bucket = texts.groupBy("bucket")
     levels = judged(by_bucket.applyInArrow(send, KEYS), _shared_by)
-    described = cut_lineage(
+    described = write_and_read(
         by_bucket.cogroup(levels.groupBy("bucket")).applyInArrow(
-            describe, "doc_id long, bucket int, node long, n int, able boolean"
-        )
-    )
-    named = (
-        described.filter("able").groupBy("node").agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.lit(-1).alias("part"), F.unhex(F.lpad(F.hex("node"), 16, "0")).alias("keys"), F.lit(b"").alias("marks"))
-    )
-    sets = write_and_read(
-        by_bucket.cogroup(levels.unionByName(named).groupBy("bucket")).applyInArrow(
-            spell_out, "node long, n int, tokens array<long>"
+            describe, "doc_id long, bucket int, node long, n int, tokens array<long>"
         ),
         work_dir(spark, "shingle_sets"),
     )
+    # Copies in several buckets each spelled out their set; the first bucket's counts.  The
+    # repeated nodes are written, so that Spark knows their size when it picks the join.
+    spelled = described.filter("tokens is not null")
+    repeated = write_and_read(
+        spelled.groupBy("node").agg(F.min("bucket").alias("kept"), F.count("*").alias("times")).filter("times > 1").drop("times"),
+        work_dir(spark, "repeated_sets"),
+    )
+    sets = spelled.join(repeated, "node", "left").filter("kept is null or kept = bucket").select("node", "n", "tokens")
 
     # Where fragments end: typical quartiles of a set in the global order.
     quartiles = [F.percentile(F.get("tokens", (F.size("tokens") * i / FRAGMENTS).cast("int")), 0.5) for i in range(1, FRAGMENTS)]
@@ -191,6 +183,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         .groupBy("node").agg(F.max(F.struct("count", "leader")).alias("best"))
         .select(F.col("best.leader").alias("a"), F.col("node").alias("b"))
     )
+    led = write_and_read(led, work_dir(spark, "leaders"))
     links = cut_lineage(_similar(led, sets, cuts, percent))
 
     joined = links.select(F.col("b").alias("node"), F.col("a").alias("group"))
@@ -208,6 +201,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
     )
+    rest = write_and_read(rest, work_dir(spark, "open_pairs"))
     links = links.unionByName(_similar(rest, sets, cuts, percent))
 
     classes = described.filter("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
