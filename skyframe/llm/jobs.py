@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm.decontamination import benchmark_overlaps
+from skyframe.llm.language_id import identify_languages, train_language_model
 from skyframe.llm.line_dedup import drop_frequent_lines
+from skyframe.llm.packing import pack_documents
 from skyframe.llm.quality_rules import judge_quality
 from skyframe.llm.repeated_passages import remove_repeated_passages
 from skyframe.llm.sharding import shard_documents
 from skyframe.llm.shingle_join import similar_documents
+from skyframe.llm.token_counts import count_tokens
+from skyframe.llm.training_order import write_training_order, written_sequences
 from skyframe.session import work_dir
 from skyframe.sources.tables import read_table
 
@@ -57,3 +63,44 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies, named by its smallest id."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def _learnable() -> Column:
+    """Whether a document may be learned from; the others test the model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 != 1
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, by a model that learned from two thirds of the labels."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = train_language_model(documents.filter(_learnable()))
+    found = identify_languages(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", (~_learnable()).alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    documents = read_table(spark, tables_dir, "documents")
+    pieces = pack_documents(documents, _tokenizer("word_bpe_49k.json"), end_id=1)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def token_counts(spark: SparkSession, tables_dir: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    documents = read_table(spark, tables_dir, "documents")
+    counted = count_tokens(documents, _tokenizer("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the corpus as shuffled binary shards and list every sequence in them."""
+    target = work_dir(spark, "training_order")
+    documents = read_table(spark, tables_dir, "documents")
+    write_training_order(documents, _tokenizer("byte_bpe_50k.json"), 50256, target)
+    return written_sequences(spark, target).drop("ids")
