@@ -8,6 +8,8 @@ each hit is verified by aligning the two texts word by word.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from skyframe.session import cut_lineage
 #: One row per mask: 1 takes the word at that position, 0 skips it.
 MASKS = ("11011011", "11101101")
 
-#: Benchmark hashes or words above this number are joined by shuffle instead of broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+#: Benchmark text that is broadcast at a time; a larger benchmark is searched for in blocks of this size.
+BLOCK_BYTES = 4 << 20
 
 
 def normal_words(text: Column) -> Column:
@@ -43,11 +45,6 @@ def _windows(table: DataFrame, span: int) -> DataFrame:
     )
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """``table`` with a broadcast hint if its counted rows are within the bound."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
-
-
 def overlap_score(segment: Column, item: Column) -> Column:
     """Best score of a stretch of the aligned words: 1 for an equal pair, -1 for a different one."""
     zero = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
@@ -60,8 +57,36 @@ def overlap_score(segment: Column, item: Column) -> Column:
     return F.aggregate(points, zero, step, lambda state: state["best"])
 
 
+def _aligned(texts: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
+    """Each hit's stretch of the document below the item; a missing head is cut off both."""
+    span = max(map(len, masks))
+
+    def hashed(table: DataFrame) -> DataFrame:
+        return _windows(table, span).withColumn("_seed", F.explode(_seed_hashes(F.col("_words"), F.col("_at"), masks)))
+
+    seeds = hashed(items).select("item_id", F.col("_at").alias("_item_at"), "_seed").distinct()
+    hits = hashed(texts).join(F.broadcast(seeds), "_seed")
+    placed = hits.select("doc_id", "item_id", (F.col("_at") - F.col("_item_at")).alias("start_word"), "_words")
+    named = items.select(F.col("item_id").alias("_name"), F.col("_words").alias("_item"))
+    both = placed.join(F.broadcast(named), F.col("item_id").eqNullSafe(F.col("_name")))
+    head = F.greatest(F.lit(0), -F.col("start_word"))
+    length = F.size("_item") - head
+    return both.select(
+        "doc_id",
+        "item_id",
+        "start_word",
+        F.size("_item").alias("item_words"),
+        F.slice("_words", F.greatest(F.col("start_word"), F.lit(0)) + 1, length).alias("segment"),
+        F.slice("_item", head + 1, length).alias("item"),
+    )
+
+
 def benchmark_overlaps(
-    documents: DataFrame, benchmark: DataFrame, min_score: int = 10, masks: tuple[str, ...] = MASKS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_score: int = 10,
+    masks: tuple[str, ...] = MASKS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per document and benchmark item whose texts overlap.
 
@@ -72,32 +97,25 @@ def benchmark_overlaps(
 
     Texts are compared in lower case without punctuation.  Null and empty
     texts, and items shorter than a mask, overlap with nothing.  Rows that
-    share a ``doc_id`` are reported once, with their best overlap.
+    share a ``doc_id`` are reported once, with their best overlap, and so are
+    items that share an ``item_id``.
+
+    The benchmark is broadcast in blocks of about ``block_bytes`` bytes of
+    text, and each block is searched for in all documents.
     """
     span = max(map(len, masks))
     items = cut_lineage(
         benchmark.select("item_id", normal_words(F.col("text")).alias("_words")).filter(F.size("_words") >= span)
     )
-    seeds = cut_lineage(
-        _windows(items, span)
-        .select("item_id", F.col("_at").alias("_item_at"), F.explode(_seed_hashes(F.col("_words"), F.col("_at"), masks)).alias("_seed"))
-        .distinct()
-    )
+    n_blocks = -(-(items.agg(F.sum(F.octet_length(F.array_join("_words", " ")))).first()[0] or 1) // block_bytes)
     texts = documents.select("doc_id", normal_words(F.col("text")).alias("_words"))
-    hashed = _windows(texts, span).withColumn("_seed", F.explode(_seed_hashes(F.col("_words"), F.col("_at"), masks)))
-    hits = hashed.join(_small(seeds), "_seed")
-    start = F.col("_at") - F.col("_item_at")
-    aligned = hits.select("doc_id", "item_id", start.alias("start_word"), "_words").join(
-        _small(items.withColumnRenamed("_words", "_item")), "item_id"
+    block = F.pmod(F.xxhash64("item_id", "_words"), F.lit(n_blocks))
+    blocks = [_aligned(texts, items.filter(block == number), masks) for number in range(n_blocks)]
+    scored = (
+        reduce(DataFrame.unionByName, blocks)
+        .withColumn("score", overlap_score(F.col("segment"), F.col("item")))
+        .filter(F.col("score") >= F.least(F.lit(min_score), F.col("item_words") - 1))
     )
-    # The stretch of the document below the item; a missing head is cut off both.
-    head = F.greatest(F.lit(0), -F.col("start_word"))
-    length = F.size("_item") - head
-    segment = F.slice("_words", F.greatest(F.col("start_word"), F.lit(0)) + 1, length)
-    item = F.slice("_item", head + 1, length)
-    scored = aligned.select(
-        "doc_id", "item_id", "start_word", F.size("_item").alias("item_words"), overlap_score(segment, item).alias("score")
-    ).filter(F.col("score") >= F.least(F.lit(min_score), F.col("item_words") - 1))
     best = F.max(F.struct("score", (-F.col("start_word")).alias("_before"), "item_words"))
     return (
         scored.groupBy("doc_id", "item_id")
@@ -107,6 +125,6 @@ def benchmark_overlaps(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that overlap a benchmark item."""
-    found = benchmark_overlaps(documents, benchmark, **options).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    """``documents`` without those that overlap a benchmark item; rows that share a ``doc_id`` go together."""
+    found = benchmark_overlaps(documents, benchmark, **options).select(F.col("doc_id").alias("_found")).distinct()
+    return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")

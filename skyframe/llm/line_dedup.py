@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.llm.text import stripped
@@ -12,10 +12,6 @@ from skyframe.session import work_dir
 from skyframe.sources.store import write_and_read
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
-
-
 def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_key_chars: int = 1) -> DataFrame:
     """``documents`` whose ``text`` lacks the lines found in ``min_documents`` documents or more.
 
@@ -53,17 +49,25 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_key_c
         .groupBy("_id", "_text_hash")
         .agg(F.collect_set("_pos").alias("_dropped"))
     )
-    texts = documents.drop("n_lines", "n_dropped").withColumn("_hash", F.xxhash64("text"))
+    # The caller's columns travel as one, so that no name of theirs can clash.
+    others = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
+    texts = documents.select(F.struct(*others).alias("_row"), F.xxhash64("text").alias("_hash"))
     joined = texts.join(
-        dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash")), "left"
+        dropped, F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text_hash")), "left"
+    ).withColumn("_lines", F.split(F.coalesce("_row.text", F.lit("")), "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
+    text = F.when(F.col("_dropped").isNull(), F.coalesce("_row.text", F.lit(""))).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
     )
-    split = _lines(F.col("text"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_dropped"))
-    text = F.when(F.col("_dropped").isNull(), F.coalesce(F.col("text"), F.lit(""))).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
-    )
-    return joined.select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in texts.columns if c != "_hash"],
-        F.size(split).cast("long").alias("n_lines"),
+    results = F.struct(
+        text.alias("text"),
+        F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.array_size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
+    # Filters that follow must not be moved below the generator, where each would split the text anew.
+    cleaned = joined.select("_row", F.explode(F.array(results)).alias("_new"))
+    return cleaned.select(
+        *[F.col("_new.text") if c == "text" else F.col("_row").getField(c).alias(c) for c in others],
+        "_new.n_lines",
+        "_new.n_dropped",
+    )

@@ -43,6 +43,12 @@ RULES = (
 )
 
 
+#: The columns that :func:`text_counts` adds.
+COUNTS = (
+    "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_capitals", "n_repeat_words"
+)
+
+
 def _ratio(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
@@ -116,8 +122,13 @@ def text_counts(documents: DataFrame) -> DataFrame:
     stop_words = [form for word in dict.fromkeys(STOP_WORDS) for form in (word, word.capitalize(), word.upper())]
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.col("_words")
-    counted = documents.withColumn("_words", ascii_words(F.col("text"))).withColumn(
-        "_lines", F.filter(F.split(text, "\n"), lambda line: F.length(stripped(line)) > 0)
+    # The caller's columns travel as one, so that no name of theirs can clash.
+    others = F.struct(*[c for c in documents.columns if c not in COUNTS]).alias("_row")
+    counted = documents.select(
+        others,
+        "text",
+        ascii_words(F.col("text")).alias("_words"),
+        F.filter(F.split(text, "\n"), lambda line: F.length(stripped(line)) > 0).alias("_lines"),
     )
     n_words = F.size(words).cast("long")
     counted = counted.withColumns(
@@ -131,7 +142,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
             "n_capitals": F.length(F.regexp_replace(text, "[^A-Z]+", "")).cast("long"),
         }
     )
-    return _add_repeated_words(counted).drop("_words", "_lines")
+    # Filters that follow must not be moved below the generator, where each would count anew.
+    return _add_repeated_words(counted).select("_row", F.inline(F.array(F.struct(*COUNTS)))).select("_row.*", *COUNTS)
 
 
 def judge_quality(documents: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50) -> DataFrame:
