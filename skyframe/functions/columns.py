@@ -76,7 +76,7 @@ def output_lines(text) -> Column:
 
 def drop_trailing_cr(line) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    return F.regexp_replace(_col(line), "\r\\z", "")
 
 
 def is_data_line(line) -> Column:
@@ -99,13 +99,19 @@ def lenient_double(text) -> Column:
 
 
 def float_text(value) -> Column:
-    """Decimal text of a double that reads back to the same value.
+    """The shortest plain decimal that reads back to the same double, as in ``240.0`` or ``0.0005``.
 
-    Spark writes the shortest such digits; a whole number keeps one digit
-    after the point (``240.0``).  Magnitudes below 1e-3 or from 1e7 up use
-    Java's exponent form (``1.0E-4``).
+    Numbers of 1e10 and more or with digits beyond the 28th decimal, which no
+    coordinate has, keep the exponent form.
     """
-    return _col(value).cast("string")
+    value = _col(value)
+    # 15 digits, else 16, else 17: trailing zeros go below, so the first that reads back is the shortest.
+    tries = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
+    digits = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in tries])
+    plain = digits.try_cast("decimal(38,28)").cast("string")
+    short = F.regexp_replace(plain, r"(\.\d+?)0+\z", "$1")
+    exact = short.try_cast("double") == value
+    return F.when(exact & ~short.contains("E"), short).otherwise(value.cast("string"))
 
 
 def fields_to_double(fields, context=None) -> Column:

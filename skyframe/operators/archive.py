@@ -19,7 +19,7 @@ BROADCAST_SAMPLE_ROWS = 100_000
 
 def image_path_pattern(root: str = DEFAULT_ROOT) -> str:
     """Regex for ``<root>/<dir>/<name>.fits``: one directory level, case-sensitive suffix."""
-    return "^" + re.escape(root.rstrip("/")) + r"/[^/]+/[^/]+\.fits$"
+    return "^" + re.escape(root.rstrip("/")) + r"/[^/]+/[^/]+\.fits\z"
 
 
 def candidate_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -12,7 +12,7 @@ shuffle, which absorbs hot keys such as a repeated position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.functions.columns import as_integer_text, hash_below, magnitude_abs, sample_hash
@@ -256,46 +256,53 @@ def images_without_detections(pointings: DataFrame, catalog: DataFrame, succeede
     return pointings.join(done, "path", "left_anti").select("path", "filter", "runid")
 
 
+def _sky_band(dec: Column, size: float) -> Column:
+    """The declination band of height ``size`` (degrees) that holds ``dec``."""
+    return F.floor(dec / F.lit(size)).cast("bigint")
+
+
+def _cells_around(band: Column, size: float) -> Column:
+    """How many cells a declination band is cut into, each at least ``size`` degrees of sky wide.
+
+    All of a band uses one scale: the narrowest within two bands of its centre.
+    """
+    farthest = F.abs((band + F.lit(0.5)) * F.lit(size)) + F.lit(2 * size)
+    scale = F.when(farthest < 90, F.cos(F.radians(farthest))).otherwise(F.lit(0.0))
+    return F.greatest(F.lit(1), F.floor(F.lit(360.0) * scale / F.lit(size))).cast("bigint")
+
+
+def _sky_cell(ra: Column, band: Column, size: float) -> Column:
+    """The cell of right ascension ``ra`` in a declination band; 360 degrees is 0."""
+    around = _cells_around(band, size)
+    turn = F.pmod(ra, F.lit(360.0)) / F.lit(360.0)
+    return F.least(F.floor(turn * around).cast("bigint"), around - 1)
+
+
 def source_repeatability(catalog: DataFrame, pointings: DataFrame, cell_arcsec: float = 1.0) -> DataFrame:
     """How often each source was seen and how stable its magnitude is, per band.
 
-    Detections with a magnitude (not 99) and a position are binned into
-    square sky cells of ``cell_arcsec`` (right ascension scaled by cos(dec));
-    per ``(filter, ra_cell, dec_cell)``: the exposures (images) and detections
-    in the cell, the mean magnitude and its population standard deviation.
-    Detections are first summed per image and cell, so the join to the
-    pointings sees one row per image and cell and no pairs are formed.
+    Copies of a detection count once.  Detections with a magnitude (not 99)
+    and a position are binned into sky cells of ``cell_arcsec``: bands of
+    declination, each cut into equal steps of right ascension.  Per
+    ``(filter, ra_cell, dec_cell)``: the exposures (images) and detections in
+    the cell, the mean magnitude and its population standard deviation.
     """
-    size = F.lit(float(cell_arcsec) / 3600.0)
-    placed = catalog.filter(
+    size = float(cell_arcsec) / 3600.0
+    placed = dedup_catalog(catalog).filter(
         (F.col("mag_iso") != 99) & F.col("alpha_sky").isNotNull() & F.col("delta_sky").isNotNull()
     )
-    cells = placed.select(
-        "path",
-        F.floor(F.col("alpha_sky") * F.cos(F.radians("delta_sky")) / size).cast("bigint").alias("ra_cell"),
-        F.floor(F.col("delta_sky") / size).cast("bigint").alias("dec_cell"),
-        "mag_iso",
-    )
-    per_image = cells.groupBy("path", "ra_cell", "dec_cell").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("mag_iso").alias("s"), F.sum(F.col("mag_iso") ** 2).alias("ss")
-    )
-    banded = per_image.join(pointings.select("path", "filter"), "path", "inner")
-    totals = banded.groupBy("filter", "ra_cell", "dec_cell").agg(
-        F.count(F.lit(1)).alias("exposures"),
-        F.sum("n").cast("bigint").alias("detections"),
-        F.sum("s").alias("s"),
-        F.sum("ss").alias("ss"),
+    cells = placed.withColumn("dec_cell", _sky_band(F.col("delta_sky"), size)).select(
+        "path", _sky_cell(F.col("alpha_sky"), F.col("dec_cell"), size).alias("ra_cell"), "dec_cell", "mag_iso"
     )
-    mean = F.col("s") / F.col("detections")
-    variance = F.greatest(F.col("ss") / F.col("detections") - mean * mean, F.lit(0.0))
-    return totals.select(
-        "filter",
-        "ra_cell",
-        "dec_cell",
-        "exposures",
-        "detections",
-        mean.alias("mean_mag"),
-        F.sqrt(variance).alias("mag_scatter"),
+    return (
+        cells.join(pointings.select("path", "filter"), "path")
+        .groupBy("filter", "ra_cell", "dec_cell")
+        .agg(
+            F.count_distinct("path").alias("exposures"),
+            F.count("*").alias("detections"),
+            F.avg("mag_iso").alias("mean_mag"),
+            F.stddev_pop("mag_iso").alias("mag_scatter"),
+        )
     )
 
 
@@ -303,12 +310,12 @@ def exposure_depth(catalog: DataFrame, pointings: DataFrame, snr: float = 10.0)
     """Depth of every exposure: detections, those at ``snr`` or better, and the faintest such magnitude.
 
     A detection reaches ``snr`` when its magnitude error is at most
-    ``1.0857 / snr``; magnitudes of 99 (no flux) never do.  Detections are
-    aggregated per path before the band and run are attached, so the join
+    ``1.0857 / snr``; magnitudes of 99 (no flux) never do.  Copies of a
+    detection count once.  Detections are aggregated per path before the band and run are attached, so the join
     sees one row per image.
     """
     good = (F.col("mag_iso") != 99) & (F.col("magerr_iso") <= F.lit(1.0857 / snr))
-    per_path = catalog.groupBy("path").agg(
+    per_path = dedup_catalog(catalog).groupBy("path").agg(
         F.count(F.lit(1)).alias("detections"),
         F.sum(F.when(good, 1).otherwise(0)).cast("bigint").alias("measured"),
         F.max(F.when(good, F.col("mag_iso"))).alias("depth_mag"),
@@ -320,9 +327,8 @@ def exposure_depth(catalog: DataFrame, pointings: DataFrame, snr: float = 10.0)
 def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFrame:
     """Group repeated detections of the same sky source, without pairing detections.
 
-    Copies of a detection count once.  Placed detections are binned into square
-    cells of ``radius_arcsec`` (right ascension scaled by cos(dec)); each cell
-    elects a leader, its brightest detection (smallest magnitude, ties by
+    Copies of a detection count once.  Placed detections are binned into sky
+    cells at least ``radius_arcsec`` wide and high; each cell elects a leader, its brightest detection (smallest magnitude, ties by
     path, extension and number).  Each detection then meets the leaders of
     its 3 by 3 block of cells - at most nine, however crowded the field - and
     joins the brightest one within the radius, or leads its own source when
@@ -330,8 +336,7 @@ def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFr
     detections and exposures (images) in it, the mean magnitude and its
     population scatter over detections with a magnitude (not 99).
     """
-    radius = float(radius_arcsec) / 3600.0
-    size = F.lit(radius)
+    size = float(radius_arcsec) / 3600.0
     placed = dedup_catalog(catalog).filter(F.col("alpha_sky").isNotNull() & F.col("delta_sky").isNotNull())
     det = placed.select(
         "path",
@@ -340,9 +345,8 @@ def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFr
         F.col("alpha_sky").alias("ra"),
         F.col("delta_sky").alias("dec"),
         "mag_iso",
-        F.floor(F.col("alpha_sky") * F.cos(F.radians("delta_sky")) / size).cast("bigint").alias("cx"),
-        F.floor(F.col("delta_sky") / size).cast("bigint").alias("cy"),
-    )
+        _sky_band(F.col("delta_sky"), size).alias("cy"),
+    ).withColumn("cx", _sky_cell(F.col("ra"), F.col("cy"), size))
     rank = F.struct("mag_iso", "path", "ext_number", "number")
     leader = F.struct(
         F.col("path").alias("l_path"),
@@ -353,20 +357,14 @@ def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFr
         F.col("mag_iso").alias("l_mag"),
     )
     leaders = det.groupBy("cx", "cy").agg(F.min_by(leader, rank).alias("l")).select("cx", "cy", "l.*")
-    steps = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in steps])
-    reach = leaders.select("*", F.explode(offsets).alias("o")).select(
-        (F.col("cx") + F.col("o.dx")).alias("cx"),
-        (F.col("cy") + F.col("o.dy")).alias("cy"),
-        "l_path",
-        "l_ext",
-        "l_number",
-        "l_ra",
-        "l_dec",
-        "l_mag",
-    )
-    separation = F.hypot((F.col("ra") - F.col("l_ra")) * F.cos(F.radians("dec")), F.col("dec") - F.col("l_dec"))
-    near = det.join(reach, ["cx", "cy"]).filter(separation <= size)
+    # Each leader is offered to three cells in its own band and in the two beside it, by that band's steps.
+    banded = leaders.withColumn("cy", F.explode(F.array(*[F.col("cy") + step for step in (-1, 0, 1)])))
+    middle, around = _sky_cell(F.col("l_ra"), F.col("cy"), size), _cells_around(F.col("cy"), size)
+    nearby = F.array_distinct(F.array(*[F.pmod(middle + step, around) for step in (-1, 0, 1)]))
+    reach = banded.withColumn("cx", F.explode(nearby))
+    apart = F.abs(F.pmod(F.col("ra") - F.col("l_ra") + 180, F.lit(360.0)) - 180)
+    separation = F.hypot(apart * F.cos(F.radians("dec")), F.col("dec") - F.col("l_dec"))
+    near = det.join(reach, ["cx", "cy"]).filter(separation <= F.lit(size))
     best = near.groupBy("path", "ext_number", "number").agg(
         F.min_by(
             F.struct("l_path", "l_ext", "l_number", "l_ra", "l_dec"),

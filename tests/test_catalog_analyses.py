@@ -11,6 +11,7 @@ import pytest
 from conftest import assert_same_rows, tables
 from pyspark.sql import functions as F
 
+from skyframe.operators import catalog as ops
 from skyframe.operators.catalog import round_half_away
 from skyframe.plans import archive, catalog
 
@@ -82,6 +83,39 @@ def test_distinct_positions_within_five_percent(spark, data_root, folder):
     assert again.positions == got.positions
 
 
+def sky_cell(ra, dec, size):
+    """Declination band, and the step of right ascension in it."""
+    import math
+
+    band = math.floor(dec / size)
+    return min(math.floor(ra % 360 / 360 * steps_around(band, size)), steps_around(band, size) - 1), band
+
+
+def steps_around(band, size):
+    import math
+
+    return max(1, math.floor(360 * math.cos(math.radians(min(90, abs((band + 0.5) * size) + 2 * size))) / size))
+
+
+def test_close_pairs_are_one_source_anywhere_on_the_sky(spark):
+    """Pairs 0.8 arcseconds apart, placed in every direction around made-up positions."""
+    import math
+    import random
+
+    rng = random.Random(4)
+    places = [(rng.uniform(0, 360), rng.uniform(-89.9, 89.9)) for _ in range(300)]
+    places += [(ra, 5.0 + i) for i, ra in enumerate([0.0, 1e-5, 359.99999, 360.0] * 10)] + [(215.0, 52.0), (10.0, 89.99)]
+    rows, apart = [], 0.8 / 3600
+    for ra, dec in places:
+        angle = rng.uniform(0, 2 * math.pi)
+        moved = (ra + apart * math.cos(angle) / math.cos(math.radians(dec))) % 360, dec + apart * math.sin(angle)
+        rows += [(f"a{len(rows)}", ra, dec), (f"b{len(rows)}", *moved)]
+    table = spark.createDataFrame(rows, "path string, alpha_sky double, delta_sky double")
+    others = [F.lit(1.0).alias(c) for c in ops.CATALOG_COLUMNS if c not in table.columns]
+    sources = ops.source_association(table.select("*", *others)).collect()
+    assert len(sources) == len(places) and {r.detections for r in sources} == {2}
+
+
 def test_source_repeatability_against_python(spark, data_root):
     import math
 
@@ -89,11 +123,11 @@ def test_source_repeatability_against_python(spark, data_root):
     bands = {r.path: r.filter for r in archive.build_pointings(spark, tables_dir).collect()}
     cell = 1.0 / 3600.0
     groups = {}
-    for r in detections(data_root, "sf0.1"):
+    for r in {(r[0], r[1], r[2]): r for r in detections(data_root, "sf0.1")}.values():
         path, mag, ra, dec = r[0], r[4], r[9], r[10]
         if mag == 99 or ra is None or dec is None or path not in bands:
             continue
-        key = (bands[path], math.floor(ra * math.cos(math.radians(dec)) / cell), math.floor(dec / cell))
+        key = (bands[path], *sky_cell(ra, dec, cell))
         groups.setdefault(key, []).append((path, mag))
     expected = []
     for (band, rc, dc), members in groups.items():
@@ -115,7 +149,7 @@ def test_exposure_depth_against_python(spark, data_root):
     tables_dir = tables(data_root, "odd")
     pointings = {r.path: (r.filter, r.runid) for r in archive.build_pointings(spark, tables_dir).collect()}
     per_path = {}
-    for r in detections(data_root, "odd"):
+    for r in {(r[0], r[1], r[2]): r for r in detections(data_root, "odd")}.values():
         path, mag, magerr = r[0], r[4], r[12]
         if path not in pointings:
             continue
@@ -140,20 +174,21 @@ def association_by_definition(rows, radius_arcsec=1.0):
             seen[(path, ext, number)] = (ra, dec, mag)
     cells = {}
     for key, (ra, dec, mag) in seen.items():
-        cell = (math.floor(ra * math.cos(math.radians(dec)) / r), math.floor(dec / r))
+        cell = sky_cell(ra, dec, r)
         cells.setdefault(cell, []).append(((mag, *key), key))
     leaders = {cell: min(members)[1] for cell, members in cells.items()}
+    by_band = {}
+    for (_, band), lead in leaders.items():
+        by_band.setdefault(band, []).append(lead)
     groups = {}
     for key, (ra, dec, mag) in seen.items():
-        cx, cy = math.floor(ra * math.cos(math.radians(dec)) / r), math.floor(dec / r)
+        cy = math.floor(dec / r)
         near = []
-        for dx in (-1, 0, 1):
-            for dy in (-1, 0, 1):
-                lead = leaders.get((cx + dx, cy + dy))
-                if lead is None:
-                    continue
+        for band in (cy - 1, cy, cy + 1):  # every leader that may be close, by its own position
+            for lead in by_band.get(band, ()):
                 lra, ldec, lmag = seen[lead]
-                if math.hypot((ra - lra) * math.cos(math.radians(dec)), dec - ldec) <= r:
+                gap = abs((ra - lra + 180) % 360 - 180)
+                if math.hypot(gap * math.cos(math.radians(dec)), dec - ldec) <= r:
                     near.append(((lmag, *lead), lead))
         source = min(near)[1] if near else key
         groups.setdefault(source, []).append((key[0], mag))

@@ -35,3 +35,12 @@ def test_fields_to_double(spark):
     bad = spark.createDataFrame([("1 nan",)], "line string")
     with pytest.raises(Exception, match="not a number"):
         bad.select(fields_to_double(split_fields("line"))).collect()
+
+
+def test_numbers_are_written_as_plain_decimals(spark):
+    from skyframe.functions.columns import float_text
+
+    expected = {0.0005: "0.0005", -0.00001: "-0.00001", 240.0: "240.0", 0.0: "0.0", 1e7: "10000000.0", 2e-3: "0.002",
+                214.86325: "214.86325", 0.1 + 0.2: "0.30000000000000004", -12.5: "-12.5", 1e300: "1.0E300"}
+    rows = spark.createDataFrame([(v,) for v in [*expected, None]], "v double").select("v", float_text("v").alias("t")).collect()
+    assert {r.v: r.t for r in rows} == {**expected, None: None}

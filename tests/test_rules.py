@@ -42,3 +42,31 @@ def test_ingest_replaces_rows_of_ingested_paths_only(spark, data_root, tmp_path)
     assert len(rows) == fresh.count() + 1
     assert not any(r.run_id == -1 for r in rows)
     assert any(r.path == "/archive/raw/g/other.fits" for r in rows)
+
+
+def run_log(spark, folder, rows):
+    """A made-up run log of ``(run_id, path, attempt, text)``, all successful."""
+    values = ", ".join(f"({i}, '{path}', {attempt}, '{text}')" for i, path, attempt, text in rows)
+    log = spark.sql(f"select * from values {values} as t(run_id, path, attempt, stdout)").selectExpr(
+        "cast(run_id as bigint) run_id", "path", "attempt", "array('NUMBER', 'MAG_ISO') param_keys",
+        "timestamp'2020-01-01' started_at", "timestamp'2020-01-01' finished_at", "timestamp'2020-01-01' logged_at",
+        "0 exit_code", "stdout", "'' stderr",
+    )
+    log.write.parquet(os.path.join(folder, "detector_runs.parquet"))
+    return folder
+
+
+def test_one_catalog_table_over_many_ingests(spark, tmp_path):
+    first = run_log(spark, str(tmp_path / "a"), [(1, "p", 1, "1 20.5"), (2, "q", 1, "1 19.5"), (3, "r", 1, "1 18.5")])
+    second = run_log(spark, str(tmp_path / "b"), [(4, "p", 2, "# nothing found"), (5, "q", 2, "7 17.5")])
+    target = str(tmp_path / "catalog")
+
+    def ingest(log):
+        return sorted((r.path, r.run_id, r.number) for r in runs.ingest_detector_runs(spark, log, target).collect())
+
+    before = [("p", 1, 1.0), ("q", 2, 1.0), ("r", 3, 1.0)]
+    assert ingest(first) == before == ingest(first)
+    os.makedirs(os.path.join(target, "0a1b", "lines"))  # as a stopped ingest leaves it
+    after = [("q", 5, 7.0), ("r", 3, 1.0)]  # the newer run of p has no rows
+    assert ingest(second) == after == ingest(second)
+    assert len(runs.finished_ingests(spark, target)) == 4

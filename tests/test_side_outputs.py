@@ -15,10 +15,11 @@ def test_ingest_lists_paths_without_success(spark, data_root, tmp_path):
     target = str(tmp_path / "ingest")
     rows = runs.ingest_detector_runs(spark, tables_dir, target=target)
     assert rows.count() > 0
-    without = spark.read.parquet(os.path.join(target, "paths_without_success")).collect()
+    (folder,) = runs.finished_ingests(spark, target)
+    without = spark.read.parquet(os.path.join(folder, "paths_without_success")).collect()
     failed = runs.failed_runs(spark, tables_dir).select("path", "last_exit_code").collect()
     assert_same_rows(without, failed)
-    rejected = spark.read.parquet(os.path.join(target, "lines")).filter("outcome = 'quarantined'")
+    rejected = spark.read.parquet(os.path.join(folder, "lines")).filter("outcome = 'quarantined'")
     assert rejected.filter("line IS NULL OR reason IS NULL").count() == 0
 
 
