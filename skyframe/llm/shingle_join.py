@@ -21,6 +21,9 @@ from skyframe.sources.store import write_and_read
 
 FRAGMENTS = 4
 
+#: 64-bit words of a set's sketch.
+SKETCH = [f"sketch_{i}" for i in range(4)]
+
 
 def _level(count: np.ndarray) -> np.ndarray:
     """Document counts on a scale of 1 to 127: exact to 32, then in steps of a quarter doubling."""
@@ -57,6 +60,17 @@ def _shared_by(marks: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return np.where(total > 1, _level(total), 0).astype(np.uint8)
 
 
+def _sketches(tokens: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text, in hashed places, whether an odd number of its tokens fell there.
+
+    Two sets differ in at least as many tokens as their sketches in bits.
+    """
+    places = 64 * len(SKETCH)
+    place = (mixed(tokens.view(np.uint64)) % np.uint64(places)).astype(np.int64)
+    fallen = np.bincount(owner * places + place, minlength=n_texts * places)
+    return np.packbits((fallen & 1).astype(np.uint8)).view(np.int64).reshape(n_texts, len(SKETCH))
+
+
 def _needed(a: Column, b: Column, percent: int) -> Column:
     """The least overlap of sets of ``a`` and ``b`` shingles that makes the pair similar."""
     return F.ceil(F.lit(percent) * (a + b) / F.lit(100 + percent) - F.lit(1e-9)).cast("int")
@@ -100,8 +114,9 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
 
     Documents with equal sets are one node.  Each node is first compared with
     one leader that it shares most rare shingles with.  Other candidate pairs
-    are compared only where the two are not joined yet, so a group of copies
-    costs one comparison per member, not one per pair.  Sets and shingles are
+    are compared only where the two are not joined yet and their sketches do not
+    rule them out, so a group of copies costs one comparison per member, not one
+    per pair.  Sets and shingles are
     compared as hashes of 56 bits or more.
     """
     spark = documents.sparkSession
@@ -117,7 +132,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         return rows_by_part(table["bucket"][0].as_py(), keys[first], _level(counts), bits, n_parts)
 
     def ordered_sets(texts: pa.ChunkedArray, found: pa.Table):
-        """Per text: node, size, and its shared shingles in the global order."""
+        """Per text: node, size, its shared shingles, how many they are, and their sketch."""
         keys, owner, n_texts = _shingles(texts, width)
         levels = lookup(keys >> short, *received(found)) if found.num_rows else np.zeros(len(keys), np.uint8)
         sizes = np.bincount(owner, minlength=n_texts)
@@ -127,11 +142,12 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         nodes = mixed(sums[ends] - sums[ends - sizes]).view(np.int64)
         tokens = (levels.astype(np.int64) << 56) | (keys >> np.uint64(8)).astype(np.int64)
         shared = order[levels[order] > 0]
-        return nodes, sizes, tokens[shared], np.bincount(owner[shared], minlength=n_texts)
+        sketches = _sketches(tokens[shared], owner[shared].astype(np.int64), n_texts)
+        return nodes, sizes, tokens[shared], np.bincount(owner[shared], minlength=n_texts), sketches
 
     def describe(table: pa.Table, found: pa.Table) -> pa.Table:
         """Every document's node; the shingles of one document per node that can have a partner."""
-        nodes, sizes, tokens, n_shared = ordered_sets(table["text"], found)
+        nodes, sizes, tokens, n_shared, sketches = ordered_sets(table["text"], found)
         able = (sizes > 0) & (100 * n_shared >= percent * sizes)
         first = np.zeros(len(nodes), dtype=bool)
         first[np.unique(nodes, return_index=True)[1]] = True
@@ -141,13 +157,15 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
             for end, count, spelled in zip(ends, n_shared, able & first)
         ]
         columns = {"doc_id": table["doc_id"], "bucket": table["bucket"], "node": nodes, "n": sizes.astype(np.int32)}
+        columns |= dict(zip(SKETCH, sketches.T.copy()))
         return pa.table(columns | {"tokens": pa.array(sets, pa.list_(pa.int64()))})
 
     by_bucket = texts.groupBy("bucket")
     levels = judged(by_bucket.applyInArrow(send, KEYS), _shared_by)
     described = write_and_read(
         by_bucket.cogroup(levels.groupBy("bucket")).applyInArrow(
-            describe, "doc_id long, bucket int, node long, n int, tokens array<long>"
+            describe,
+            f"doc_id long, bucket int, node long, n int, {' long, '.join(SKETCH)} long, tokens array<long>",
         ),
         work_dir(spark, "shingle_sets"),
     )
@@ -158,7 +176,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         spelled.groupBy("node").agg(F.min("bucket").alias("kept"), F.count("*").alias("times")).filter("times > 1").drop("times"),
         work_dir(spark, "repeated_sets"),
     )
-    sets = spelled.join(repeated, "node", "left").filter("kept is null or kept = bucket").select("node", "n", "tokens")
+    sets = spelled.join(repeated, "node", "left").filter("kept is null or kept = bucket").select("node", "n", *SKETCH, "tokens")
 
     # Where fragments end: typical quartiles of a set in the global order.
     quartiles = [F.percentile(F.get("tokens", (F.size("tokens") * i / FRAGMENTS).cast("int")), 0.5) for i in range(1, FRAGMENTS)]
@@ -169,7 +187,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     early = F.col("n") - F.ceil(F.lit(percent) * F.col("n") / 100 - F.lit(1e-9)).cast("int") + 1 - alone
     postings = (
         sets.filter(early > 0)
-        .select("node", "n", alone.alias("alone"), F.posexplode(F.slice("tokens", 1, early)).alias("at", "token"))
+        .select("node", "n", *SKETCH, alone.alias("alone"), F.posexplode(F.slice("tokens", 1, early)).alias("at", "token"))
         .withColumn("at", F.col("at") + F.col("alone"))
     )
     leaders = (
@@ -190,13 +208,16 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     grouped = postings.join(joined, "node", "left").withColumn("group", F.coalesce("group", "node"))
     mixed_tokens = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low != high").select("token")
     open_postings = grouped.join(mixed_tokens, "token")
-    left, right = (open_postings.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "at", "group")]) for s in "ab")
+    left, right = (open_postings.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "alone", "at", "group", *SKETCH)]) for s in "ab")
     needed = _needed(F.col("n_a"), F.col("n_b"), percent)
+    differing = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH)
+    bearable = F.col("n_a") - F.col("alone_a") + F.col("n_b") - F.col("alone_b") - 2 * needed
     rest = (
         left.join(right, "token")
         .filter(
             (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b"))
             & (F.col("at_a") <= F.col("n_a") - needed) & (F.col("at_b") <= F.col("n_b") - needed)
+            & (differing <= bearable)
         )
         .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .distinct()
