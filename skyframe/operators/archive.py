@@ -30,6 +30,18 @@ def candidate_files(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     return files.filter(F.col("path").rlike(image_path_pattern(root)))
 
 
+def newest_versions(files: DataFrame) -> DataFrame:
+    """One row per path: a row with its latest ``modification_time``.
+
+    Ties go to the largest content checksum, so the choice does not depend on
+    row order.  Older versions leave before exact copies are dropped.
+    """
+    marked = files.withColumn("_version", F.struct("modification_time", F.xxhash64("content").alias("sum")))
+    newest = marked.groupBy("path").agg(F.max("_version").alias("_newest"))
+    kept = marked.join(newest, "path").filter(F.col("_version").eqNullSafe(F.col("_newest")))
+    return kept.drop("_version", "_newest").dropDuplicates(["path"])
+
+
 def scan_images(files: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """``path, length`` of every image file; the file bytes are never read."""
     return candidate_files(files.select("path", "length"), root)

@@ -48,8 +48,10 @@ def card_value(card: Column) -> Column:
     return F.when(quoted, string_value).otherwise(plain)
 
 
-def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> DataFrame:
-    """``path, status, header`` for every file: status is ok, empty or no_end.
+def primary_headers(
+    files: DataFrame, prefix: int = HEADER_PREFIX_BYTES, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """``path``, the ``carried`` columns, ``status`` and ``header`` of every file: status is ok, empty or no_end.
 
     ``header`` maps keyword (columns 1-8, trimmed) to value text for cards
     with ``= `` in columns 9-10 before the ``END`` card; the first of repeated
@@ -57,9 +59,10 @@ def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> Data
     are computed once per file rather than once per use.
     """
     text = F.decode(header_bytes(prefix=prefix), "ISO-8859-1")
-    cards = files.select("path", "length", F.regexp_extract_all(text, F.lit("(?s)(.{80})"), 1).alias("cards"))
+    cards = files.select("path", *carried, "length", F.regexp_extract_all(text, F.lit("(?s)(.{80})"), 1).alias("cards"))
     ended = cards.select(
         "path",
+        *carried,
         "length",
         "cards",
         F.array_position(
@@ -68,6 +71,7 @@ def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> Data
     )
     valued = ended.select(
         "path",
+        *carried,
         "length",
         "end",
         F.filter(
@@ -77,6 +81,7 @@ def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> Data
     )
     entries = valued.select(
         "path",
+        *carried,
         "length",
         "end",
         F.transform(
@@ -92,7 +97,7 @@ def primary_headers(files: DataFrame, prefix: int = HEADER_PREFIX_BYTES) -> Data
     # The parse leaves through a generator: filters on its output cannot be
     # pushed below it, where they would inline the whole parse once per
     # use of the header map.
-    return keyed.select("path", F.inline(F.array(parsed)))
+    return keyed.select("path", *carried, F.inline(F.array(parsed)))
 
 
 def read_headers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,8 +108,8 @@ def read_headers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
-def pointing_rows(parsed: DataFrame) -> DataFrame:
-    """Pointing columns and a rejection reason (null when valid) from primary_headers rows.
+def pointing_rows(parsed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Pointing columns, a rejection reason (null when valid) and the ``carried`` columns of primary_headers rows.
 
     Reasons in order: empty, no_end, missing_<KEY>, bad_number, empty_filter.
     """
@@ -124,6 +129,7 @@ def pointing_rows(parsed: DataFrame) -> DataFrame:
         filter_band(filt).alias("filter"),
         header_text(h, "RUNID").alias("runid"),
         reason.alias("reason"),
+        *carried,
     )
 
 

@@ -217,7 +217,7 @@ def detect_catalog(
     recorded = measured.filter(F.col("label") == -1).select(
         "path", F.lit("ok").alias("status"), F.from_json("header_json", "map<string,string>").alias("header")
     )
-    pointing_rows = headers.pointing_rows(recorded).join(recorded.select("path", "header"), "path")
+    pointing_rows = headers.pointing_rows(recorded, ("header",))
     extra = [F.try_element_at("header", F.lit(k)).alias(k.lower()) for k in header_keys]
     pointings = pointing_rows.filter(F.col("reason").isNull()).select(*headers.POINTING_COLUMNS, *extra)
     objects = measured.filter(F.col("label") >= 0).drop("header_json")

@@ -2,14 +2,12 @@
 
 Each micro-batch of listing rows is run through the full detection chain
 (decode, local background, threshold, segmentation, deblending, cleaning,
-measurement, header values).  The batch records, in folders named after its
-id and partitioned by path bucket, the catalog rows of its files and the
-version (modification time) of every file it saw; a replayed batch
-overwrites its own folders.  It then recomputes the touched buckets of the
-``catalog`` table from the newest recorded version of each path, so a
-rewritten file replaces its earlier rows (even when the new version has no
-detections) and a stop and restart lose or repeat nothing.  Detection works
-frame by frame, so the table equals a batch catalog of every file seen.
+measurement, header values).  The batch records the catalog rows of its files
+and the version (modification time) of every file it saw.  Reading the
+catalog keeps the rows of each path's newest version, so a rewritten file
+replaces its earlier rows, also when the new version has no detections.
+Detection works frame by frame, so the table equals a batch catalog of every
+file's newest version.
 """
 
 from __future__ import annotations
@@ -22,48 +20,24 @@ from pyspark.sql import functions as F
 from skyframe.operators import archive
 from skyframe.plans.frames import CATALOG_OUTPUT, detect_catalog
 from skyframe.sources.tables import MEASUREMENTS
-from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, read_recorded, written_buckets
+from skyframe.streaming.record import read_batches, write_batch
 
-
-# Schemas of one batch's file versions and catalog rows (and below their batch folders).
-VERSIONS_DDL = "path string, modification_time timestamp, batch_id bigint, bucket int"
+VERSIONS_DDL = "path string, modification_time timestamp"
 ROWS_DDL = (
     "path string, ra_deg double, dec_deg double, filter string, runid string, number bigint, ext_number bigint, "
     + ", ".join(f"{m} double" for m in MEASUREMENTS if m not in ("number", "ext_number"))
-    + ", batch_id bigint, bucket int"
 )
 
 
 def record_batch(
     batch: DataFrame, batch_id: int, target: str, root: str = archive.DEFAULT_ROOT, mesh: int = 64
-) -> list[int]:
-    """Detect and record one micro-batch of listing rows; returns the path buckets it touched."""
-    spark = batch.sparkSession
+) -> None:
+    """Detect and record one micro-batch of listing rows, the newest version of each path."""
     files = archive.candidate_files(batch, root)
-    versions = files.select(
-        "path", "modification_time", F.lit(batch_id).cast("bigint").alias("batch_id"), bucket_of("path").alias("bucket")
-    )
-    version_dir = os.path.join(target, "versions", f"batch={batch_id}")
-    versions.write.mode("overwrite").partitionBy("bucket").parquet(version_dir)
-    table = detect_catalog(files, deblend=True, clean=True, mesh=mesh)
-    rows = table.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(target, "rows", f"batch={batch_id}"))
-    return written_buckets(spark, version_dir, VERSIONS_DDL)
-
-
-def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
-    """Rebuild the ``touched`` buckets of the catalog from each path's newest version."""
-    if not touched:
-        return
-    in_touched = F.col("bucket").isin(touched)
-    versions = read_recorded(spark, os.path.join(target, "versions"), VERSIONS_DDL + ", batch int").filter(in_touched)
-    newest = versions.groupBy("path").agg(
-        F.max_by("batch_id", F.struct("modification_time", "batch_id")).alias("batch_id")
-    )
-    rows = read_recorded(spark, os.path.join(target, "rows"), ROWS_DDL + ", batch int")
-    rows = rows.filter(in_touched).drop("batch", "bucket")
-    current = rows.join(newest, ["path", "batch_id"], "left_semi").select(*CATALOG_OUTPUT)
-    overwrite_buckets(current, os.path.join(target, "catalog"), touched)
+    rows = detect_catalog(archive.newest_versions(files), deblend=True, clean=True, mesh=mesh)
+    write_batch(rows, os.path.join(target, "rows"), batch_id)
+    versions = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    write_batch(versions, os.path.join(target, "versions"), batch_id)
 
 
 def start(
@@ -85,14 +59,17 @@ def start(
         .parquet(source_dir)
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh(batch.sparkSession, target, record_batch(batch, batch_id, target, root))
+    def record(batch: DataFrame, batch_id: int) -> None:
+        record_batch(batch, batch_id, target, root)
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
 
 
 def catalog(spark: SparkSession, target: str) -> DataFrame:
     """The catalog table as of the batches processed so far."""
-    return read_buckets(spark, os.path.join(target, "catalog"), list(CATALOG_OUTPUT))
+    versions = read_batches(spark, os.path.join(target, "versions"), VERSIONS_DDL)
+    newest = versions.groupBy("path").agg(F.max_by("batch", F.struct("modification_time", "batch")).alias("batch"))
+    rows = read_batches(spark, os.path.join(target, "rows"), ROWS_DDL)
+    return rows.join(newest, ["path", "batch"], "left_semi").select(*CATALOG_OUTPUT)

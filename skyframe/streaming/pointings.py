@@ -2,13 +2,10 @@
 
 The listing arrives as Parquet files in a folder (one file per delivery).
 Each micro-batch parses the primary headers of its files (natively, reading
-only header bytes) and records the results in a folder named after the batch
-id, partitioned by path bucket; a replayed batch overwrites its own folder.
-It then recomputes, for the buckets it touched, each path's entry from its
-most recent file version seen so far, and overwrites those buckets of the
-``entries`` table (pointings, and rejected files with their reason).  With
-the stream's checkpoint a stop and restart lose or repeat nothing, and each
-path appears at most once.
+only header bytes) and records the results with each file's modification
+time.  Reading the table picks every path's most recent version, so each path
+appears at most once, and with the stream's checkpoint a stop and restart
+lose or repeat nothing.
 """
 
 from __future__ import annotations
@@ -19,41 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import archive, headers
-from skyframe.streaming.buckets import bucket_of, overwrite_buckets, read_buckets, read_recorded, written_buckets
+from skyframe.streaming.record import read_batches, write_batch
 
 QUARANTINE_COLUMNS = ["path", "reason"]
-ENTRY_COLUMNS = [*headers.POINTING_COLUMNS, "reason"]
-RECORD_COLUMNS = ("ra_deg", "dec_deg", "filter", "runid", "reason")
-# Schema of one batch's records, and of all batches below their batch folders.
-BATCH_DDL = (
-    "path string, ra_deg double, dec_deg double, filter string, runid string, reason string, "
-    "modification_time timestamp, batch_id bigint, bucket int"
+ENTRY_DDL = (
+    "path string, ra_deg double, dec_deg double, filter string, runid string, reason string, modification_time timestamp"
 )
-RECORD_DDL = BATCH_DDL + ", batch int"
 
 
-def record_batch(batch: DataFrame, batch_id: int, target: str, root: str = archive.DEFAULT_ROOT) -> list[int]:
-    """Parse and record one micro-batch of listing rows; returns the path buckets it touched."""
-    spark = batch.sparkSession
+def record_batch(batch: DataFrame, batch_id: int, target: str, root: str = archive.DEFAULT_ROOT) -> None:
+    """Parse and record one micro-batch of listing rows."""
     files = archive.candidate_files(batch, root)
-    rows = headers.pointing_rows(headers.primary_headers(files))
-    rows = rows.join(files.select("path", "modification_time"), "path")
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("bucket", bucket_of("path"))
-    folder = os.path.join(target, "batches", f"batch={batch_id}")
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
-    return written_buckets(spark, folder, BATCH_DDL)
-
-
-def refresh(spark: SparkSession, target: str, touched: list[int]) -> None:
-    """Recompute the entries (pointings and rejected files) of the ``touched`` path buckets."""
-    if not touched:
-        return
-    recorded = read_recorded(spark, os.path.join(target, "batches"), RECORD_DDL)
-    recorded = recorded.filter(F.col("bucket").isin(touched))
-    newest = F.max_by(F.struct(*RECORD_COLUMNS), F.struct("modification_time", "batch"))
-    latest = recorded.groupBy("path").agg(newest.alias("r")).select("path", "r.*")
-    # Pointings and quarantine form one table (reason null when accepted): one write.
-    overwrite_buckets(latest.select(*ENTRY_COLUMNS), os.path.join(target, "entries"), touched)
+    parsed = headers.pointing_rows(headers.primary_headers(files, carried=("modification_time",)), ("modification_time",))
+    write_batch(parsed, os.path.join(target, "entries"), batch_id)
 
 
 def start(
@@ -75,16 +50,20 @@ def start(
         .parquet(source_dir)
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh(batch.sparkSession, target, record_batch(batch, batch_id, target, root))
+    def record(batch: DataFrame, batch_id: int) -> None:
+        record_batch(batch, batch_id, target, root)
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def _entries(spark: SparkSession, target: str) -> DataFrame:
-    return read_buckets(spark, os.path.join(target, "entries"), ENTRY_COLUMNS)
+    """Each path's entry from its most recent version: a pointing, or the reason why there is none."""
+    entries = read_batches(spark, os.path.join(target, "entries"), ENTRY_DDL)
+    entry = F.struct("ra_deg", "dec_deg", "filter", "runid", "reason")
+    newest = F.max_by(entry, F.struct("modification_time", "batch"))
+    return entries.groupBy("path").agg(newest.alias("newest")).select("path", "newest.*")
 
 
 def pointing_table(spark: SparkSession, target: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import duckdb
 from conftest import assert_same_rows, tables
 
+from skyframe.operators.archive import DEFAULT_ROOT, newest_versions
 from skyframe.plans import archive, frames, runs
 from skyframe.streaming import catalog, detector_runs, pointings
 
@@ -154,3 +155,25 @@ def test_catalog_stream_survives_a_delivery_without_images(spark, data_root, tmp
         query.awaitTermination()
     expected = frames.build_catalog(spark, tables_dir).collect()
     assert_same_rows(catalog.catalog(spark, str(tmp_path / "c")).collect(), expected)
+
+
+def listing_row(path: str, day: int, ra: float):
+    """A made-up listing row: an image file that holds a primary header only."""
+    import datetime as dt
+
+    cards = ["SIMPLE  =                    T", f"RA_DEG  = {ra}", "DEC_DEG = 52.0", "FILTER  = 'g.MP9401'", "RUNID   = '05AL01'", "END"]
+    content = "".join(card.ljust(80) for card in cards).ljust(2880).encode()
+    return path, dt.datetime(2020, 1, day, tzinfo=dt.timezone.utc), len(content), bytearray(content)
+
+
+def test_newest_of_two_versions_in_one_batch_counts(spark, tmp_path):
+    path = f"{DEFAULT_ROOT}/g/a.fits"
+    old, new = listing_row(path, 1, 10.0), listing_row(path, 2, 20.0)
+    for name, rows in (("old_first", [old, new]), ("new_first", [new, old, new])):
+        batch = spark.createDataFrame(rows, "path string, modification_time timestamp, length bigint, content binary")
+        assert [r.modification_time for r in newest_versions(batch).collect()] == [
+            r.modification_time for r in batch.orderBy("modification_time", ascending=False).limit(1).collect()
+        ]
+        target = str(tmp_path / name)
+        pointings.record_batch(batch, 0, target)
+        assert [r.ra_deg for r in pointings.pointing_table(spark, target).collect()] == [20.0]
