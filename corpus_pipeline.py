@@ -32,8 +32,8 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, without the lines that many of them share."""
-    cleaned = drop_frequent_lines(docs)
+    """Every document, without the lines that many different texts share; copies keep their text for the next stage."""
+    cleaned = drop_frequent_lines(docs, spare_copies=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

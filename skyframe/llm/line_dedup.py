@@ -12,7 +12,9 @@ from skyframe.session import work_dir
 from skyframe.sources.store import write_and_read
 
 
-def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_key_chars: int = 1) -> DataFrame:
+def drop_frequent_lines(
+    documents: DataFrame, min_documents: int = 10, min_key_chars: int = 1, spare_copies: bool = False
+) -> DataFrame:
     """``documents`` whose ``text`` lacks the lines found in ``min_documents`` documents or more.
 
     Lines are compared by key: ASCII white space stripped at both ends, A-Z in
@@ -22,6 +24,10 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_key_c
     empty.  Rows that share a ``doc_id`` count as one document and lose the
     same keys; null ids count as one document too.
 
+    With ``spare_copies`` a line counts once per distinct text, however many
+    documents repeat that text, and a text that would lose all its lines stays
+    whole.  So a later step can still keep one of each group of copies.
+
     Keys are compared as 64-bit hashes.  Line positions and hashes are written
     once; the text itself moves only in the last join, by ``doc_id``.
     """
@@ -38,9 +44,10 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_key_c
         work_dir(spark, "line_keys"),
     )
     # A null id must count as a document, which count(distinct) alone would skip.
+    counted = F.struct("_text_hash" if spare_copies else "_id")
     frequent = (
         lines.groupBy("_key")
-        .agg(F.count_distinct(F.struct("_id")).alias("_documents"))
+        .agg(F.count_distinct(counted).alias("_documents"))
         .filter(F.col("_documents") >= min_documents)
         .select("_key")
     )
@@ -66,6 +73,10 @@ def drop_frequent_lines(documents: DataFrame, min_documents: int = 10, min_key_c
     )
     # Filters that follow must not be moved below the generator, where each would split the text anew.
     cleaned = joined.select("_row", F.explode(F.array(results)).alias("_new"))
+    if spare_copies:
+        emptied = (F.col("_new.n_dropped") > 0) & (F.length(stripped(F.col("_new.text"))) == 0)
+        whole = F.struct(F.col("_row.text").alias("text"), "_new.n_lines", F.lit(0).cast("long").alias("n_dropped"))
+        cleaned = cleaned.select("_row", F.when(emptied, whole).otherwise(F.col("_new")).alias("_new"))
     return cleaned.select(
         *[F.col("_new.text") if c == "text" else F.col("_row").getField(c).alias(c) for c in others],
         "_new.n_lines",

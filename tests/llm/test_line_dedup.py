@@ -55,3 +55,12 @@ def test_repeats_within_one_document_count_once(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.text for r in drop_frequent_lines(documents, 3).collect()} == {r[1] for r in rows}
     assert {r.text for r in drop_frequent_lines(documents, 2).collect()} == {"", "body"}
+
+
+def test_copies_can_be_spared(spark):
+    rows = [(i, "menu\nbody") for i in range(5)] + [(5, "menu\nother"), (6, "Menu"), (None, "menu\nbody")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.text for r in drop_frequent_lines(documents, 3).collect()} == {"", "other"}
+    spared = drop_frequent_lines(documents, 3, spare_copies=True).collect()
+    assert {(r.text, r.n_dropped) for r in spared} == {("body", 1), ("other", 1), ("Menu", 0)}
+    assert len(spared) == len(rows)

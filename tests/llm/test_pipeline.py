@@ -38,6 +38,15 @@ def test_stages_take_effect(spark, tables_dir):
     assert docs.filter("text like '%Our team%'").count() == 0
 
 
+def test_one_of_many_copies_stays(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    alone = corpus_pipeline.drop_common_lines(spark, docs, tables_dir).filter("doc_id = 5").first()
+    copied = spark.range(200, 230).withColumnRenamed("id", "doc_id").crossJoin(docs.filter("doc_id = 5").drop("doc_id"))
+    cleaned = corpus_pipeline.drop_common_lines(spark, docs.unionByName(copied), tables_dir).cache()
+    kept = corpus_pipeline.keep_one_of_each_group(spark, cleaned, tables_dir)
+    assert kept.filter("doc_id = 5 or doc_id >= 200").collect() == [alone] and alone.n_chars > 500
+
+
 def test_run_packs_what_is_left(spark, tables_dir):
     packed = corpus_pipeline.run(spark, tables_dir)
     assert {100, 101, 102}.isdisjoint({r.doc_id for r in packed.select("doc_id").collect()})
