@@ -12,11 +12,14 @@ shuffle, which absorbs hot keys such as a repeated position.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.functions.columns import as_integer_text, hash_below, magnitude_abs, sample_hash
 from skyframe.operators.pointings import sky_cells
+from skyframe.session import cut_lineage
 from skyframe.sources.tables import MEASUREMENTS
 
 CATALOG_COLUMNS = ("path",) + MEASUREMENTS
@@ -324,6 +327,42 @@ def exposure_depth(catalog: DataFrame, pointings: DataFrame, snr: float = 10.0)
     return joined.select("path", "filter", "runid", "detections", "measured", "depth_mag")
 
 
+def _meet_leaders(det: DataFrame, size: float) -> DataFrame:
+    """``det`` plus ``s``, the brightest cell leader within ``size`` degrees; null where none is that close."""
+    leader = F.struct(
+        F.col("mag_iso").alias("l_mag"),
+        F.col("path").alias("l_path"),
+        F.col("ext_number").alias("l_ext"),
+        F.col("number").alias("l_number"),
+        F.col("ra").alias("l_ra"),
+        F.col("dec").alias("l_dec"),
+    )
+    leaders = det.groupBy("cx", "cy").agg(F.min(leader).alias("l")).select("cx", "cy", "l.*")
+    # Each leader is offered to three cells in its own band and in the two beside it, by that band's steps.
+    banded = leaders.withColumn("cy", F.explode(F.array(*[F.col("cy") + step for step in (-1, 0, 1)])))
+    middle, around = _sky_cell(F.col("l_ra"), F.col("cy"), size), _cells_around(F.col("cy"), size)
+    nearby = F.array_distinct(F.array(*[F.pmod(middle + step, around) for step in (-1, 0, 1)]))
+    reach = banded.withColumn("cx", F.explode(nearby))
+    apart = F.abs(F.pmod(F.col("ra") - F.col("l_ra") + 180, F.lit(360.0)) - 180)
+    separation = F.hypot(apart * F.cos(F.radians("dec")), F.col("dec") - F.col("l_dec"))
+    # A leader always meets itself, also at a position that is not a number.
+    itself = (
+        F.col("path").eqNullSafe(F.col("l_path"))
+        & F.col("ext_number").eqNullSafe(F.col("l_ext"))
+        & F.col("number").eqNullSafe(F.col("l_number"))
+    )
+    offered = F.struct("l_mag", "l_path", "l_ext", "l_number", "l_ra", "l_dec")
+    return (
+        det.join(reach, ["cx", "cy"])
+        .groupBy("path", "ext_number", "number")
+        .agg(
+            F.first(F.struct("ra", "dec", "mag_iso", "cx", "cy")).alias("d"),
+            F.min(F.when((separation <= F.lit(size)) | itself, offered)).alias("s"),
+        )
+        .select("path", "ext_number", "number", "d.*", "s")
+    )
+
+
 def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFrame:
     """Group repeated detections of the same sky source, without pairing detections.
 
@@ -331,14 +370,15 @@ def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFr
     cells at least ``radius_arcsec`` wide and high; each cell elects a leader, its brightest detection (smallest magnitude, ties by
     path, extension and number).  Each detection then meets the leaders of
     its 3 by 3 block of cells - at most nine, however crowded the field - and
-    joins the brightest one within the radius, or leads its own source when
-    none is that close.  Per source: the leader's identity and position, the
+    joins the brightest one within the radius.  The detections that no leader
+    reached elect leaders among themselves, until none is left; leaders of one
+    cell lie farther apart than the radius, so a few rounds suffice.  Per source: the leader's identity and position, the
     detections and exposures (images) in it, the mean magnitude and its
     population scatter over detections with a magnitude (not 99).
     """
     size = float(radius_arcsec) / 3600.0
     placed = dedup_catalog(catalog).filter(F.col("alpha_sky").isNotNull() & F.col("delta_sky").isNotNull())
-    det = placed.select(
+    unmet = placed.select(
         "path",
         "ext_number",
         "number",
@@ -347,38 +387,19 @@ def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFr
         "mag_iso",
         _sky_band(F.col("delta_sky"), size).alias("cy"),
     ).withColumn("cx", _sky_cell(F.col("ra"), F.col("cy"), size))
-    rank = F.struct("mag_iso", "path", "ext_number", "number")
-    leader = F.struct(
-        F.col("path").alias("l_path"),
-        F.col("ext_number").alias("l_ext"),
-        F.col("number").alias("l_number"),
-        F.col("ra").alias("l_ra"),
-        F.col("dec").alias("l_dec"),
-        F.col("mag_iso").alias("l_mag"),
-    )
-    leaders = det.groupBy("cx", "cy").agg(F.min_by(leader, rank).alias("l")).select("cx", "cy", "l.*")
-    # Each leader is offered to three cells in its own band and in the two beside it, by that band's steps.
-    banded = leaders.withColumn("cy", F.explode(F.array(*[F.col("cy") + step for step in (-1, 0, 1)])))
-    middle, around = _sky_cell(F.col("l_ra"), F.col("cy"), size), _cells_around(F.col("cy"), size)
-    nearby = F.array_distinct(F.array(*[F.pmod(middle + step, around) for step in (-1, 0, 1)]))
-    reach = banded.withColumn("cx", F.explode(nearby))
-    apart = F.abs(F.pmod(F.col("ra") - F.col("l_ra") + 180, F.lit(360.0)) - 180)
-    separation = F.hypot(apart * F.cos(F.radians("dec")), F.col("dec") - F.col("l_dec"))
-    near = det.join(reach, ["cx", "cy"]).filter(separation <= F.lit(size))
-    best = near.groupBy("path", "ext_number", "number").agg(
-        F.min_by(
-            F.struct("l_path", "l_ext", "l_number", "l_ra", "l_dec"),
-            F.struct("l_mag", "l_path", "l_ext", "l_number"),
-        ).alias("s")
-    )
-    assigned = det.join(best, ["path", "ext_number", "number"], "left").select(
+    rounds = []
+    while not rounds or not unmet.isEmpty():
+        met = cut_lineage(_meet_leaders(unmet, size))
+        rounds.append(met.filter("s is not null"))
+        unmet = met.filter("s is null").drop("s")
+    assigned = reduce(DataFrame.unionByName, rounds).select(
         "path",
         "mag_iso",
-        F.coalesce(F.col("s.l_path"), F.col("path")).alias("source_path"),
-        F.coalesce(F.col("s.l_ext"), F.col("ext_number")).alias("source_ext_number"),
-        F.coalesce(F.col("s.l_number"), F.col("number")).alias("source_number"),
-        F.coalesce(F.col("s.l_ra"), F.col("ra")).alias("ra"),
-        F.coalesce(F.col("s.l_dec"), F.col("dec")).alias("dec"),
+        F.col("s.l_path").alias("source_path"),
+        F.col("s.l_ext").alias("source_ext_number"),
+        F.col("s.l_number").alias("source_number"),
+        F.col("s.l_ra").alias("ra"),
+        F.col("s.l_dec").alias("dec"),
     )
     mag = F.when(F.col("mag_iso") != 99, F.col("mag_iso"))
     return assigned.groupBy("source_path", "source_ext_number", "source_number", "ra", "dec").agg(

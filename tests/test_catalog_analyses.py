@@ -116,6 +116,18 @@ def test_close_pairs_are_one_source_anywhere_on_the_sky(spark):
     assert len(sources) == len(places) and {r.detections for r in sources} == {2}
 
 
+def test_faint_source_beside_a_brighter_one_in_its_cell(spark):
+    """Two made-up stars in opposite corners of one cell, each seen in 50 images."""
+    size, band = 1 / 3600, 36_000
+    step = 360 / steps_around(band, size)
+    rows = [(f"image{i}", number, 15.0 + 5 * number, (7 + at) * step, (band + at) * size) for i in range(50) for number, at in ((0, 0.05), (1, 0.95))]
+    rows.append(("image0", 2, 20.0, float("nan"), 3.0))
+    table = spark.createDataFrame(rows, "path string, number int, mag_iso double, alpha_sky double, delta_sky double")
+    others = [F.lit(1.0).alias(c) for c in ops.CATALOG_COLUMNS if c not in table.columns]
+    sources = ops.source_association(table.select("*", *others)).collect()
+    assert sorted((r.source_number, r.detections, r.exposures) for r in sources) == [(0, 50, 50), (1, 50, 50), (2, 1, 1)]
+
+
 def test_source_repeatability_against_python(spark, data_root):
     import math
 
@@ -163,7 +175,7 @@ def test_exposure_depth_against_python(spark, data_root):
 
 
 def association_by_definition(rows, radius_arcsec=1.0):
-    """Cell leaders and nearest-brightest assignment, written out in plain Python."""
+    """Cell leaders, elected again among those left, and nearest-brightest assignment, written out in plain Python."""
     import math
 
     r = radius_arcsec / 3600.0
@@ -172,26 +184,29 @@ def association_by_definition(rows, radius_arcsec=1.0):
         path, number, ext, mag, ra, dec = row[0], row[1], row[2], row[4], row[9], row[10]
         if ra is not None and dec is not None:
             seen[(path, ext, number)] = (ra, dec, mag)
-    cells = {}
-    for key, (ra, dec, mag) in seen.items():
-        cell = sky_cell(ra, dec, r)
-        cells.setdefault(cell, []).append(((mag, *key), key))
-    leaders = {cell: min(members)[1] for cell, members in cells.items()}
-    by_band = {}
-    for (_, band), lead in leaders.items():
-        by_band.setdefault(band, []).append(lead)
-    groups = {}
-    for key, (ra, dec, mag) in seen.items():
-        cy = math.floor(dec / r)
-        near = []
-        for band in (cy - 1, cy, cy + 1):  # every leader that may be close, by its own position
-            for lead in by_band.get(band, ()):
-                lra, ldec, lmag = seen[lead]
-                gap = abs((ra - lra + 180) % 360 - 180)
-                if math.hypot(gap * math.cos(math.radians(dec)), dec - ldec) <= r:
-                    near.append(((lmag, *lead), lead))
-        source = min(near)[1] if near else key
-        groups.setdefault(source, []).append((key[0], mag))
+    groups, unmet = {}, seen
+    while unmet:
+        cells = {}
+        for key, (ra, dec, mag) in unmet.items():
+            cells.setdefault(sky_cell(ra, dec, r), []).append((mag, *key))
+        by_band = {}
+        for (_, band), members in cells.items():
+            by_band.setdefault(band, []).append(min(members)[1:])
+        left = {}
+        for key, (ra, dec, mag) in unmet.items():
+            cy = math.floor(dec / r)
+            near = []
+            for band in (cy - 1, cy, cy + 1):  # every leader that may be close, by its own position
+                for lead in by_band.get(band, ()):
+                    lra, ldec, lmag = seen[lead]
+                    gap = abs((ra - lra + 180) % 360 - 180)
+                    if math.hypot(gap * math.cos(math.radians(dec)), dec - ldec) <= r:
+                        near.append(((lmag, *lead), lead))
+            if near:
+                groups.setdefault(min(near)[1], []).append((key[0], mag))
+            else:
+                left[key] = seen[key]
+        unmet = left
     out = []
     for source, members in groups.items():
         mags = [m for _, m in members if m != 99]
