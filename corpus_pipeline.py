@@ -38,14 +38,29 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    first = similar_documents(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One row of every group of near copies: the one with the smallest id.
+
+    Rows with a null id take part like all others; one of them stays only
+    where no row of its group has an id.  Rows that share an id are judged
+    each by its own text.
+    """
+    # Written once, so that every later read sees the same row numbers.
+    rows = write_and_read(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("mark"), F.struct(*docs.columns).alias("doc")
+        ),
+        work_dir(spark, "numbered_rows"),
+    )
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark", "row")
+    first = groups.join(rows.select("row", "mark", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark passage."""
-    return drop_contaminated(docs, read_table(spark, tables_dir, "benchmark")).select(*docs.columns)
+    """Documents that hold no benchmark passage; rows with a null or shared id are judged each by its own text."""
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct(*docs.columns).alias("doc"))
+    return drop_contaminated(rows, read_table(spark, tables_dir, "benchmark")).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,9 +53,25 @@ def test_run_packs_what_is_left(spark, tables_dir):
     assert packed.filter("doc_id < 30").select("doc_id").distinct().count() > 15
 
 
-def test_awkward_rows(spark, awkward, tables_dir):
+@pytest.fixture(scope="module")
+def plain(awkward):
+    """The awkward rows with the columns of a documents table."""
+    return awkward.selectExpr("doc_id", "text", "lang", "source", "cast(null as long) as n_chars")
+
+
+def test_rows_without_an_id_of_their_own(spark, plain, tables_dir):
+    kept = corpus_pipeline.keep_one_of_each_group(spark, plain, tables_dir).select("doc_id", "text").collect()
+    once = {(r.doc_id, r.text) for r in plain.collect()} - {(5, "a B c D")}
+    assert sorted(map(tuple, kept), key=repr) == sorted(once, key=repr)
+    passage = spark.read.parquet(f"{tables_dir}/benchmark.parquet").first().text
+    leaked = plain.filter("text = 'one'").selectExpr("cast(null as long) as doc_id", f"'{passage}' as text", "lang", "source", "n_chars")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, plain.unionByName(leaked), tables_dir)
+    assert sorted(clean.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_awkward_rows(spark, plain, tables_dir):
     folder = work_dir(spark, "test_tables")
-    plain = awkward.selectExpr("doc_id", "text", "lang", "source", "cast(null as long) as n_chars")
     plain.write.parquet(f"{folder}/documents.parquet")
     spark.read.parquet(f"{tables_dir}/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
-    assert corpus_pipeline.run(spark, folder).count() > 0
+    packed = corpus_pipeline.run(spark, folder)
+    assert packed.count() > 0 and packed.filter("doc_id is null").count() == 1
