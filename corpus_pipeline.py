@@ -25,7 +25,13 @@ SPARE_BITS = 256
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language; texts without letters and streams of random characters go."""
+    """Documents in a language; texts without letters and streams of random characters go.
+
+    Languages are learned from the table's own labels.  Without any labelled
+    text, every document with a letter stays; an empty table stays empty.
+    """
+    if docs.filter("text is not null and lang is not null").isEmpty():
+        return docs.filter(F.col("text").rlike("\\p{L}"))
     found = identify_languages(docs, train_language_model(docs))
     excess = (F.col("bits_per_byte") - MAX_BITS) * F.octet_length("text")
     return found.filter((F.col("lang_pred") != UNDETERMINED) & (excess <= SPARE_BITS)).select(*docs.columns)

@@ -6,6 +6,7 @@ import random
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from skyframe.session import work_dir
 
@@ -75,3 +76,14 @@ def test_awkward_rows(spark, plain, tables_dir):
     spark.read.parquet(f"{tables_dir}/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and packed.filter("doc_id is null").count() == 1
+
+
+def test_tables_without_labels(spark, plain, tables_dir):
+    unlabelled = plain.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_languages(spark, unlabelled, tables_dir)
+    expected = [r for r in unlabelled.collect() if any(c.isalpha() for c in r.text or "")]
+    assert sorted(kept.collect(), key=repr) == sorted(expected, key=repr)
+    folder = work_dir(spark, "test_tables")
+    plain.filter("false").write.parquet(f"{folder}/documents.parquet")
+    spark.read.parquet(f"{tables_dir}/benchmark.parquet").write.parquet(f"{folder}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, folder).count() == 0
