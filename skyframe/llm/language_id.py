@@ -115,13 +115,14 @@ def _build(languages: list[str], grams: np.ndarray, language: np.ndarray, counts
 def train_language_model(labelled: DataFrame, texts_per_language: int = 1000) -> LanguageModel:
     """A model from the columns ``text`` and ``lang``.
 
-    It learns from about ``texts_per_language`` whole texts of each language,
-    chosen by hash, so the statistics stay small at any corpus size.  Rows
-    without text or language are left out; no rows at all is an error.
+    It learns from about ``texts_per_language`` different texts of each
+    language, chosen by hash, so the statistics stay small at any corpus size.
+    A text counts once, however many rows repeat it.  Rows without text or
+    language are left out; no rows at all is an error.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    available = dict(rows.groupBy("lang").count().collect())
+    available = dict(rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not available:
         raise ValueError("no labelled texts to learn languages from")
     languages = sorted(available)
@@ -129,7 +130,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 1000) ->
         F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / available[lang]))]),
         F.col("lang"),
     )
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).distinct()
 
     def count(batches):
         for batch in batches:

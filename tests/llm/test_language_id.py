@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from skyframe.llm.language_id import identify_languages, train_language_model
@@ -25,6 +26,14 @@ def test_small_samples_still_learn(labelled):
     assert right / total > 0.93
 
 
+def test_copies_count_once(spark, labelled):
+    copied = labelled.filter("lang = 'en'").orderBy("doc_id").limit(3).crossJoin(spark.range(500)).select(*labelled.columns)
+    alone, among_copies = (train_language_model(t, texts_per_language=30) for t in (labelled, labelled.unionByName(copied)))
+    assert alone.languages == among_copies.languages
+    for ours, theirs in zip(alone.grams + alone.bits, among_copies.grams + among_copies.bits):
+        assert np.array_equal(ours, theirs)
+
+
 def test_awkward_rows(awkward, no_documents, labelled):
     model = train_language_model(awkward)
     found = identify_languages(awkward, model)
