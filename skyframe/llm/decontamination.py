@@ -18,6 +18,12 @@ from skyframe.session import cut_lineage
 #: One row per mask: 1 takes the word at that position, 0 skips it.
 MASKS = ("11011011", "11101101")
 
+#: Items under this many words are searched for by runs of up to three equal words, which every match of theirs has.
+SHORT_WORDS = 16
+
+#: Items under this many words must occur word by word.
+EXACT_WORDS = 8
+
 #: Benchmark text that is broadcast at a time; a larger benchmark is searched for in blocks of this size.
 BLOCK_BYTES = 4 << 20
 
@@ -93,28 +99,37 @@ def benchmark_overlaps(
     Columns: ``doc_id``, ``item_id``, ``score`` (see :func:`overlap_score`),
     ``start_word`` (where the item would begin in the document; negative when
     its head is missing) and ``item_words``.  A pair is reported from a score
-    of ``min_score``, or one below the item's length for shorter items.
+    of ``min_score``, or from what a shorter item scores with one in five of its
+    words replaced.  Items under ``EXACT_WORDS`` words must occur unchanged.
 
     Texts are compared in lower case without punctuation.  Null and empty
-    texts, and items shorter than a mask, overlap with nothing.  Rows that
+    texts overlap with nothing.  Rows that
     share a ``doc_id`` are reported once, with their best overlap, and so are
     items that share an ``item_id``.
 
     The benchmark is broadcast in blocks of about ``block_bytes`` bytes of
     text, and each block is searched for in all documents.
     """
-    span = max(map(len, masks))
+    words = F.size("_words")
+    run = F.when(words < max(SHORT_WORDS, *map(len, masks)), F.least(words, F.lit(3))).otherwise(0)
     items = cut_lineage(
-        benchmark.select("item_id", normal_words(F.col("text")).alias("_words")).filter(F.size("_words") >= span)
+        benchmark.select("item_id", normal_words(F.col("text")).alias("_words")).filter(words > 0).withColumn("_run", run)
     )
-    n_blocks = -(-(items.agg(F.sum(F.octet_length(F.array_join("_words", " ")))).first()[0] or 1) // block_bytes)
+    sizes = items.groupBy("_run").agg(F.sum(F.octet_length(F.array_join("_words", " ")))).collect()
     texts = documents.select("doc_id", normal_words(F.col("text")).alias("_words"))
-    block = F.pmod(F.xxhash64("item_id", "_words"), F.lit(n_blocks))
-    blocks = [_aligned(texts, items.filter(block == number), masks) for number in range(n_blocks)]
+    blocks = []
+    for length, size in sizes or [(0, 1)]:
+        n_blocks = -(-size // block_bytes)
+        block = F.pmod(F.xxhash64("item_id", "_words"), F.lit(n_blocks))
+        seeds = ("1" * length,) if length else masks
+        blocks += [_aligned(texts, items.filter((F.col("_run") == length) & (block == n)), seeds) for n in range(n_blocks)]
+    item_words = F.col("item_words")
+    replaced = F.floor(item_words / 5)
+    needed = F.when(item_words < EXACT_WORDS, item_words).otherwise(F.least(F.lit(min_score), item_words - 2 * replaced))
     scored = (
         reduce(DataFrame.unionByName, blocks)
         .withColumn("score", overlap_score(F.col("segment"), F.col("item")))
-        .filter(F.col("score") >= F.least(F.lit(min_score), F.col("item_words") - 1))
+        .filter(F.col("score") >= needed)
     )
     best = F.max(F.struct("score", (-F.col("start_word")).alias("_before"), "item_words"))
     return (

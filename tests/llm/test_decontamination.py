@@ -42,6 +42,20 @@ def test_planted_passages_are_found(planted):
     assert places[0] == 50 and places[50] == -12 and places[51] == 30
 
 
+def test_short_items_bear_replaced_words(spark):
+    rng = random.Random(5)
+    cases = [(8, [0]), (9, [4]), (11, [5]), (14, [4, 9]), (15, [3, 7, 11]), (7, []), (2, []), (1, [])]
+    cases += [(7, [3]), (8, [2, 5]), (3, [0])]  # too much is replaced in these
+    items = [prose(rng, length) for length, _ in cases]
+    rows = []
+    for i, (item, (_, places)) in enumerate(zip(items, cases)):
+        changed = ["replaced" if at in places else word for at, word in enumerate(item)]
+        rows.append((i, " ".join(prose(rng, 40) + changed + (prose(rng, 40) if i % 2 else []))))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start_word) for r in found} == {(i, i, 40) for i in range(8)}
+
+
 def test_blocks_of_the_benchmark_find_the_same(planted):
     documents, benchmark, _ = planted
     whole, parts = (benchmark_overlaps(documents, benchmark, block_bytes=b) for b in (1 << 20, 500))
