@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
-from conftest import assert_same_rows, tables
+from tablecheck import assert_same_rows, tables
 from pyspark.sql import functions as F
 
 from skyframe.operators import catalog as ops

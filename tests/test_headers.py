@@ -7,7 +7,7 @@ import re
 
 import duckdb
 import pytest
-from conftest import assert_same_rows, tables
+from tablecheck import assert_same_rows, tables
 
 from skyframe.plans import archive
 

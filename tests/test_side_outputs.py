@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
-from conftest import assert_same_rows, tables
+from tablecheck import assert_same_rows, tables
 
 from skyframe.plans import archive, catalog, runs
 
