@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm.decontamination import benchmark_overlaps
+from skyframe.llm.divergence import source_divergence
 from skyframe.llm.language_id import identify_languages, train_language_model
 from skyframe.llm.line_dedup import drop_frequent_lines
 from skyframe.llm.packing import pack_documents
@@ -16,6 +17,7 @@ from skyframe.llm.repeated_passages import remove_repeated_passages
 from skyframe.llm.sharding import shard_documents
 from skyframe.llm.shingle_join import similar_documents
 from skyframe.llm.token_counts import count_tokens
+from skyframe.llm.toxicity import score_toxicity, train_toxicity_model
 from skyframe.llm.training_order import write_training_order, written_sequences
 from skyframe.session import work_dir
 from skyframe.sources.tables import read_table
@@ -45,6 +47,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and each source's most telling terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality counts, the rules it failed and whether it is kept."""
     judged = judge_quality(read_table(spark, tables_dir, "documents"))
@@ -78,6 +85,22 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (~_learnable()).alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def toxic_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
+    """How likely every document is toxic, by models that learned from two thirds of the labels."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").distinct()
+    model = train_toxicity_model(documents.filter(_learnable()).join(labels, "doc_id"))
+    scored = score_toxicity(documents, model)
+    return scored.select(
+        "doc_id",
+        (~_learnable()).alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        "text_ratio",
+        "stretch_ratio",
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     documents = read_table(spark, tables_dir, "documents")

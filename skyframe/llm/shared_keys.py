@@ -40,8 +40,8 @@ def unpack(packed: bytes, count: int) -> np.ndarray:
     return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
 
-def bucketed(documents: DataFrame) -> tuple[DataFrame, int, int]:
-    """``doc_id``, ``text`` and a ``bucket``; the number of buckets; the bits a key needs.
+def bucketed(documents: DataFrame, *carried: str) -> tuple[DataFrame, int, int]:
+    """``doc_id``, ``text``, the ``carried`` columns and a ``bucket``; the number of buckets; the bits a key needs.
 
     Buckets hold about ``BUCKET_BYTES`` of text, less where the collection is
     too small to keep all cores busy.  Keys get enough bits that about one in fifty
@@ -51,7 +51,7 @@ def bucketed(documents: DataFrame) -> tuple[DataFrame, int, int]:
     n_buckets = max(4 * documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / BUCKET_BYTES))
     bits = min(64, 6 + math.ceil(math.log2(size / 4 + 2)))
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_buckets)).cast("int").alias("bucket")
-    return documents.select("doc_id", "text", bucket), n_buckets, bits
+    return documents.select("doc_id", "text", *carried, bucket), n_buckets, bits
 
 
 def rows_by_part(bucket: int, keys: np.ndarray, marks: np.ndarray, bits: int, n_parts: int) -> pa.Table:
