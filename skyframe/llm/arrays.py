@@ -13,6 +13,9 @@ _ROOT = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _INVERSE = np.uint64(pow(int(_ROOT), -1, 2**64))
 _powers: dict[int, np.ndarray] = {}
 
+#: Powers kept between calls; a longer text works its own out anew.
+_KEPT_POWERS = 1 << 21
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit hashes of 64-bit integers."""
@@ -27,12 +30,14 @@ _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 def _power(base: np.uint64, count: int) -> np.ndarray:
-    """``base ** 0, 1, ... count - 1`` modulo 2**64, kept for the next call."""
+    """``base ** 0, 1, ... count - 1`` modulo 2**64; the first ones are kept for the next call."""
     known = _powers.get(int(base))
     if known is None or len(known) < count:
         steps = np.full(max(count, 1 << 16), base, dtype=np.uint64)
         steps[0] = 1
-        known = _powers[int(base)] = np.cumprod(steps)
+        known = np.cumprod(steps)
+        if len(known) <= _KEPT_POWERS:
+            _powers[int(base)] = known
     return known[:count]
 
 
@@ -52,7 +57,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.ChunkedArray | pa.Array, max_bytes: int = 2 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.ChunkedArray | pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """``texts`` in order, in pieces of about ``max_bytes`` bytes; a longer text is a piece of its own."""
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         if not len(chunk):

@@ -139,7 +139,12 @@ def benchmark_overlaps(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``documents`` without those that overlap a benchmark item; rows that share a ``doc_id`` go together."""
-    found = benchmark_overlaps(documents, benchmark, **options).select(F.col("doc_id").alias("_found")).distinct()
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_item_words: int = EXACT_WORDS, **options) -> DataFrame:
+    """``documents`` without those that overlap a benchmark item; rows that share a ``doc_id`` go together.
+
+    Items under ``min_item_words`` words drop nothing: an answer such as "4" occurs
+    everywhere and proves no leak.
+    """
+    telling = benchmark.filter(F.size(normal_words(F.col("text"))) >= min_item_words)
+    found = benchmark_overlaps(documents, telling, **options).select(F.col("doc_id").alias("_found")).distinct()
     return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")

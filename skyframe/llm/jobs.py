@@ -126,4 +126,4 @@ def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = work_dir(spark, "training_order")
     documents = read_table(spark, tables_dir, "documents")
     write_training_order(documents, _tokenizer("byte_bpe_50k.json"), 50256, target)
-    return written_sequences(spark, target).drop("ids")
+    return written_sequences(spark, target, with_ids=False)

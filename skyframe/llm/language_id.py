@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyframe.llm.arrays import slices, text_bytes
 from skyframe.session import ship_package
@@ -26,6 +27,9 @@ UNDETERMINED = "und"
 #: A text that costs more bits per byte than evenly likely letters and blanks fits no language.
 MAX_BITS = math.log2(27)
 
+#: Code lengths held at a time, over all languages.
+JUDGED_NUMBERS = 1 << 20
+
 # Letters in lower case; every other ASCII character reads as a blank.
 _READ_AS = np.arange(256, dtype=np.uint32)
 _READ_AS[:128] = 32
@@ -156,9 +160,14 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 1000) ->
 def _judge(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Language, its probability, and bits per byte of each text."""
     grams, offsets = _grams(texts)
-    sums = np.zeros((len(grams) + 1, len(model.languages)))
-    np.cumsum(model.code_lengths(grams), axis=0, out=sums[1:])
-    bits = sums[offsets[1:]] - sums[offsets[:-1]]
+    bits = np.zeros((len(texts), len(model.languages)))
+    # A few thousand bytes at a time: each needs a number for every language.
+    step = max(1000, JUDGED_NUMBERS // len(model.languages))
+    for begin in range(0, len(grams), step):
+        owner = np.searchsorted(offsets, np.arange(begin, min(begin + step, len(grams))), side="right") - 1
+        firsts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        lengths = model.code_lengths(grams[begin : begin + step])
+        bits[owner[firsts]] += np.add.reduceat(lengths, firsts, axis=0, dtype=np.float64)
     best = bits.argmin(axis=1)
     least = bits.min(axis=1)
     score = 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1)
@@ -181,7 +190,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ship_package(spark)
     documents = documents.drop("lang_pred", "score", "bits_per_byte")
     shared = spark.sparkContext.broadcast(model)
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    schema = StructType([*documents.schema, *StructType.fromDDL("lang_pred string, score double, bits_per_byte double")])
 
     def identify(batches):
         for batch in batches:
@@ -192,4 +201,4 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 columns[name] = np.concatenate([np.zeros(0), *[f[i] for f in found]])
             yield pa.record_batch(columns)
 
-    return documents.mapInArrow(identify, f"{fields}, lang_pred string, score double, bits_per_byte double")
+    return documents.mapInArrow(identify, schema)

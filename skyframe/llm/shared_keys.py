@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Text that one task holds at a time; a longer text is in a bucket by itself or with few others.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 
 KEYS = "bucket int, part int, keys binary, marks binary"
 _SCHEMA = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("marks", pa.binary())])

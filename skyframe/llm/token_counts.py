@@ -25,6 +25,9 @@ from skyframe.session import ship_package
 
 CHUNK = 64
 
+#: Compiled states of words that a worker keeps from one batch of texts to the next.
+MAX_STATES = 100_000
+
 # Character classes; the letters are those of the contractions 's 't 'm 'd 're 've 'll.
 LETTER, STMD, R, V, L, E, NUMBER, OTHER, QUOTE, BLANK, SPACE, END = range(12)
 # States, named for what has been read of the current word.
@@ -127,6 +130,10 @@ class WordTransducer:
                     self.token_at.append(None)
                 node = self.children[node][byte]
             self.token_at[node] = number
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all compiled states; they are compiled again when next met."""
         self.neighbours: dict[tuple[int, int], bool] = {}
         first = ((0, None, 0),)
         self.states = [first]
@@ -212,6 +219,8 @@ class TokenCounter:
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         """Tokens per text; none for null.  A special token's own text counts as that token."""
+        if len(self.words.states) > MAX_STATES:
+            self.words.forget()
         parts, parts_of = [], []
         for text in texts.to_pylist():
             own = [text or ""]

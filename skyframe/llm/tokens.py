@@ -16,7 +16,7 @@ from skyframe.llm.arrays import _BYTE_VALUES, _SPACE, sums_between, text_bytes
 class Remembered:
     """Numbers already worked out for hashed keys, as sorted arrays."""
 
-    def __init__(self, limit: int = 4_000_000):
+    def __init__(self, limit: int = 1_000_000):
         self.limit = limit
         self.keys = np.zeros(0, np.uint64)
         self.values = np.zeros(0, np.int64)
@@ -67,6 +67,7 @@ class TokenIds:
     def _forget(self) -> None:
         self.seen = Remembered()
         self.ids = array("I")
+        self.starts, self.lengths = array("q"), array("q")  # of each remembered piece's ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and the number of ids of each text; null text has none."""
@@ -84,15 +85,17 @@ class TokenIds:
             found = []
             for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
                 ids = encoding.ids
-                found.append(len(self.ids) << 24 | len(ids))
+                found.append(len(self.starts))
+                self.starts.append(len(self.ids))
+                self.lengths.append(len(ids))
                 self.ids.extend(ids)
             return np.array(found, dtype=np.int64)
 
         places = self.seen.values_of(sums_between(_BYTE_VALUES[data], starts, ends), encode)
-        lengths = places & 0xFFFFFF
+        lengths = np.frombuffer(self.lengths, dtype=np.int64)[places]
         out = np.cumsum(lengths)
-        index = np.repeat((places >> 24) - (out - lengths), lengths) + np.arange(out[-1])
-        ids = np.frombuffer(self.ids, dtype=np.uint32)[index]
+        index = np.repeat(np.frombuffer(self.starts, dtype=np.int64)[places] - (out - lengths), lengths) + np.arange(out[-1])
+        ids = np.frombuffer(self.ids, dtype=np.uint32)[index] if out[-1] else np.zeros(0, np.uint32)
         before = np.append(0, out)[np.searchsorted(starts, offsets)]
         return ids, np.diff(before)
 

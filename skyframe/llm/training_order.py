@@ -115,27 +115,29 @@ def write_training_order(
     return n_sequences
 
 
-def written_sequences(spark, target: str, size: int = 1024, shard_sequences: int = 4096, width: int = 2) -> DataFrame:
-    """One row per sequence in the shards at ``target``: its slot, file, first byte, checksum and ids."""
+def written_sequences(
+    spark, target: str, size: int = 1024, shard_sequences: int = 4096, width: int = 2, with_ids: bool = True
+) -> DataFrame:
+    """One row per sequence in the shards at ``target``: its slot, file, first byte, checksum and, if asked, ids."""
     ship_package(spark)
     stride = (size + 1) * width
 
     def split(batches):
         for batch in batches:
             for path, shard, content in zip(*(batch[c] for c in ("path", "shard", "content"))):
-                rows = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, stride)
-                at = np.arange(len(rows))
-                ids = [row[:-width].tobytes() for row in rows]
-                yield pa.record_batch(
-                    {
+                rows = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, stride)[:, :-width]
+                for begin in range(0, len(rows), 256):
+                    block = [row.tobytes() for row in rows[begin : begin + 256]]
+                    at = begin + np.arange(len(block))
+                    columns = {
                         "slot": shard.as_py() * shard_sequences + at,
-                        "path": [path.as_py()] * len(rows),
+                        "path": pa.repeat(path, len(block)),
                         "first_byte": at * stride,
-                        "ids_crc32": [zlib.crc32(row) for row in ids],
-                        "ids": pa.array(ids, pa.binary()),
+                        "ids_crc32": [zlib.crc32(row) for row in block],
                     }
-                )
+                    yield pa.record_batch(columns | ({"ids": pa.array(block, pa.binary())} if with_ids else {}))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(target)
     shards = files.select("path", F.regexp_extract("path", r"/part-(\d+)", 1).cast("long").alias("shard"), "content")
-    return shards.mapInArrow(split, "slot long, path string, first_byte long, ids_crc32 long, ids binary")
+    schema = "slot long, path string, first_byte long, ids_crc32 long" + (", ids binary" if with_ids else "")
+    return shards.mapInArrow(split, schema)

@@ -48,6 +48,26 @@ def test_one_of_many_copies_stays(spark, tables_dir):
     assert kept.filter("doc_id = 5 or doc_id >= 200").collect() == [alone] and alone.n_chars > 500
 
 
+def test_one_of_many_near_copies_stays_whole(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumns({"score": F.lit(7), "n_lines": F.lit("mine")})
+    text = docs.filter("doc_id = 5").first().text.replace("\nHome - News - Our team", "")
+    near = docs.filter("doc_id = 5").drop("doc_id").crossJoin(spark.range(200, 212).withColumnRenamed("id", "doc_id"))
+    near = near.withColumn("text", F.concat(F.lit(text + "\n"), F.lit("copy number "), F.col("doc_id").cast("string")))
+    docs = docs.filter("doc_id != 5").unionByName(near)
+    for stage in (corpus_pipeline.keep_languages, corpus_pipeline.drop_common_lines, corpus_pipeline.keep_one_of_each_group):
+        docs = stage(spark, docs, tables_dir).cache()
+    (kept,) = docs.filter("doc_id >= 200").collect()
+    assert kept.text.endswith("\ncopy number 200") and len(kept.text) > 0.9 * len(text)
+    assert {(r.score, r.n_lines) for r in docs.collect()} == {(7, "mine")}
+
+
+def test_short_benchmark_items_drop_nothing(spark, tables_dir):
+    folder = work_dir(spark, "test_tables")
+    spark.createDataFrame([(0, "the"), (1, "4"), (2, "of the")], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).count() == docs.count()
+
+
 def test_run_packs_what_is_left(spark, tables_dir):
     packed = corpus_pipeline.run(spark, tables_dir)
     assert {100, 101, 102}.isdisjoint({r.doc_id for r in packed.select("doc_id").collect()})
