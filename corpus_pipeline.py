@@ -32,24 +32,29 @@ def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """
     if docs.filter("text is not null and lang is not null").isEmpty():
         return docs.filter(F.col("text").rlike("\\p{L}"))
-    found = identify_languages(docs, train_language_model(docs))
+    # The other columns travel as one, so that none can clash with those that are added.
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    found = identify_languages(docs.select("text", others), train_language_model(docs))
     excess = (F.col("bits_per_byte") - MAX_BITS) * F.octet_length("text")
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & (excess <= SPARE_BITS)).select(*docs.columns)
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & (excess <= SPARE_BITS)).select("text", "doc.*").select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, without the lines that many different texts share; copies keep their text for the next stage."""
-    cleaned = drop_frequent_lines(docs, spare_copies=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Every document, without the lines found in many groups of near copies.
 
+    A line counts once per group, so that near copies do not take each other's text before the next stage keeps one.
+    """
+    rows, groups = _grouped(spark, docs)
+    rows = rows.select(F.col("row").alias("doc_id"), "doc.text", F.col("doc").dropFields("text").alias("doc"))
+    families = groups.select(F.col("row").alias("doc_id"), F.col("component_id").alias("family"))
+    cleaned = drop_frequent_lines(rows.join(families, "doc_id"), spare_copies=True, family="family").select("text", "doc.*")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of every group of near copies: the one with the smallest id.
 
-    Rows with a null id take part like all others; one of them stays only
-    where no row of its group has an id.  Rows that share an id are judged
-    each by its own text.
-    """
+def _grouped(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` (as ``doc``) by ``row`` number, with a ``mark`` of their text, and each row's group of near copies."""
     # Written once, so that every later read sees the same row numbers.
     rows = write_and_read(
         docs.select(
@@ -57,7 +62,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
         ),
         work_dir(spark, "numbered_rows"),
     )
-    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    return rows, similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of every group of near copies: the one with the smallest id.
+
+    Rows with a null id take part like all others; one of them stays only
+    where no row of its group has an id.  Rows that share an id are judged
+    each by its own text.
+    """
+    rows, groups = _grouped(spark, docs)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark", "row")
     first = groups.join(rows.select("row", "mark", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
     return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
