@@ -112,16 +112,10 @@ def flat_map_images(files: DataFrame, fn, schema: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            rows = {name: [] for name in arrow_schema.names}
-            for i, path in enumerate(paths):
-                cell = contents[i]
+            for path, cell in zip(batch.column("path").to_pylist(), batch.column("content")):
                 data = memoryview(cell.as_buffer()) if cell.is_valid else memoryview(b"")
-                for row in fn(path, data):
-                    for name in arrow_schema.names:
-                        rows[name].append(row.get(name))
-            arrays = [pa.array(rows[f.name], f.type) for f in arrow_schema]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                rows = list(fn(path, data))
+                arrays = [pa.array([row.get(f.name) for row in rows], f.type) for f in arrow_schema]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
     return spread(files.select("path", "content")).mapInArrow(run, schema)

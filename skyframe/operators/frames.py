@@ -62,6 +62,8 @@ def _ddl_names(ddl: str) -> list[str]:
     return names
 
 
+_EXTENSION = pa.schema([("path", pa.string()), ("ext_number", pa.int32()), ("reason", pa.string()), ("unit", pa.binary())])
+
 SCHEMA_OBJECT_COLUMNS = _ddl_names(SCHEMAS["objects"])
 
 
@@ -74,13 +76,7 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over the cluster's cores before a pixel stage.
-
-    A large listing already scans into many partitions and is left alone; a
-    listing that fits in fewer partitions than there are cores (one Parquet
-    row group holding many files) is redistributed round-robin, so frames
-    decode in parallel.
-    """
+    """Spread few partitions of whole files over the cluster's cores, for stages that need whole files."""
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -139,23 +135,68 @@ def _frames_of_files(batch, decode: bool, with_header: bool = False):
             if not hdu.is_image:
                 continue
             ext += 1
-            width, height = hdu.naxis
-            if not hdu.complete:
-                if decode:
-                    yield (path, ext, "truncated")
-                    continue
-            image = decode_image(buf, hdu) if decode and hdu.complete else None
-            yield _Frame(
-                path,
-                ext,
-                width,
-                height,
-                hdu.bitpix,
-                to_number(hdu.values.get("GAIN")),
-                _wcs_value(hdu.values),
-                hdu.complete,
-                image,
-            )
+            if decode and not hdu.complete:
+                yield (path, ext, "truncated")
+                continue
+            yield _decoded(path, ext, buf, hdu, decode)
+
+
+def _extension(path, number=None, reason=None, unit=None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v], f.type) for v, f in zip((path, number, reason, unit), _EXTENSION)], schema=_EXTENSION
+    )
+
+
+def image_extensions(files: DataFrame, with_headers: bool = False) -> DataFrame:
+    """Every complete 2-D image extension of ``files``, still encoded, as a row of its own.
+
+    ``unit`` holds the extension's header and data, cut out by their place in the file; only
+    headers are parsed.  Headers without ``END`` and data cut short have a
+    ``reason`` instead.  With ``with_headers`` each primary header is a row too, numbered 0.
+    So the extensions of one large file can go to many tasks.
+    """
+    ship_package(files.sparkSession)
+    bound_arrow_batches(files.sparkSession)
+
+    def cut(batches):
+        for batch in batches:
+            for path, cell in zip(batch.column("path").to_pylist(), batch.column("content")):
+                buf = memoryview(cell.as_buffer()) if cell.is_valid else memoryview(b"")
+                if with_headers:
+                    end = read_header(buf, 0)[1]
+                    if end is not None:
+                        yield _extension(path, 0, None, buf[:end])
+                ext = 0
+                for hdu in walk_hdus(buf):
+                    if isinstance(hdu, str):
+                        yield _extension(path, None, hdu)
+                    elif hdu.is_image:
+                        ext += 1
+                        unit = buf[hdu.header_start : hdu.data_start + hdu.data_bytes]
+                        yield _extension(path, ext, None, unit) if hdu.complete else _extension(path, ext, "truncated")
+
+    return files.select("path", "content").mapInArrow(cut, "path string, ext_number int, reason string, unit binary")
+
+
+def _frames_of_extensions(batch):
+    """Yield what :func:`_frames_of_files` does, from the rows of :func:`image_extensions`."""
+    for path, ext, reason, unit in zip(*[batch.column(name) for name in _EXTENSION.names]):
+        path, ext, reason = path.as_py(), ext.as_py(), reason.as_py()
+        if reason:
+            yield (path, ext, reason)
+            continue
+        buf = memoryview(unit.as_buffer())
+        if ext == 0:
+            yield _Header(path, header_values(read_header(buf, 0)[0]))
+        else:
+            yield _decoded(path, ext, buf, next(walk_hdus(buf)))
+
+
+def _decoded(path: str, ext: int, buf, hdu, decode: bool = True) -> _Frame:
+    width, height = hdu.naxis
+    image = decode_image(buf, hdu) if decode and hdu.complete else None
+    gain = to_number(hdu.values.get("GAIN"))
+    return _Frame(path, ext, width, height, hdu.bitpix, gain, _wcs_value(hdu.values), hdu.complete, image)
 
 
 def _frames_of_frames(batch, decode: bool):
@@ -193,15 +234,22 @@ def _run_stage(df: DataFrame, emit, ddl: str, decode: bool = True, problems=None
     bound_arrow_batches(spark)
     schema = _arrow_schema(ddl)
     from_files = "content" in df.columns
-    if from_files:
-        source = spread(df.select("path", "content"))
+    cores = spark.sparkContext.defaultParallelism
+    # Few partitions of files leave cores idle, so their extensions are dealt out one by one.
+    apart = from_files and decode and df.rdd.getNumPartitions() < cores
+    if apart:
+        source = image_extensions(df, header is not None).repartition(4 * cores)
+    elif from_files:
+        source = df.select("path", "content")
     else:
         frame_columns = ("path", "ext_number", "width", "height", "bitpix", "gain", "pixels", "wcs")
         source = df.select(*[c for c in frame_columns if c in df.columns])
 
     def run(batches):
         for batch in batches:
-            if from_files:
+            if apart:
+                items = _frames_of_extensions(batch)
+            elif from_files:
                 items = _frames_of_files(batch, decode, header is not None)
             else:
                 items = _frames_of_frames(batch, decode)
@@ -273,6 +321,21 @@ def read_frames(df: DataFrame) -> DataFrame:
     return _run_stage(df, emit, SCHEMAS["frames"], problems=problem)
 
 
+def unreadable_frames(files: DataFrame) -> DataFrame:
+    """``path, ext_number, reason`` of data cut short (``truncated``) and headers without ``END`` (``no_end``).
+
+    Found from the headers alone; no pixel is decoded.
+    """
+
+    def emit(frame: _Frame):
+        return None if frame.complete else problem(frame.path, frame.ext, "truncated")
+
+    def problem(path, ext, reason):
+        return {"path": [path], "ext_number": [ext], "reason": [reason]}
+
+    return _run_stage(files, emit, KEY_DDL + ", reason string", decode=False, problems=problem)
+
+
 def frame_inventory(files: DataFrame) -> DataFrame:
     """Every 2-D image extension from headers alone: size, pixel type, gain, WCS, completeness."""
 

@@ -301,15 +301,16 @@ def deblend_object(
         leaves = next_leaves
     if len(leaves) < 2:
         return np.full(x.size, linear.min())
-    owner = np.full(x.size, -1)
-    scores = np.empty((len(leaves), x.size))
+    # Every pixel keeps only its best branch so far; pixels inside a branch stay with it.
+    owner = np.zeros(x.size, dtype=np.int64)
+    best = np.full(x.size, -np.inf)
     px, py = x.astype(np.float64), y.astype(np.float64)
     for k, leaf in enumerate(leaves):
-        owner[leaf] = k
         cx, cy, cov = _moments(px[leaf], py[leaf], filtered[leaf])
-        scores[k] = _gaussian_at(px, py, cx, cy, cov, filtered[leaf].max())
-    free = owner < 0
-    owner[free] = np.argmax(scores[:, free], axis=0)
+        score = _gaussian_at(px, py, cx, cy, cov, filtered[leaf].max())
+        score[leaf] = np.inf
+        better = score > best
+        owner[better], best[better] = k, score[better]
     labels = np.empty(x.size, dtype=np.int64)
     for k in range(len(leaves)):
         members = owner == k

@@ -14,7 +14,7 @@ from skyframe.functions.wcs import pixel_to_sky
 from skyframe.operators import archive, catalog, frames, headers, measurement
 from skyframe.plans.archive import SAMPLE_SEED
 from skyframe.session import cut_lineage, work_dir
-from skyframe.sources.store import write_and_read, write_with_quarantine
+from skyframe.sources.store import write_and_read
 from skyframe.sources.tables import MEASUREMENTS, read_table
 
 
@@ -49,10 +49,15 @@ def frame_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded pixels of every complete image extension; truncated data and END-less headers quarantined."""
-    decoded = frames.read_frames(_files(spark, tables_dir)).drop("wcs")
-    accepted, _ = write_with_quarantine(decoded, work_dir(spark, "read_frames"))
-    return accepted.select("path", "ext_number", "width", "height", "bitpix", "gain", "pixels")
+    """Decoded pixels of every complete image extension.
+
+    Truncated data and headers without ``END`` are set aside first, in a table of their own
+    that takes a pass over the headers; pixels are decoded when the result is read.
+    """
+    files = _files(spark, tables_dir)
+    write_and_read(frames.unreadable_frames(files), work_dir(spark, "unreadable_frames"))
+    decoded = frames.read_frames(files).filter("reason is null")
+    return decoded.select("path", "ext_number", "width", "height", "bitpix", "gain", "pixels")
 
 
 def frame_pixel_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

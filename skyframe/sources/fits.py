@@ -111,6 +111,7 @@ class Hdu:
     complete: bool
     naxis: list[int] = field(default_factory=list)
     bitpix: int | None = None
+    header_start: int = 0
 
     @property
     def is_image(self) -> bool:
@@ -152,7 +153,7 @@ def walk_hdus(buf):
                 size *= d
             data_bytes = abs(bitpix) // 8 * gcount * (pcount + size)
         complete = data_start + data_bytes <= n
-        yield Hdu(index, values, data_start, data_bytes, complete, dims, bitpix)
+        yield Hdu(index, values, data_start, data_bytes, complete, dims, bitpix, pos)
         if not complete:
             return
         pos = data_start + -(-data_bytes // BLOCK) * BLOCK
