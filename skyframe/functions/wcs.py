@@ -43,3 +43,34 @@ def pixel_to_sky(x, y, wcs) -> tuple[Column, Column]:
     dec = F.degrees(F.atan2(F.sin(d0) + nu * F.cos(d0), F.hypot(xi, q)))
     ok = is_tan(wcs)
     return F.when(ok, ra), F.when(ok, dec)
+
+
+def sky_to_pixel(ra, dec, wcs) -> tuple[Column, Column]:
+    """The 1-based pixel position of a sky position, the inverse of :func:`pixel_to_sky`.
+
+    Null for positions half a sky away, which the projection cannot show.
+    """
+    wcs = F.col(wcs) if isinstance(wcs, str) else wcs
+    a, d, d0 = F.radians(ra), F.radians(dec), F.radians(wcs["crval2"])
+    turn = a - F.radians(wcs["crval1"])
+    depth = F.sin(d0) * F.sin(d) + F.cos(d0) * F.cos(d) * F.cos(turn)
+    xi = F.degrees(F.cos(d) * F.sin(turn) / depth)
+    nu = F.degrees((F.cos(d0) * F.sin(d) - F.sin(d0) * F.cos(d) * F.cos(turn)) / depth)
+    det = wcs["cd11"] * wcs["cd22"] - wcs["cd12"] * wcs["cd21"]
+    x = wcs["crpix1"] + (wcs["cd22"] * xi - wcs["cd12"] * nu) / det
+    y = wcs["crpix2"] + (wcs["cd11"] * nu - wcs["cd21"] * xi) / det
+    ok = is_tan(wcs) & (depth > 0) & (det != 0)
+    return F.when(ok, x), F.when(ok, y)
+
+
+def pixel_scale(wcs) -> Column:
+    """The side of a pixel in degrees."""
+    wcs = F.col(wcs) if isinstance(wcs, str) else wcs
+    return F.sqrt(F.abs(wcs["cd11"] * wcs["cd22"] - wcs["cd12"] * wcs["cd21"]))
+
+
+def separation(ra1, dec1, ra2, dec2) -> Column:
+    """The great-circle distance of two sky positions in degrees, exact also for very close ones."""
+    ra1, dec1, ra2, dec2 = (F.radians(c) for c in (ra1, dec1, ra2, dec2))
+    half = F.sin((dec1 - dec2) / 2) ** 2 + F.cos(dec1) * F.cos(dec2) * F.sin((ra1 - ra2) / 2) ** 2
+    return F.degrees(2 * F.asin(F.least(F.lit(1.0), F.sqrt(half))))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.columns import as_integer_text, hash_below, magnitude_abs, sample_hash
 from skyframe.operators.pointings import sky_cells
+from skyframe.functions.cells import cells_around, sky_band, sky_cell
 from skyframe.session import cut_lineage
 from skyframe.sources.tables import MEASUREMENTS
 
@@ -259,28 +260,6 @@ def images_without_detections(pointings: DataFrame, catalog: DataFrame, succeede
     return pointings.join(done, "path", "left_anti").select("path", "filter", "runid")
 
 
-def _sky_band(dec: Column, size: float) -> Column:
-    """The declination band of height ``size`` (degrees) that holds ``dec``."""
-    return F.floor(dec / F.lit(size)).cast("bigint")
-
-
-def _cells_around(band: Column, size: float) -> Column:
-    """How many cells a declination band is cut into, each at least ``size`` degrees of sky wide.
-
-    All of a band uses one scale: the narrowest within two bands of its centre.
-    """
-    farthest = F.abs((band + F.lit(0.5)) * F.lit(size)) + F.lit(2 * size)
-    scale = F.when(farthest < 90, F.cos(F.radians(farthest))).otherwise(F.lit(0.0))
-    return F.greatest(F.lit(1), F.floor(F.lit(360.0) * scale / F.lit(size))).cast("bigint")
-
-
-def _sky_cell(ra: Column, band: Column, size: float) -> Column:
-    """The cell of right ascension ``ra`` in a declination band; 360 degrees is 0."""
-    around = _cells_around(band, size)
-    turn = F.pmod(ra, F.lit(360.0)) / F.lit(360.0)
-    return F.least(F.floor(turn * around).cast("bigint"), around - 1)
-
-
 def source_repeatability(catalog: DataFrame, pointings: DataFrame, cell_arcsec: float = 1.0) -> DataFrame:
     """How often each source was seen and how stable its magnitude is, per band.
 
@@ -294,8 +273,8 @@ def source_repeatability(catalog: DataFrame, pointings: DataFrame, cell_arcsec:
     placed = dedup_catalog(catalog).filter(
         (F.col("mag_iso") != 99) & F.col("alpha_sky").isNotNull() & F.col("delta_sky").isNotNull()
     )
-    cells = placed.withColumn("dec_cell", _sky_band(F.col("delta_sky"), size)).select(
-        "path", _sky_cell(F.col("alpha_sky"), F.col("dec_cell"), size).alias("ra_cell"), "dec_cell", "mag_iso"
+    cells = placed.withColumn("dec_cell", sky_band(F.col("delta_sky"), size)).select(
+        "path", sky_cell(F.col("alpha_sky"), F.col("dec_cell"), size).alias("ra_cell"), "dec_cell", "mag_iso"
     )
     return (
         cells.join(pointings.select("path", "filter"), "path")
@@ -327,8 +306,11 @@ def exposure_depth(catalog: DataFrame, pointings: DataFrame, snr: float = 10.0)
     return joined.select("path", "filter", "runid", "detections", "measured", "depth_mag")
 
 
-def _meet_leaders(det: DataFrame, size: float) -> DataFrame:
-    """``det`` plus ``s``, the brightest cell leader within ``size`` degrees; null where none is that close."""
+def _meet_leaders(det: DataFrame, size: float, candidates: DataFrame | None = None) -> DataFrame:
+    """``det`` plus ``s``, the brightest leader within ``size`` degrees; null where none is that close.
+
+    Each cell's leader is the brightest of its ``candidates``, by default of all its detections.
+    """
     leader = F.struct(
         F.col("mag_iso").alias("l_mag"),
         F.col("path").alias("l_path"),
@@ -337,10 +319,10 @@ def _meet_leaders(det: DataFrame, size: float) -> DataFrame:
         F.col("ra").alias("l_ra"),
         F.col("dec").alias("l_dec"),
     )
-    leaders = det.groupBy("cx", "cy").agg(F.min(leader).alias("l")).select("cx", "cy", "l.*")
+    leaders = (det if candidates is None else candidates).groupBy("cx", "cy").agg(F.min(leader).alias("l")).select("cx", "cy", "l.*")
     # Each leader is offered to three cells in its own band and in the two beside it, by that band's steps.
     banded = leaders.withColumn("cy", F.explode(F.array(*[F.col("cy") + step for step in (-1, 0, 1)])))
-    middle, around = _sky_cell(F.col("l_ra"), F.col("cy"), size), _cells_around(F.col("cy"), size)
+    middle, around = sky_cell(F.col("l_ra"), F.col("cy"), size), cells_around(F.col("cy"), size)
     nearby = F.array_distinct(F.array(*[F.pmod(middle + step, around) for step in (-1, 0, 1)]))
     reach = banded.withColumn("cx", F.explode(nearby))
     apart = F.abs(F.pmod(F.col("ra") - F.col("l_ra") + 180, F.lit(360.0)) - 180)
@@ -370,7 +352,7 @@ def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFr
     cells at least ``radius_arcsec`` wide and high; each cell elects a leader, its brightest detection (smallest magnitude, ties by
     path, extension and number).  Each detection then meets the leaders of
     its 3 by 3 block of cells - at most nine, however crowded the field - and
-    joins the brightest one within the radius.  The detections that no leader
+    joins the brightest one within the radius that itself joins no other.  The detections that no leader
     reached elect leaders among themselves, until none is left; leaders of one
     cell lie farther apart than the radius, so a few rounds suffice.  Per source: the leader's identity and position, the
     detections and exposures (images) in it, the mean magnitude and its
@@ -385,11 +367,16 @@ def source_association(catalog: DataFrame, radius_arcsec: float = 1.0) -> DataFr
         F.col("alpha_sky").alias("ra"),
         F.col("delta_sky").alias("dec"),
         "mag_iso",
-        _sky_band(F.col("delta_sky"), size).alias("cy"),
-    ).withColumn("cx", _sky_cell(F.col("ra"), F.col("cy"), size))
+        sky_band(F.col("delta_sky"), size).alias("cy"),
+    ).withColumn("cx", sky_cell(F.col("ra"), F.col("cy"), size))
     rounds = []
     while not rounds or not unmet.isEmpty():
-        met = cut_lineage(_meet_leaders(unmet, size))
+        # A leader that joins a brighter one leads nobody: its followers meet the others anew.
+        own = F.struct("path", "ext_number", "number").eqNullSafe(
+            F.struct(F.col("s.l_path").alias("path"), F.col("s.l_ext").alias("ext_number"), F.col("s.l_number").alias("number"))
+        )
+        leaders = cut_lineage(_meet_leaders(unmet, size)).filter(own)
+        met = cut_lineage(_meet_leaders(unmet, size, leaders))
         rounds.append(met.filter("s is not null"))
         unmet = met.filter("s is null").drop("s")
     assigned = reduce(DataFrame.unionByName, rounds).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.operators import catalog
+from skyframe.operators import catalog, matching
 from skyframe.operators.runs import chosen_runs, unique_run_metadata
 from skyframe.plans.archive import build_pointings
 from skyframe.session import work_dir
@@ -170,6 +170,11 @@ def source_association(spark: SparkSession, tables_dir: str, radius_arcsec: floa
     return catalog.source_association(_detections(spark, tables_dir), radius_arcsec)
 
 
+def band_colours(spark: SparkSession, tables_dir: str, radius_arcsec: float = 1.0) -> DataFrame:
+    """The g - r colour of every g detection with an r detection close to it."""
+    return matching.band_colours(_detections(spark, tables_dir), _pointings(spark, tables_dir), radius_arcsec=radius_arcsec)
+
+
 # --- DuckDB SQL stating what the catalog jobs return, over the same tables -----
 
 _DETECTION_HASH = (

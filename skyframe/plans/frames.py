@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.functions.wcs import pixel_to_sky
-from skyframe.operators import archive, catalog, frames, headers, measurement
-from skyframe.plans.archive import SAMPLE_SEED
+from skyframe.operators import archive, catalog, exposures, frames, headers, matching, measurement
+from skyframe.plans.archive import SAMPLE_SEED, build_pointings
 from skyframe.session import cut_lineage, work_dir
 from skyframe.sources.store import write_and_read
 from skyframe.sources.tables import MEASUREMENTS, read_table
@@ -295,3 +295,44 @@ def sampled_catalog(
     table = detect_catalog(chosen, deblend=True, clean=True, mesh=64)
     sampled = catalog.sample_sources(table, fraction, seed)
     return catalog.position_counts(sampled)
+
+
+def stack_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A deeper image of every pointing and band, as sky tiles averaged over its exposures."""
+    return exposures.stack_exposures(_files(spark, tables_dir), build_pointings(spark, tables_dir))
+
+
+def light_curves(spark: SparkSession, tables_dir: str, radius: float = 5.0) -> DataFrame:
+    """The brightness of every source of the stacked image in each single exposure that covers it."""
+    files = _files(spark, tables_dir)
+    rows = headers.pointing_rows(headers.primary_headers(files), ("header",)).filter("reason is null")
+    observed = write_and_read(
+        rows.select("path", "filter", "runid", F.try_element_at("header", F.lit("DATE-OBS")).alias("date_obs")),
+        work_dir(spark, "observed"),
+    )
+    found = catalog.dedup_catalog(read_table(spark, tables_dir, "frame_detections"))
+    sources = found.filter("alpha_sky is not null and delta_sky is not null").join(
+        observed.filter("runid = 'STACK'").select("path"), "path", "left_semi"
+    )
+    sources = sources.select(
+        F.col("path").alias("source_path"), F.col("ext_number").alias("source_ext"), F.col("number").alias("source_number"),
+        F.col("alpha_sky").alias("ra"), F.col("delta_sky").alias("dec"),
+    )
+    return exposures.light_curves(sources, files, observed.filter("runid != 'STACK'"), radius)
+
+
+def detection_vs_catalog(spark: SparkSession, tables_dir: str, radius: float = 3.0, target: str | None = None) -> DataFrame:
+    """Every delivered detection with the object that :func:`build_catalog` finds in its place.
+
+    Completeness and median flux ratio by band and magnitude are written beside the matches, below ``target``.
+    """
+    target = target or work_dir(spark, "detection_vs_catalog")
+    inventory = frames.frame_inventory(_files(spark, tables_dir)).select("path", "ext_number", "wcs")
+    matches = write_and_read(
+        matching.match_to_objects(
+            read_table(spark, tables_dir, "frame_detections"), build_catalog(spark, tables_dir), inventory, build_pointings(spark, tables_dir), radius
+        ),
+        f"{target}/matches",
+    )
+    matching.completeness(matches).write.mode("errorifexists").parquet(f"{target}/completeness")
+    return matches
