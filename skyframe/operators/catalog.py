@@ -335,11 +335,11 @@ def _meet_leaders(det: DataFrame, size: float, candidates: DataFrame | None = No
     )
     offered = F.struct("l_mag", "l_path", "l_ext", "l_number", "l_ra", "l_dec")
     return (
-        det.join(reach, ["cx", "cy"])
+        det.join(reach, ["cx", "cy"], "left")
         .groupBy("path", "ext_number", "number")
         .agg(
             F.first(F.struct("ra", "dec", "mag_iso", "cx", "cy")).alias("d"),
-            F.min(F.when((separation <= F.lit(size)) | itself, offered)).alias("s"),
+            F.min(F.when(F.col("l_ra").isNotNull() & ((separation <= F.lit(size)) | itself), offered)).alias("s"),
         )
         .select("path", "ext_number", "number", "d.*", "s")
     )

@@ -189,23 +189,31 @@ def association_by_definition(rows, radius_arcsec=1.0):
         cells = {}
         for key, (ra, dec, mag) in unmet.items():
             cells.setdefault(sky_cell(ra, dec, r), []).append((mag, *key))
-        by_band = {}
-        for (_, band), members in cells.items():
-            by_band.setdefault(band, []).append(min(members)[1:])
-        left = {}
-        for key, (ra, dec, mag) in unmet.items():
-            cy = math.floor(dec / r)
+        leaders = {min(members)[1:] for members in cells.values()}
+
+        def brightest(key):
+            """The brightest leader within the radius, by its own position."""
+            ra, dec, _ = seen[key]
             near = []
-            for band in (cy - 1, cy, cy + 1):  # every leader that may be close, by its own position
+            for band in range(math.floor(dec / r) - 1, math.floor(dec / r) + 2):
                 for lead in by_band.get(band, ()):
                     lra, ldec, lmag = seen[lead]
                     gap = abs((ra - lra + 180) % 360 - 180)
                     if math.hypot(gap * math.cos(math.radians(dec)), dec - ldec) <= r:
                         near.append(((lmag, *lead), lead))
-            if near:
-                groups.setdefault(min(near)[1], []).append((key[0], mag))
-            else:
+            return min(near)[1] if near else None
+
+        for _ in range(2):  # first among the leaders themselves: those that join another lead nobody
+            by_band = {}
+            for lead in leaders:
+                by_band.setdefault(math.floor(seen[lead][1] / r), []).append(lead)
+            leaders = {lead for lead in leaders if brightest(lead) == lead}
+        left = {}
+        for key, (_, _, mag) in unmet.items():
+            if (lead := brightest(key)) is None:
                 left[key] = seen[key]
+            else:
+                groups.setdefault(lead, []).append((key[0], mag))
         unmet = left
     out = []
     for source, members in groups.items():
