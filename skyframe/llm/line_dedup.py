@@ -17,7 +17,7 @@ def drop_frequent_lines(
     min_documents: int = 10,
     min_key_chars: int = 1,
     spare_copies: bool = False,
-    family: str | None = None,
+    families: DataFrame | None = None,
 ) -> DataFrame:
     """``documents`` whose ``text`` lacks the lines found in ``min_documents`` documents or more.
 
@@ -31,7 +31,7 @@ def drop_frequent_lines(
     With ``spare_copies`` a line counts once per distinct text, however many
     documents repeat that text, and a text that would lose all its lines stays
     whole.  So a later step can still keep one of each group of copies.  With
-    ``family``, a column that near copies have in common, a line counts once per family instead.
+    ``families`` (``doc_id`` and ``family``, which near copies have in common), a line counts once per family instead.
 
     Keys are compared as 64-bit hashes.  Line positions and hashes are written
     once; the text itself moves only in the last join, by ``doc_id``.
@@ -45,13 +45,16 @@ def drop_frequent_lines(
     # Rows of one doc_id are told apart by the hash of their text.
     row = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")]
     lines = write_and_read(
-        documents.select(*row, F.col(family or "doc_id").alias("_family"), F.posexplode(keys).alias("_pos", "_key")).filter(F.col("_key").isNotNull()),
+        documents.select(*row, F.posexplode(keys).alias("_pos", "_key")).filter(F.col("_key").isNotNull()),
         work_dir(spark, "line_keys"),
     )
     # A null id must count as a document, which count(distinct) alone would skip.
-    counted = F.struct("_family" if family else "_text_hash" if spare_copies else "_id")
+    counted, found = F.struct("_text_hash" if spare_copies else "_id"), lines
+    if families is not None:
+        named = families.select(F.col("doc_id").alias("_id"), F.col("family").alias("_family"))
+        counted, found = F.struct("_family"), lines.select("_id", "_key").join(named, "_id")
     frequent = (
-        lines.groupBy("_key")
+        found.groupBy("_key")
         .agg(F.count_distinct(counted).alias("_documents"))
         .filter(F.col("_documents") >= min_documents)
         .select("_key")
