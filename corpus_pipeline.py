@@ -44,27 +44,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A line counts once per group, so that near copies do not take each other's text before the next stage keeps one.
     """
-    rows, groups = _grouped(spark, docs)
-    rows = rows.select(F.col("row").alias("doc_id"), "doc.text", F.col("doc").dropFields("text").alias("doc"))
-    families = groups.select(F.col("row").alias("doc_id"), F.col("component_id").alias("family"))
-    cleaned = drop_frequent_lines(rows.join(families, "doc_id"), spare_copies=True, family="family").select("text", "doc.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", others)
+    families = similar_documents(rows.select("doc_id", "text")).select("doc_id", F.col("component_id").alias("family"))
+    cleaned = drop_frequent_lines(rows, spare_copies=True, families=families).select("text", "doc.*")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
 
 
-def _grouped(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` (as ``doc``) by ``row`` number, with a ``mark`` of their text, and each row's group of near copies."""
-    # Written once, so that every later read sees the same row numbers.
-    rows = write_and_read(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("mark"), F.struct(*docs.columns).alias("doc")
-        ),
-        work_dir(spark, "numbered_rows"),
-    )
-    return rows, similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
-
-
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of every group of near copies: the one with the smallest id.
 
@@ -72,7 +60,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     where no row of its group has an id.  Rows that share an id are judged
     each by its own text.
     """
-    rows, groups = _grouped(spark, docs)
+    # Written once, so that every later read sees the same row numbers.
+    rows = write_and_read(
+        docs.select(
+            F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("mark"), F.struct(*docs.columns).alias("doc")
+        ),
+        work_dir(spark, "numbered_rows"),
+    )
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "mark", "row")
     first = groups.join(rows.select("row", "mark", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
     return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
