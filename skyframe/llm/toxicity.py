@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyframe.llm.arrays import slices, text_bytes
-from skyframe.session import ship_package
+from skyframe.session import ship_package, work_dir
+from skyframe.sources.store import write_and_read
 
 #: Characters that are counted together: four of context and the one they predict.
 ORDER = 5
@@ -193,6 +194,8 @@ def train_toxicity_model(labelled: DataFrame, curve_texts: int = 4000) -> Toxici
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
+    # Three passes read the texts, so whatever joined them to their labels runs only once.
+    rows = write_and_read(rows, work_dir(spark, "labelled_texts"))
     found = {row.toxic: row.n for row in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = {kind: min(1 / 8, curve_texts / 2 / n) for kind, n in found.items()}
     cut = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0)) * (1 << 30)
