@@ -20,7 +20,6 @@ from skyframe.llm.token_counts import count_tokens
 from skyframe.llm.toxicity import score_toxicity, train_toxicity_model
 from skyframe.llm.training_order import write_training_order, written_sequences
 from skyframe.session import work_dir
-from skyframe.sources.store import write_and_read
 from skyframe.sources.tables import read_table
 
 
@@ -89,11 +88,9 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
     """How likely every document is toxic, by models that learned from two thirds of the labels."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    # Written first, so that Spark knows the labels' size when it picks the join: a small table leaves the texts in place.
-    labels = write_and_read(
-        read_table(spark, tables_dir, "labels").select("doc_id", "toxic").distinct(), work_dir(spark, "toxicity_labels")
-    )
-    model = train_toxicity_model(documents.filter(_learnable()).join(labels, "doc_id"))
+    # Labels grow with the corpus, so they meet the texts in a shuffle at every size and are never broadcast.
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(_learnable()).distinct()
+    model = train_toxicity_model(documents.filter(_learnable()).join(labels.hint("merge"), "doc_id"))
     scored = score_toxicity(documents, model)
     return scored.select(
         "doc_id",
