@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyframe.operators import catalog, matching
+from skyframe.operators import catalog, matching, zero_points
 from skyframe.operators.runs import chosen_runs, unique_run_metadata
 from skyframe.plans.archive import build_pointings
 from skyframe.session import work_dir
@@ -175,6 +175,11 @@ def band_colours(spark: SparkSession, tables_dir: str, radius_arcsec: float = 1.
     return matching.band_colours(_detections(spark, tables_dir), _pointings(spark, tables_dir), radius_arcsec=radius_arcsec)
 
 
+def relative_zero_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exposure's zero point on one magnitude scale per band, from the sources that exposures share."""
+    return zero_points.relative_zero_points(_detections(spark, tables_dir), _pointings(spark, tables_dir))
+
+
 # --- DuckDB SQL stating what the catalog jobs return, over the same tables -----
 
 _DETECTION_HASH = (
