@@ -27,28 +27,52 @@ EXACT_WORDS = 8
 #: Benchmark text that is broadcast at a time; a larger benchmark is searched for in blocks of this size.
 BLOCK_BYTES = 4 << 20
 
+#: Words of a text that are searched at a time; more where items are long.
+STRETCH_WORDS = 1024
+
+
+def _lower(text: Column) -> Column:
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
+def _words(lower: Column) -> Column:
+    return F.array_remove(F.split(lower, "[^\\p{L}\\p{N}]+"), "")
+
 
 def normal_words(text: Column) -> Column:
     """Lower-case runs of letters and digits; no words for null text."""
-    found = F.split(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\p{N}]+")
-    return F.array_remove(found, "")
+    return _words(_lower(text))
+
 
+def _stretches(documents: DataFrame, size: int, reach: int) -> DataFrame:
+    """A row per ``size`` words of each text: ``doc_id``, the position ``_from`` of the first, and ``_words``.
 
-def _seed_hashes(words: Column, start: Column, masks: tuple[str, ...]) -> Column:
-    """One hash per mask for the window of ``words`` at ``start``."""
-    return F.array(
-        *[
-            F.xxhash64(F.lit(number), *[F.get(words, start + i) for i, taken in enumerate(mask) if taken == "1"])
-            for number, mask in enumerate(masks)
-        ]
+    ``_words`` also has the ``reach`` words that follow, so that what begins in a stretch can be compared there.
+    No row holds more words than that, however long the text is.
+    """
+    word = "(?:[\\p{L}\\p{N}]++[^\\p{L}\\p{N}]*+)"
+    pattern = f"(?=({word}{{1,{size + reach}}}+)){word}{{1,{size}}}+"
+    found = F.regexp_extract_all(_lower(F.col("text")), F.lit(pattern), F.lit(1))
+    return documents.select("doc_id", F.posexplode(found).alias("_number", "_stretch")).select(
+        "doc_id", (F.col("_number") * size).alias("_from"), _words(F.col("_stretch")).alias("_words")
     )
 
 
-def _windows(table: DataFrame, span: int) -> DataFrame:
-    """A row per window start in ``_words``; texts under ``span`` words have none."""
-    return table.filter(F.size("_words") >= span).withColumn(
-        "_at", F.explode(F.sequence(F.lit(0), F.size("_words") - span))
-    )
+def _seeds(table: DataFrame, masks: dict[str, Column]) -> DataFrame:
+    """A row per place ``_at`` in ``_words`` and mask, with the hash ``_seed`` of the words that the mask takes there.
+
+    The hash is null where the window passes the end, or where the mask's condition does not hold.
+    """
+    at = F.col("_at")
+    hashes = [
+        F.when(
+            applies & (at + len(mask) <= F.size("_words")),
+            F.xxhash64(F.lit(int(mask, 2)), *[F.get("_words", at + i) for i, taken in enumerate(mask) if taken == "1"]),
+        )
+        for mask, applies in masks.items()
+    ]
+    places = table.withColumn("_at", F.explode(F.sequence(F.lit(0), F.size("_words") - 1)))
+    return places.withColumn("_seed", F.explode(F.array(*hashes)))
 
 
 def overlap_score(segment: Column, item: Column) -> Column:
@@ -63,27 +87,25 @@ def overlap_score(segment: Column, item: Column) -> Column:
     return F.aggregate(points, zero, step, lambda state: state["best"])
 
 
-def _aligned(texts: DataFrame, items: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """Each hit's stretch of the document below the item; a missing head is cut off both."""
-    span = max(map(len, masks))
-
-    def hashed(table: DataFrame) -> DataFrame:
-        return _windows(table, span).withColumn("_seed", F.explode(_seed_hashes(F.col("_words"), F.col("_at"), masks)))
-
-    seeds = hashed(items).select("item_id", F.col("_at").alias("_item_at"), "_seed").distinct()
-    hits = hashed(texts).join(F.broadcast(seeds), "_seed")
-    placed = hits.select("doc_id", "item_id", (F.col("_at") - F.col("_item_at")).alias("start_word"), "_words")
-    named = items.select(F.col("item_id").alias("_name"), F.col("_words").alias("_item"))
-    both = placed.join(F.broadcast(named), F.col("item_id").eqNullSafe(F.col("_name")))
-    head = F.greatest(F.lit(0), -F.col("start_word"))
-    length = F.size("_item") - head
-    return both.select(
+def _aligned(stretches: DataFrame, size: int, items: DataFrame, masks: dict[int, tuple[str, ...]]) -> DataFrame:
+    """Each hit's part of the document beside the item; a missing head is cut off both."""
+    of_items = {mask: F.col("_run") == run for run, some in masks.items() for mask in some}
+    seeds = _seeds(items, of_items).filter(F.col("_seed").isNotNull())
+    seeds = seeds.select("_item", F.size("_words").alias("item_words"), F.col("_at").alias("_item_at"), "_seed").distinct()
+    hits = _seeds(stretches, dict.fromkeys(of_items, F.lit(True))).join(F.broadcast(seeds), "_seed")
+    start = F.col("_at") - F.col("_item_at")
+    head = F.greatest(F.lit(0), -start)
+    # What begins beyond the stretch is found in the next one.  Only the compared words go on from here.
+    placed = hits.filter((start < size) & ((start >= 0) | (F.col("_from") == 0))).select(
         "doc_id",
-        "item_id",
-        "start_word",
-        F.size("_item").alias("item_words"),
-        F.slice("_words", F.greatest(F.col("start_word"), F.lit(0)) + 1, length).alias("segment"),
-        F.slice("_item", head + 1, length).alias("item"),
+        "_item",
+        "item_words",
+        (F.col("_from") + start).alias("start_word"),
+        F.slice("_words", F.greatest(start, F.lit(0)) + 1, F.col("item_words") - head).alias("segment"),
+    )
+    cut = F.greatest(F.lit(0), -F.col("start_word"))
+    return placed.join(F.broadcast(items.select("_item", "item_id", F.col("_words").alias("_whole"))), "_item").select(
+        "doc_id", "item_id", "start_word", "item_words", "segment", F.slice("_whole", cut + 1, F.col("item_words") - cut).alias("item")
     )
 
 
@@ -108,21 +130,21 @@ def benchmark_overlaps(
     items that share an ``item_id``.
 
     The benchmark is broadcast in blocks of about ``block_bytes`` bytes of
-    text, and each block is searched for in all documents.
+    text, and each block is searched for in all documents.  Long documents are
+    searched stretch by stretch, so memory does not depend on their length.
     """
     words = F.size("_words")
     run = F.when(words < max(SHORT_WORDS, *map(len, masks)), F.least(words, F.lit(3))).otherwise(0)
-    items = cut_lineage(
-        benchmark.select("item_id", normal_words(F.col("text")).alias("_words")).filter(words > 0).withColumn("_run", run)
-    )
-    sizes = items.groupBy("_run").agg(F.sum(F.octet_length(F.array_join("_words", " ")))).collect()
-    texts = documents.select("doc_id", normal_words(F.col("text")).alias("_words"))
-    blocks = []
-    for length, size in sizes or [(0, 1)]:
-        n_blocks = -(-size // block_bytes)
-        block = F.pmod(F.xxhash64("item_id", "_words"), F.lit(n_blocks))
-        seeds = ("1" * length,) if length else masks
-        blocks += [_aligned(texts, items.filter((F.col("_run") == length) & (block == n)), seeds) for n in range(n_blocks)]
+    listed = benchmark.select("item_id", normal_words(F.col("text")).alias("_words")).filter(words > 0).distinct()
+    items = cut_lineage(listed.withColumn("_run", run).withColumn("_item", F.xxhash64("item_id", "_words")))
+    kinds = items.groupBy("_run").agg(F.sum(F.octet_length(F.array_join("_words", " "))), F.max(words)).collect()
+    searched = {length: ("1" * length,) if length else masks for length, _, _ in kinds} or {0: masks}
+    n_blocks = max(1, -(-sum(size for _, size, _ in kinds) // block_bytes))
+    reach = max((longest for _, _, longest in kinds), default=0)
+    stretch = max(STRETCH_WORDS, 4 * reach)
+    texts = _stretches(documents, stretch, reach)
+    block = F.pmod(F.col("_item"), F.lit(n_blocks))
+    blocks = [_aligned(texts, stretch, items.filter(block == n), searched) for n in range(n_blocks)]
     item_words = F.col("item_words")
     replaced = F.floor(item_words / 5)
     needed = F.when(item_words < EXACT_WORDS, item_words).otherwise(F.least(F.lit(min_score), item_words - 2 * replaced))

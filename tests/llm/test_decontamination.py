@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from skyframe.llm.decontamination import benchmark_overlaps, drop_contaminated
+from skyframe.llm.decontamination import STRETCH_WORDS, _stretches, benchmark_overlaps, drop_contaminated
 
 SCHEMA = "doc_id long, text string"
 
@@ -75,3 +75,29 @@ def test_awkward_rows(awkward, no_documents):
     short = benchmark.filter("item_id = 9")
     assert {r.doc_id for r in benchmark_overlaps(awkward, short).collect()} == {9}
     assert drop_contaminated(awkward, short).count() == awkward.count() - 1
+
+
+def test_items_are_found_anywhere_in_a_long_text(spark):
+    rng = random.Random(11)
+    item = prose(rng, 40)
+    filler = prose(rng, 7 * STRETCH_WORDS)
+    places = [0, STRETCH_WORDS - 41, STRETCH_WORDS - 20, STRETCH_WORDS - 1, STRETCH_WORDS, 3 * STRETCH_WORDS + 500, len(filler)]
+    rows = [(i, " ".join(filler[:at] + item + filler[at:])) for i, at in enumerate(places)]
+    found = benchmark_overlaps(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {(r.doc_id, r.start_word, r.score) for r in found.collect()} == {(i, at, 40) for i, at in enumerate(places)}
+
+
+def test_no_row_holds_a_whole_long_text(spark):
+    text = "Some words, " * (5 * STRETCH_WORDS)
+    rows = _stretches(spark.createDataFrame([(1, text), (2, None), (3, "?!")], SCHEMA), STRETCH_WORDS, 30).orderBy("_from").collect()
+    assert [r._from for r in rows] == [i * STRETCH_WORDS for i in range(10)]
+    assert {len(r._words) for r in rows} == {STRETCH_WORDS + 30, STRETCH_WORDS}
+
+
+def test_hits_in_a_long_text_do_not_carry_it(spark):
+    """A phrase of the items occurs throughout the text; hits that each held all of its words would not fit into memory."""
+    rng = random.Random(12)
+    text = " ".join("as well as the " + word for word in prose(rng, 30_000))
+    benchmark = [(i, "as well as the " + " ".join(prose(rng, 8))) for i in range(3)]
+    found = benchmark_overlaps(spark.createDataFrame([(1, text)], SCHEMA), spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert found.count() == 0
