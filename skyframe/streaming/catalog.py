@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skyframe.operators import archive
 from skyframe.plans.frames import CATALOG_OUTPUT, detect_catalog
 from skyframe.sources.tables import MEASUREMENTS
-from skyframe.streaming.record import read_batches, write_batch
+from skyframe.streaming.record import read_batches, stream_files, write_batch
 
 VERSIONS_DDL = "path string, modification_time timestamp"
 ROWS_DDL = (
@@ -51,13 +51,7 @@ def start(
     available_now: bool = True,
 ):
     """Start the stream from the listing files in ``source_dir``; returns the StreamingQuery."""
-    schema = spark.read.parquet(os.path.join(source_dir, file_glob)).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    stream = stream_files(spark, source_dir, file_glob, files_per_trigger)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         record_batch(batch, batch_id, target, root)

@@ -8,7 +8,7 @@ import duckdb
 from tablecheck import assert_same_rows, tables
 
 from skyframe.operators.archive import DEFAULT_ROOT, newest_versions
-from skyframe.plans import archive, frames, runs
+from skyframe.plans import archive, frames, runs, streams
 from skyframe.streaming import catalog, detector_runs, pointings
 
 
@@ -177,3 +177,15 @@ def test_newest_of_two_versions_in_one_batch_counts(spark, tmp_path):
         target = str(tmp_path / name)
         pointings.record_batch(batch, 0, target)
         assert [r.ra_deg for r in pointings.pointing_table(spark, target).collect()] == [20.0]
+
+
+def stored_as_folder(spark, tables_dir: str, table: str, folder) -> str:
+    """Write a table as a folder of three files; returns the folder of tables."""
+    spark.read.parquet(f"{tables_dir}/{table}.parquet").repartition(3).write.parquet(str(folder / f"{table}.parquet"))
+    return str(folder)
+
+
+def test_catalog_stream_of_a_table_stored_as_folder(spark, data_root, tmp_path):
+    tables_dir = tables(data_root, "sf0.01")
+    stored = stored_as_folder(spark, tables_dir, "fits_files", tmp_path)
+    assert_same_rows(streams.stream_catalog(spark, stored).collect(), frames.build_catalog(spark, tables_dir).collect())
