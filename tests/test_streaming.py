@@ -195,3 +195,9 @@ def test_run_log_stream_of_a_table_stored_as_folder(spark, data_root, tmp_path):
     tables_dir = tables(data_root, "sf0.01")
     stored = stored_as_folder(spark, tables_dir, "detector_runs", tmp_path)
     assert_same_rows(streams.stream_detector_runs(spark, stored).collect(), runs.ingest_detector_runs(spark, tables_dir).collect())
+
+
+def test_pointing_stream_of_a_table_stored_as_folder(spark, data_root, tmp_path):
+    tables_dir = tables(data_root, "sf0.01")
+    stored = stored_as_folder(spark, tables_dir, "fits_files", tmp_path)
+    assert_same_rows(streams.stream_pointings(spark, stored).collect(), archive.build_pointings(spark, tables_dir).collect())
