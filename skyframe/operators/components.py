@@ -11,7 +11,7 @@ from skyframe.session import cut_lineage
 def _to_minimum(edges: DataFrame) -> DataFrame:
     """Each ``low`` end and its neighbours tied to the smallest of them, per ``high``."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(smallest, "high")
+    moved = edges.join(smallest.hint("merge"), "high")
     return moved.select(F.explode(F.array(F.struct(F.col("low").alias("v")), F.struct(F.col("high").alias("v")))).alias("x"), "least").select(
         F.col("x.v").alias("high"), F.col("least").alias("low")
     )
@@ -21,7 +21,7 @@ def _from_neighbours(edges: DataFrame) -> DataFrame:
     """Larger neighbours of each vertex tied to the smallest vertex around it."""
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     smallest = both.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"))
-    return both.join(smallest, "high").filter("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return both.join(smallest.hint("merge"), "high").filter("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of ids; loops, repeats and nulls are ignored.
     Rounds of two steps tie vertices to ever smaller neighbours until each
     component is a star around its smallest id.  A vertex's neighbours are
-    never gathered in one row.
+    never gathered in one row, and no table of vertices is broadcast: over many
+    rounds that would pass through the driver again and again.
     """
     a, b = edges.columns
     current = cut_lineage(_tidy(edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))))

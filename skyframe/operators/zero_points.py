@@ -4,7 +4,8 @@ Exposures differ in transparency and exposure time, so each needs a zero point
 of its own.  The zero points and the sources' magnitudes that fit all
 detections best solve one large, sparse least-squares problem.  It is solved by
 conjugate gradients over tables: the problem's matrix is never built, and no
-two exposures of a source are ever paired.
+two exposures of a source are ever paired.  The tables of a step meet in
+shuffles, so that only a few sums per step reach the driver.
 """
 
 from __future__ import annotations
@@ -28,14 +29,14 @@ def _shared_sources(seen: DataFrame) -> DataFrame:
     sources = seen.groupBy(*_SOURCE).agg(
         F.sum("n").alias("source_n"), F.sum("mag").alias("source_mag"), F.min("path").alias("first"), F.max("path").alias("last")
     )
-    return seen.join(sources.filter("first != last").drop("last"), list(_SOURCE))
+    return seen.join(sources.filter("first != last").drop("last").hint("merge"), list(_SOURCE))
 
 
 def _residual_of(shared: DataFrame, vector: DataFrame) -> DataFrame:
     """Per path, how far the exposure's ``p`` lies from the mean over all detections of each source, summed (``q``)."""
-    placed = shared.select(*_SOURCE, "path", "n", "source_n").join(vector.select("path", "p"), "path")
+    placed = shared.select(*_SOURCE, "path", "n", "source_n").join(vector.select("path", "p").hint("merge"), "path")
     means = placed.groupBy(*_SOURCE).agg((F.sum(F.col("n") * F.col("p")) / F.first("source_n")).alias("mean"))
-    return placed.join(means, list(_SOURCE)).groupBy("path").agg(F.sum(F.col("n") * (F.col("p") - F.col("mean"))).alias("q"))
+    return placed.join(means.hint("merge"), list(_SOURCE)).groupBy("path").agg(F.sum(F.col("n") * (F.col("p") - F.col("mean"))).alias("q"))
 
 
 def _solve(shared: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def _solve(shared: DataFrame) -> DataFrame:
     )
     state = cut_lineage(state.select("path", "weight", F.lit(0.0).alias("z"), "r", (F.col("r") / F.col("weight")).alias("p")))
     while True:
-        step = cut_lineage(state.join(_residual_of(shared, state), "path"))
+        step = cut_lineage(state.join(_residual_of(shared, state).hint("merge"), "path"))
         sums = [F.sum(F.expr(e)) for e in ("r * r / weight", "r * q / weight", "q * q / weight", "p * q")]
         left, rr, rq, qq, pq = step.agg(F.max(F.abs(F.col("r") / F.col("weight"))), *sums).first()
         if left is None or left <= SETTLED:
