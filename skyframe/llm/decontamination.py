@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyframe.session import cut_lineage
+from skyframe.session import cut_lineage, work_dir
+from skyframe.sources.store import write_and_read
 
 #: One row per mask: 1 takes the word at that position, 0 skips it.
 MASKS = ("11011011", "11101101")
@@ -169,4 +170,6 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_item_words
     """
     telling = benchmark.filter(F.size(normal_words(F.col("text"))) >= min_item_words)
     found = benchmark_overlaps(documents, telling, **options).select(F.col("doc_id").alias("_found")).distinct()
+    # Written first, so that Spark knows how few they are and need not shuffle the texts to drop them.
+    found = write_and_read(found, work_dir(documents.sparkSession, "contaminated"))
     return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")

@@ -101,3 +101,10 @@ def test_hits_in_a_long_text_do_not_carry_it(spark):
     benchmark = [(i, "as well as the " + " ".join(prose(rng, 8))) for i in range(3)]
     found = benchmark_overlaps(spark.createDataFrame([(1, text)], SCHEMA), spark.createDataFrame(benchmark, "item_id long, text string"))
     assert found.count() == 0
+
+
+def test_texts_stay_in_place_when_leaks_are_dropped(planted):
+    documents, benchmark, expected = planted
+    kept = drop_contaminated(documents, benchmark)
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in documents.collect()} - {doc for doc, _ in expected}
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
