@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyframe.llm.arrays import mixed, slices, sums_between, text_bytes
-from skyframe.llm.tokens import Remembered
+from skyframe.llm.tokens import Remembered, byte_letters
 from skyframe.session import ship_package
 
 CHUNK = 64
@@ -191,20 +191,13 @@ class WordTransducer:
         return total
 
 
-def _byte_letters() -> dict[str, int]:
-    """The printable character that stands for each byte in the tokenizer's file."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class TokenCounter:
     """Counts tokens of whole texts as the byte-level BPE tokenizer in a JSON file does."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.special = [t["content"] for t in description["added_tokens"]]
 
         def spelled(token: str) -> bytes:
